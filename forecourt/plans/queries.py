@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import rollups, staging
+from forecourt import schemas
+from forecourt.operators import analytics, inventory, quality, reports, rollups, staging
 from forecourt.sources.tables import scan_source
 
 # Report parameters used by the runnable queries.
@@ -74,3 +75,365 @@ def daily_sales_summary(spark: SparkSession, root: str) -> DataFrame:
 def daily_sales_summary_corrected(spark: SparkSession, root: str) -> DataFrame:
     return rollups.daily_sales_summary(_t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
                                        _t(spark, root, "store_sales"), corrected=True)
+
+
+# --- nightly extracts and reports ----------------------------------------------
+
+def extract_fuel_sales(spark: SparkSession, root: str) -> DataFrame:
+    return reports.extract_fuel_sales(_t(spark, root, "fuel_sales"), REPORT_AS_OF)
+
+
+def extract_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    return reports.extract_store_sales(_t(spark, root, "store_sales"), REPORT_AS_OF)
+
+
+def etl_batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.etl_batch_counts(extract_fuel_sales(spark, root),
+                                    extract_store_sales(spark, root))
+
+
+def daily_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_report(_t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
+                                _t(spark, root, "store_sales"), REPORT_AS_OF)
+
+
+def latest_day_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.latest_day_kpis(fct_daily_sales(spark, root))
+
+
+MIX_START = dt.date(2025, 7, 1)
+MIX_END = dt.date(2025, 9, 30)
+MIX_CREATED_SINCE = dt.datetime(2025, 7, 1, 0, 0, 0)
+
+
+def station_revenue_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.station_revenue_mix(_t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
+                                       _t(spark, root, "store_sales"), MIX_START, MIX_END,
+                                       MIX_CREATED_SINCE)
+
+
+def dashboard_payload(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dashboard_payload(fct_daily_sales(spark, root),
+                                     _t(spark, root, "dashboard_metrics"))
+
+
+def ops_status(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ops_status(_t(spark, root, "dashboard_metrics"))
+
+
+_DAY = reports.report_day(REPORT_AS_OF).isoformat()
+
+EXTRACT_FUEL_SALES_SQL = f"""
+SELECT station_id, transaction_date, fuel_type, gallons, price_per_gallon, total_amount,
+       payment_method
+FROM (SELECT DISTINCT * FROM fuel_sales WHERE CAST(transaction_date AS DATE) = DATE '{_DAY}')
+"""
+
+EXTRACT_STORE_SALES_SQL = f"""
+SELECT station_id, transaction_date, product_category, product_name, quantity, unit_price,
+       total_amount, payment_method
+FROM (SELECT DISTINCT * FROM store_sales WHERE CAST(transaction_date AS DATE) = DATE '{_DAY}')
+"""
+
+ETL_BATCH_COUNTS_SQL = f"""
+SELECT (SELECT count(DISTINCT sale_id) FROM fuel_sales
+        WHERE CAST(transaction_date AS DATE) = DATE '{_DAY}') AS fuel_records,
+       (SELECT count(DISTINCT sale_id) FROM store_sales
+        WHERE CAST(transaction_date AS DATE) = DATE '{_DAY}') AS store_records,
+       'success' AS status
+"""
+
+DAILY_REPORT_SQL = f"""
+SELECT station_name, location, CAST(sum(total_fuel_revenue) AS DECIMAL(38,2)) AS fuel_revenue,
+       CAST(sum(total_store_revenue) AS DECIMAL(38,2)) AS store_revenue,
+       CAST(sum(total_revenue) AS DECIMAL(38,2)) AS total_revenue
+FROM ({rollups.DAILY_SALES_SUMMARY_SQL}) v
+WHERE sale_date = DATE '{_DAY}'
+GROUP BY station_name, location
+ORDER BY total_revenue DESC NULLS FIRST
+"""
+
+LATEST_DAY_KPIS_SQL = f"""
+WITH fct AS ({rollups.FCT_DAILY_SALES_SQL})
+SELECT CAST(sum(total_revenue) AS DECIMAL(31,2)) AS total_revenue,
+       CAST(sum(total_gallons) AS DECIMAL(30,3)) AS total_gallons,
+       CAST(sum(store_revenue) AS DECIMAL(30,2)) AS store_revenue,
+       CAST(sum(total_transactions) AS BIGINT) AS total_transactions
+FROM fct WHERE sale_date = (SELECT max(sale_date) FROM fct)
+"""
+
+STATION_REVENUE_MIX_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM fuel_sales
+           WHERE created_at >= TIMESTAMP '{MIX_CREATED_SINCE}'
+             AND transaction_date >= TIMESTAMP '{MIX_START} 00:00:00'),
+s AS (SELECT DISTINCT * FROM store_sales
+      WHERE created_at >= TIMESTAMP '{MIX_CREATED_SINCE}'
+        AND transaction_date >= TIMESTAMP '{MIX_START} 00:00:00'),
+r AS (
+  SELECT st.station_id, st.location,
+         coalesce((SELECT sum(total_amount) FROM s WHERE s.station_id = st.station_id), 0) AS shop,
+         coalesce((SELECT sum(total_amount) FROM f WHERE f.station_id = st.station_id), 0) AS fuel
+  FROM stations st)
+SELECT station_id, location, CAST(shop AS DECIMAL(20,2)) AS shop_revenue,
+       CAST(fuel AS DECIMAL(20,2)) AS fuel_revenue, CAST(shop + fuel AS DECIMAL(21,2)) AS total_revenue,
+       CASE WHEN shop + fuel > 0 THEN CAST(shop AS DOUBLE) / CAST(shop + fuel AS DOUBLE) * 100 ELSE 0 END
+         AS shop_pct,
+       CASE WHEN shop + fuel > 0 THEN CAST(fuel AS DOUBLE) / CAST(shop + fuel AS DOUBLE) * 100 ELSE 0 END
+         AS fuel_pct,
+       CAST(shop + fuel AS DOUBLE) / {(MIX_END - MIX_START).days + 1} AS avg_daily_revenue
+FROM r
+"""
+
+OPS_STATUS_SQL = """
+WITH w AS (
+  SELECT max(metric_value) FILTER (WHERE metric_name = 'etl_last_run') AS etl_last_run,
+         max(metric_value) FILTER (WHERE metric_name = 'etl_fuel_count') AS etl_fuel_count,
+         max(metric_value) FILTER (WHERE metric_name = 'etl_store_count') AS etl_store_count,
+         max(metric_value) FILTER (WHERE metric_name = 'etl_next_run') AS etl_next_run,
+         max(metric_value) FILTER (WHERE metric_name = 'inv_last_run') AS inv_last_run,
+         max(metric_value) FILTER (WHERE metric_name = 'inv_fuel_alerts') AS inv_fuel_alerts,
+         max(metric_value) FILTER (WHERE metric_name = 'inv_stock_alerts') AS inv_stock_alerts,
+         max(metric_value) FILTER (WHERE metric_name = 'dbt_last_run') AS dbt_last_run,
+         max(metric_value) FILTER (WHERE metric_name = 'dbt_staging_models') AS dbt_staging_models,
+         max(metric_value) FILTER (WHERE metric_name = 'dbt_mart_models') AS dbt_mart_models,
+         max(metric_value) FILTER (WHERE metric_name = 'dbt_tests') AS dbt_tests
+  FROM dashboard_metrics),
+p AS (
+  SELECT *, TRY_CAST(regexp_replace(etl_fuel_count, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS efc,
+         TRY_CAST(regexp_replace(etl_store_count, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS esc,
+         TRY_CAST(regexp_replace(inv_fuel_alerts, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS ifa,
+         TRY_CAST(regexp_replace(inv_stock_alerts, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS isa,
+         TRY_CAST(regexp_replace(dbt_staging_models, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS dsm,
+         TRY_CAST(regexp_replace(dbt_mart_models, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS dmm,
+         TRY_CAST(regexp_replace(dbt_tests, '^\\s+|\\s+$', '', 'g') AS BIGINT) AS dt
+  FROM w)
+SELECT etl_last_run, coalesce(etl_last_run = 'Success', false) AS etl_ok,
+       efc AS etl_fuel_count, esc AS etl_store_count,
+       CASE WHEN etl_next_run IS NULL OR etl_next_run = '' THEN 'Not Scheduled' ELSE etl_next_run END
+         AS etl_next_run,
+       inv_last_run, coalesce(inv_last_run = 'Success', false) AS inv_ok,
+       ifa AS inv_fuel_alerts, isa AS inv_stock_alerts, ifa + isa AS inv_alerts_total,
+       coalesce(ifa + isa = 0, false) AS inv_healthy,
+       dbt_last_run, coalesce(dbt_last_run = 'Success', false) AS dbt_ok,
+       dsm AS dbt_staging_models, dmm AS dbt_mart_models, dt AS dbt_tests
+FROM p
+"""
+
+
+# --- inventory -------------------------------------------------------------------
+
+def low_fuel_tanks(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.low_fuel_tanks(_t(spark, root, "fuel_inventory"), _t(spark, root, "stations"))
+
+
+def low_stock_items(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.low_stock_items(_t(spark, root, "inventory"), _t(spark, root, "stations"))
+
+
+def low_stock_digest(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.low_stock_digest(low_stock_items(spark, root))
+
+
+def reorder_summary(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.reorder_summary(low_fuel_tanks(spark, root), low_stock_items(spark, root))
+
+
+def inventory_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.inventory_metrics(_t(spark, root, "inventory"), _t(spark, root, "stations"))
+
+
+def fuel_days_of_supply(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.fuel_days_of_supply(_t(spark, root, "fuel_inventory"),
+                                         stg_fuel_sales(spark, root), SUPPLY_START, SUPPLY_END)
+
+
+FUEL_DAYS_OF_SUPPLY_SQL = f"""
+WITH stg_fuel_sales AS ({staging.STG_FUEL_SALES_SQL}),
+t AS (SELECT station_id, upper(trim(fuel_type, ' ')) AS fuel_grade,
+             CAST(sum(current_level) AS DECIMAL(22,2)) AS total_level
+      FROM fuel_inventory WHERE station_id IS NOT NULL GROUP BY 1, 2),
+d AS (SELECT station_id, fuel_type AS fuel_grade, sum(gallons) AS g FROM stg_fuel_sales
+      WHERE transaction_date_key BETWEEN DATE '{SUPPLY_START}' AND DATE '{SUPPLY_END}'
+      GROUP BY 1, 2)
+SELECT t.station_id, t.fuel_grade, t.total_level,
+       CAST(coalesce(d.g, 0) AS DOUBLE) / {(SUPPLY_END - SUPPLY_START).days + 1} AS avg_daily_gallons,
+       CASE WHEN coalesce(d.g, 0) > 0
+            THEN CAST(t.total_level AS DOUBLE)
+                 / (CAST(d.g AS DOUBLE) / {(SUPPLY_END - SUPPLY_START).days + 1}) END AS days_of_supply
+FROM t LEFT JOIN d ON t.station_id = d.station_id AND t.fuel_grade = d.fuel_grade
+"""
+
+
+# --- data quality ------------------------------------------------------------------
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique_keys(_t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
+                                     _t(spark, root, "store_sales"))
+
+
+def check_not_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null_keys(_t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
+                                       _t(spark, root, "store_sales"))
+
+
+def check_accepted_fuel_types(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_accepted_fuel_types(stg_fuel_sales(spark, root))
+
+
+def check_station_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_station_references(
+        _t(spark, root, "stations"), _t(spark, root, "fuel_sales"), _t(spark, root, "store_sales"),
+        _t(spark, root, "inventory"), _t(spark, root, "fuel_inventory"))
+
+
+def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_gate(_t(spark, root, "fuel_sales"), _t(spark, root, "stations"),
+                                REPORT_NOW)
+
+
+def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_row_counts({
+        "fuel_sales": _t(spark, root, "fuel_sales"),
+        "store_sales": _t(spark, root, "store_sales"),
+        "fct_daily_sales": fct_daily_sales(spark, root),
+        "stations": _t(spark, root, "stations"),
+    })
+
+
+def run_test_suite(spark: SparkSession, root: str) -> DataFrame:
+    return quality.run_test_suite(
+        _t(spark, root, "stations"), _t(spark, root, "fuel_sales"), _t(spark, root, "store_sales"),
+        stg_fuel_sales(spark, root), stg_store_sales(spark, root),
+        daily_station_performance(spark, root))
+
+
+def check_column_limits(spark: SparkSession, root: str) -> DataFrame:
+    names = sorted({t for t, _, _ in schemas.COLUMN_LIMITS})
+    return quality.check_column_limits({n: _t(spark, root, n) for n in names})
+
+
+def late_arriving_sales(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arriving_sales(_t(spark, root, "fuel_sales"), _t(spark, root, "store_sales"))
+
+
+CHECK_ACCEPTED_FUEL_TYPES_SQL = f"""
+WITH stg_fuel_sales AS ({staging.STG_FUEL_SALES_SQL})
+SELECT fuel_type, count(*) AS sales FROM stg_fuel_sales
+WHERE fuel_type IS NOT NULL AND fuel_type NOT IN ('REGULAR', 'PREMIUM', 'DIESEL')
+GROUP BY fuel_type
+"""
+
+QUALITY_GATE_SQL = f"""
+SELECT 'no_negative_sales' AS check_name, count(DISTINCT sale_id) AS observed,
+       count(DISTINCT sale_id) = 0 AS passed FROM fuel_sales WHERE total_amount < 0
+UNION ALL
+SELECT 'no_future_dates', count(DISTINCT sale_id), count(DISTINCT sale_id) = 0
+FROM fuel_sales WHERE transaction_date > TIMESTAMP '{REPORT_NOW}'
+UNION ALL
+SELECT 'active_stations', count(*) FILTER (WHERE is_active), true FROM stations
+"""
+
+CHECK_ROW_COUNTS_SQL = f"""
+WITH fct AS ({rollups.FCT_DAILY_SALES_SQL}),
+c AS (
+  SELECT 'fuel_sales' AS table_name, (SELECT count(*) FROM fuel_sales) AS row_count, 10 AS minimum
+  UNION ALL SELECT 'store_sales', (SELECT count(*) FROM store_sales), 10
+  UNION ALL SELECT 'fct_daily_sales', (SELECT count(*) FROM fct), 10
+  UNION ALL SELECT 'stations', (SELECT count(*) FROM stations), 1)
+SELECT table_name, row_count, CAST(minimum AS BIGINT) AS minimum, row_count >= minimum AS passed FROM c
+"""
+
+RUN_TEST_SUITE_SQL = f"""
+WITH stg_fuel_sales AS ({staging.STG_FUEL_SALES_SQL}),
+stg_store_sales AS ({staging.STG_STORE_SALES_SQL}),
+perf AS ({rollups.DAILY_STATION_PERFORMANCE_SQL})
+SELECT 'stations' AS table_name, 'station_id' AS column_name, 'unique' AS rule,
+       (SELECT count(*) FROM (SELECT station_id FROM stations WHERE station_id IS NOT NULL
+        GROUP BY 1 HAVING count(*) > 1)) AS failures
+UNION ALL SELECT 'stations', 'station_id', 'not_null', count(*) FILTER (WHERE station_id IS NULL) FROM stations
+UNION ALL SELECT 'fuel_sales', 'sale_id', 'unique', (SELECT count(*) FROM (SELECT sale_id FROM fuel_sales
+        WHERE sale_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'fuel_sales', 'sale_id', 'not_null', count(*) FILTER (WHERE sale_id IS NULL) FROM fuel_sales
+UNION ALL SELECT 'fuel_sales', 'station_id', 'not_null', count(*) FILTER (WHERE station_id IS NULL) FROM fuel_sales
+UNION ALL SELECT 'store_sales', 'sale_id', 'unique', (SELECT count(*) FROM (SELECT sale_id FROM store_sales
+        WHERE sale_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'store_sales', 'sale_id', 'not_null', count(*) FILTER (WHERE sale_id IS NULL) FROM store_sales
+UNION ALL SELECT 'store_sales', 'station_id', 'not_null', count(*) FILTER (WHERE station_id IS NULL) FROM store_sales
+UNION ALL SELECT 'stg_fuel_sales', 'sale_id', 'unique', (SELECT count(*) FROM (SELECT sale_id FROM stg_fuel_sales
+        WHERE sale_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'stg_fuel_sales', 'sale_id', 'not_null', count(*) FILTER (WHERE sale_id IS NULL) FROM stg_fuel_sales
+UNION ALL SELECT 'stg_fuel_sales', 'fuel_type', 'not_null', count(*) FILTER (WHERE fuel_type IS NULL) FROM stg_fuel_sales
+UNION ALL SELECT 'stg_fuel_sales', 'fuel_type', 'accepted_values',
+        count(DISTINCT fuel_type) FILTER (WHERE fuel_type NOT IN ('REGULAR', 'PREMIUM', 'DIESEL'))
+        FROM stg_fuel_sales
+UNION ALL SELECT 'stg_store_sales', 'sale_id', 'unique', (SELECT count(*) FROM (SELECT sale_id FROM stg_store_sales
+        WHERE sale_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'stg_store_sales', 'sale_id', 'not_null', count(*) FILTER (WHERE sale_id IS NULL) FROM stg_store_sales
+UNION ALL SELECT 'daily_station_performance', 'station_name', 'not_null',
+        count(*) FILTER (WHERE station_name IS NULL) FROM perf
+UNION ALL SELECT 'daily_station_performance', 'date', 'not_null', count(*) FILTER (WHERE date IS NULL) FROM perf
+"""
+
+
+# --- analytics -----------------------------------------------------------------------
+
+def hourly_fuel_profile(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.hourly_fuel_profile(stg_fuel_sales(spark, root))
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payment_method_mix(stg_fuel_sales(spark, root), stg_store_sales(spark, root))
+
+
+def category_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.category_daily_sales(stg_store_sales(spark, root))
+
+
+def fuel_type_daily_volume(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.fuel_type_daily_volume(stg_fuel_sales(spark, root))
+
+
+def top_products_by_station(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_products_by_station(stg_store_sales(spark, root))
+
+
+def station_day_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.station_day_outliers(combine_daily_sales(spark, root),
+                                          _t(spark, root, "stations"))
+
+
+def station_last_sale(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.station_last_sale(_t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
+                                       _t(spark, root, "store_sales"), REPORT_NOW)
+
+
+def approx_distinct_products(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_products(stg_store_sales(spark, root))
+
+
+def approx_sale_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_sale_amount_quantiles(stg_fuel_sales(spark, root))
+
+
+STATION_DAY_OUTLIERS_SQL = f"""
+WITH c AS ({rollups.COMBINE_DAILY_SALES_SQL}),
+k AS (SELECT * FROM c WHERE station_id IN (SELECT station_id FROM stations)),
+s AS (SELECT station_id, avg(CAST(total_revenue AS DOUBLE)) AS m,
+             stddev_pop(CAST(total_revenue AS DOUBLE)) AS sd FROM k GROUP BY 1)
+SELECT k.station_id, k.sale_date, k.total_revenue, s.m AS mean_revenue, s.sd AS sd_revenue,
+       (CAST(k.total_revenue AS DOUBLE) - s.m) / s.sd AS z
+FROM k JOIN s USING (station_id)
+WHERE s.sd > 0 AND abs(CAST(k.total_revenue AS DOUBLE) - s.m) > 3 * s.sd
+"""
+
+STATION_LAST_SALE_SQL = f"""
+WITH f AS (SELECT station_id, max(transaction_date) AS lf FROM fuel_sales
+           WHERE transaction_date <= TIMESTAMP '{REPORT_NOW}' GROUP BY 1),
+s AS (SELECT station_id, max(transaction_date) AS ls FROM store_sales
+      WHERE transaction_date <= TIMESTAMP '{REPORT_NOW}' GROUP BY 1),
+j AS (SELECT st.station_id, f.lf, s.ls,
+             CAST(DATE '{REPORT_NOW.date()}' - CAST(greatest(f.lf, s.ls) AS DATE) AS INTEGER) AS d
+      FROM stations st LEFT JOIN f USING (station_id) LEFT JOIN s USING (station_id))
+SELECT station_id, lf AS last_fuel_sale, ls AS last_store_sale, d AS days_silent,
+       coalesce(d > 1, true) AS silent FROM j
+"""
