@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
 from forecourt.operators import analytics, inventory, quality, reports, rollups, staging
-from forecourt.sources.tables import scan_source
+from forecourt.config import scratch_path
+from forecourt.plans import jobs
+from forecourt.sources import lake
+from forecourt.sources.tables import scan_source as _scan
 
 # Report parameters used by the runnable queries.
 REPORT_AS_OF = dt.date(2025, 7, 1)              # nightly run date; reports the day before
@@ -26,7 +29,7 @@ SUPPLY_END = dt.date(2025, 12, 31)
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return scan_source(spark, root, name)
+    return _scan(spark, root, name)
 
 
 # --- staging -----------------------------------------------------------------
@@ -437,3 +440,130 @@ j AS (SELECT st.station_id, f.lf, s.ls,
 SELECT station_id, lf AS last_fuel_sale, ls AS last_store_sale, d AS days_silent,
        coalesce(d > 1, true) AS silent FROM j
 """
+
+
+# --- sources, lake and jobs ------------------------------------------------------------
+# Jobs that write tables write them to a fresh folder under the session's shared
+# checkpoint folder and return what they wrote, read back.
+
+def scan_source(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root, "store_sales")
+
+
+def load_sales_lake(spark: SparkSession, root: str) -> DataFrame:
+    return lake.load_sales_lake(_t(spark, root, "fuel_sales"), scratch_path(spark, "lake"))
+
+
+LAKE_DAY_AS_OF = REPORT_AS_OF
+BACKFILL_START = dt.date(2025, 6, 25)
+BACKFILL_END = dt.date(2025, 7, 5)
+LAKE_FIRST_MONTH = "2025-01"
+LAKE_LAST_MONTH = "2025-06"
+
+
+def load_day_to_lake(spark: SparkSession, root: str) -> DataFrame:
+    fuel = _t(spark, root, "fuel_sales")
+    path = scratch_path(spark, "lake")
+    lake.load_sales_lake(fuel, path)
+    return lake.load_day_to_lake(fuel, path, LAKE_DAY_AS_OF)
+
+
+def backfill_lake_days(spark: SparkSession, root: str) -> DataFrame:
+    fuel = _t(spark, root, "fuel_sales")
+    path = scratch_path(spark, "lake")
+    lake.load_sales_lake(fuel, path)
+    return lake.backfill_lake_days(fuel, path, BACKFILL_START, BACKFILL_END)
+
+
+def lake_monthly_fuel_sales(spark: SparkSession, root: str) -> DataFrame:
+    path = scratch_path(spark, "lake")
+    lake.load_sales_lake(_t(spark, root, "fuel_sales"), path)
+    return lake.lake_monthly_fuel_sales(
+        lake.read_lake(spark, path, LAKE_FIRST_MONTH, LAKE_LAST_MONTH))
+
+
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.build_marts(spark, _t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
+                            _t(spark, root, "store_sales"), scratch_path(spark, "marts"))
+
+
+def run_inventory_check(spark: SparkSession, root: str) -> DataFrame:
+    metrics = scratch_path(spark, "metrics")
+    jobs.copy_table(spark, _t(spark, root, "dashboard_metrics"), metrics)
+    return jobs.run_inventory_check(spark, _t(spark, root, "stations"),
+                                    _t(spark, root, "fuel_inventory"), _t(spark, root, "inventory"),
+                                    metrics, scratch_path(spark, "inventory"), REPORT_NOW)
+
+
+def seed_dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
+    metrics = scratch_path(spark, "metrics")
+    jobs.copy_table(spark, _t(spark, root, "dashboard_metrics"), metrics)
+    return jobs.seed_dashboard_metrics(spark, metrics)
+
+
+INCREMENT_PREVIOUS = dt.datetime(2025, 10, 1, 0, 0, 0)
+INCREMENT_UPTO = dt.datetime(2025, 11, 1, 0, 0, 0)
+
+
+def merge_daily_sales_increment(spark: SparkSession, root: str) -> DataFrame:
+    fuel, store = _t(spark, root, "fuel_sales"), _t(spark, root, "store_sales")
+    mart = scratch_path(spark, "station-day-mart")
+    jobs.build_station_day_mart(spark, fuel, store, mart, INCREMENT_PREVIOUS)
+    return jobs.merge_daily_sales_increment(spark, fuel, store, mart, INCREMENT_PREVIOUS,
+                                            INCREMENT_UPTO)
+
+
+def dedupe_redelivered_sales(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.dedupe_redelivered_sales(spark, _t(spark, root, "fuel_sales"),
+                                         _t(spark, root, "store_sales"), scratch_path(spark, "dedupe"))
+
+
+def quarantine_rejected_sales(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.stage_with_quarantine(spark, _t(spark, root, "fuel_sales"),
+                                      _t(spark, root, "store_sales"), scratch_path(spark, "staged"))
+
+
+_LAKE_ROWS = """
+SELECT station_id, transaction_date, fuel_type, gallons, price_per_gallon, total_amount,
+       strftime(transaction_date, '%Y-%m') AS txn_month
+FROM (SELECT DISTINCT * FROM fuel_sales)
+"""
+
+LOAD_SALES_LAKE_SQL = _LAKE_ROWS
+LOAD_DAY_TO_LAKE_SQL = _LAKE_ROWS
+BACKFILL_LAKE_DAYS_SQL = _LAKE_ROWS
+
+LAKE_MONTHLY_FUEL_SALES_SQL = f"""
+SELECT txn_month, station_id, count(*) AS sales, CAST(sum(gallons) AS DECIMAL(20,3)) AS gallons,
+       CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM ({_LAKE_ROWS}) WHERE txn_month BETWEEN '{LAKE_FIRST_MONTH}' AND '{LAKE_LAST_MONTH}'
+GROUP BY 1, 2
+"""
+
+BUILD_MARTS_SQL = f"""
+SELECT 'fct_daily_sales' AS table_name, count(*) AS row_count,
+       CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(38,2)) AS total_revenue
+FROM ({rollups.FCT_DAILY_SALES_SQL})
+UNION ALL
+SELECT 'daily_station_performance', count(*), CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(38,2))
+FROM ({rollups.DAILY_STATION_PERFORMANCE_SQL})
+"""
+
+MERGE_DAILY_SALES_INCREMENT_SQL = rollups.COMBINE_DAILY_SALES_SQL.replace(
+    "FROM fuel_sales\nWHERE gallons > 0",
+    f"FROM fuel_sales\nWHERE (created_at IS NULL OR created_at <= TIMESTAMP '{INCREMENT_UPTO}')"
+    " AND gallons > 0").replace(
+    "FROM store_sales\nWHERE quantity > 0",
+    f"FROM store_sales\nWHERE (created_at IS NULL OR created_at <= TIMESTAMP '{INCREMENT_UPTO}')"
+    " AND quantity > 0").replace(
+    "SELECT * FROM combined", "SELECT * FROM combined WHERE station_id IS NOT NULL")
+
+DEDUPE_REDELIVERED_SALES_SQL = """
+SELECT 'fuel_sales' AS source, count(*) AS rows_in, count(DISTINCT sale_id) AS rows_out,
+       count(*) - count(DISTINCT sale_id) AS copies_dropped FROM fuel_sales
+UNION ALL
+SELECT 'store_sales', count(*), count(DISTINCT sale_id), count(*) - count(DISTINCT sale_id)
+FROM store_sales
+"""
+
+QUARANTINE_REJECTED_SALES_SQL = quality.QUARANTINE_REJECTED_SALES_SQL
