@@ -18,6 +18,9 @@ from forecourt.config import scratch_path
 from forecourt.plans import jobs
 from forecourt.sources import lake
 from forecourt.sources.tables import scan_source as _scan
+from forecourt.streaming import arrivals
+from forecourt.streaming import daily_sales as stream_daily
+from forecourt.streaming import lake_ingest as stream_lake
 
 # Report parameters used by the runnable queries.
 REPORT_AS_OF = dt.date(2025, 7, 1)              # nightly run date; reports the day before
@@ -567,3 +570,71 @@ FROM store_sales
 """
 
 QUARANTINE_REJECTED_SALES_SQL = quality.QUARANTINE_REJECTED_SALES_SQL
+
+
+# --- streaming --------------------------------------------------------------------------
+# The sales tables are replayed as arrival-ordered landing folders, then streamed.
+
+STREAM_SLICES = 6
+
+
+def streaming_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    fuel_landing, store_landing = scratch_path(spark, "landing-fuel"), scratch_path(spark, "landing-store")
+    arrivals.replay_arrivals(_t(spark, root, "fuel_sales"), fuel_landing, STREAM_SLICES)
+    arrivals.replay_arrivals(_t(spark, root, "store_sales"), store_landing, STREAM_SLICES)
+    return stream_daily.streaming_daily_sales(spark, fuel_landing, store_landing,
+                                              scratch_path(spark, "stream-daily"),
+                                              name=scratch_path(spark, "q").rsplit("/", 1)[-1])
+
+
+def streaming_lake_ingest(spark: SparkSession, root: str) -> DataFrame:
+    landing = scratch_path(spark, "landing-fuel")
+    arrivals.replay_arrivals(_t(spark, root, "fuel_sales"), landing, STREAM_SLICES)
+    return stream_lake.streaming_lake_ingest(spark, landing, scratch_path(spark, "stream-lake"),
+                                             name=scratch_path(spark, "q").rsplit("/", 1)[-1])
+
+
+def streaming_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
+    landing = scratch_path(spark, "landing-fuel")
+    arrivals.replay_arrivals(_t(spark, root, "fuel_sales"), landing, STREAM_SLICES)
+    return stream_lake.streaming_quality_monitor(
+        spark, landing, scratch_path(spark, "stream-monitor"),
+        name=scratch_path(spark, "q").rsplit("/", 1)[-1])
+
+
+STREAMING_DAILY_SALES_SQL = """
+WITH a AS (
+  SELECT DISTINCT 'fuel' AS source, sale_id, station_id, CAST(transaction_date AS DATE) AS sale_date,
+         gallons, total_amount, created_at
+  FROM fuel_sales WHERE gallons > 0 AND total_amount > 0
+  UNION ALL
+  SELECT DISTINCT 'store', sale_id, station_id, CAST(transaction_date AS DATE), NULL, total_amount,
+         created_at
+  FROM store_sales WHERE quantity > 0 AND total_amount > 0),
+ok AS (SELECT * FROM a WHERE created_at IS NOT NULL
+       AND created_at < CAST(sale_date + INTERVAL 3 DAY AS TIMESTAMP))
+SELECT station_id, sale_date,
+       count(*) FILTER (WHERE source = 'fuel') AS fuel_sales,
+       CAST(coalesce(sum(gallons), 0) AS DECIMAL(20,3)) AS total_gallons,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE source = 'fuel'), 0) AS DECIMAL(20,2)) AS fuel_revenue,
+       count(*) FILTER (WHERE source = 'store') AS store_sales,
+       CAST(coalesce(sum(total_amount) FILTER (WHERE source = 'store'), 0) AS DECIMAL(20,2)) AS store_revenue,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(21,2)) AS total_revenue
+FROM ok GROUP BY 1, 2
+"""
+
+STREAMING_LAKE_INGEST_SQL = """
+SELECT sale_id, station_id, transaction_date, fuel_type, gallons, price_per_gallon, total_amount,
+       strftime(transaction_date, '%Y-%m') AS txn_month
+FROM (SELECT DISTINCT * FROM fuel_sales)
+"""
+
+STREAMING_QUALITY_MONITOR_SQL = """
+SELECT date_trunc('hour', created_at) AS arrival_hour, count(*) AS arrived,
+       count(*) FILTER (WHERE total_amount < 0) AS negative_amount,
+       count(*) FILTER (WHERE transaction_date > created_at) AS future_dated,
+       count(*) FILTER (WHERE upper(trim(fuel_type, ' ')) NOT IN ('REGULAR', 'PREMIUM', 'DIESEL'))
+         AS unknown_grade
+FROM (SELECT DISTINCT * FROM fuel_sales) WHERE created_at IS NOT NULL
+GROUP BY 1
+"""
