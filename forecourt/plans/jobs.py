@@ -277,3 +277,30 @@ def append_store_sales(spark: SparkSession, path: str, batch: DataFrame,
     ``sale_id`` keys and column defaults; returns the table afterwards."""
     return writes.append_rows(spark, path, batch, schemas.STORE_SALES, "sale_id",
                               schemas.DEFAULTS["store_sales"], now)
+
+
+def generate_sample_history(spark: SparkSession, stations: DataFrame, market_bases: DataFrame,
+                            products: DataFrame, out: str, start: dt.date, end: dt.date,
+                            seed: int, now: dt.datetime, scale: float = 1.0) -> DataFrame:
+    """Write synthetic pump sales, shop sales, a stock snapshot and tanks for
+    every station over ``start``..``end`` under ``out`` and return the row
+    count of each written table.  The same seed writes the same rows."""
+    from forecourt.operators import synth
+    out = out.rstrip("/")
+    targets = synth.station_daily_targets(stations, market_bases, start, end,
+                                          scale=scale, seed=seed).checkpoint()
+    tables = {
+        "fuel_sales": synth.generate_fuel_sales(targets, seed, now),
+        "store_sales": synth.generate_store_sales(targets, products, seed, now),
+        "inventory": synth.generate_inventory(stations, products, seed, now),
+        "fuel_inventory": synth.generate_fuel_inventory(stations, seed, now),
+    }
+    counts = []
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+        counts.append(spark.read.parquet(f"{out}/{name}")
+                      .agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
-from forecourt.operators import analytics, inventory, quality, reports, rollups, staging
+from forecourt.operators import (analytics, forecast, inventory, quality, reports, rollups, staging,
+                                 synth)
 from forecourt.config import scratch_path
 from forecourt.plans import jobs
 from forecourt.sources import lake
@@ -638,3 +639,49 @@ SELECT date_trunc('hour', created_at) AS arrival_hour, count(*) AS arrived,
 FROM (SELECT DISTINCT * FROM fuel_sales) WHERE created_at IS NOT NULL
 GROUP BY 1
 """
+
+
+# --- synthetic history --------------------------------------------------------------------
+
+SYNTH_SEED = 42
+SYNTH_NOW = dt.datetime(2025, 12, 31, 23, 0, 0)
+
+
+def station_daily_targets(spark: SparkSession, root: str) -> DataFrame:
+    return synth.station_daily_targets(_t(spark, root, "stations"), _t(spark, root, "market_bases"),
+                                       HISTORY_START, HISTORY_END, seed=SYNTH_SEED)
+
+
+def generate_fuel_sales(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_fuel_sales(station_daily_targets(spark, root), SYNTH_SEED, SYNTH_NOW)
+
+
+def generate_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_store_sales(station_daily_targets(spark, root),
+                                      _t(spark, root, "products"), SYNTH_SEED, SYNTH_NOW)
+
+
+def generate_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_inventory(_t(spark, root, "stations"), _t(spark, root, "products"),
+                                    SYNTH_SEED, SYNTH_NOW)
+
+
+def generate_fuel_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return synth.generate_fuel_inventory(_t(spark, root, "stations"), SYNTH_SEED, SYNTH_NOW)
+
+
+def generate_sample_history(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.generate_sample_history(
+        spark, _t(spark, root, "stations"), _t(spark, root, "market_bases"),
+        _t(spark, root, "products"), scratch_path(spark, "history"), HISTORY_START, HISTORY_END,
+        SYNTH_SEED, SYNTH_NOW)
+
+
+# --- demand model --------------------------------------------------------------------------
+
+def fit_demand_factors(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.fit_demand_factors(fct_daily_sales(spark, root))
+
+
+def forecast_station_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_station_revenue(combine_daily_sales(spark, root), HISTORY_END)
