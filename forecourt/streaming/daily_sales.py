@@ -4,8 +4,8 @@ arrive, accepting a sale up to 48 hours after its day ends.
 Plan: both landing folders are read as streams and unioned; staging rules
 apply (positive volume/quantity and amount); a sale is accepted when it
 arrives before its day + 3 days.  Repeated deliveries are identical in every
-column, ``created_at`` included, so de-duplicating on (source, sale_id,
-created_at) under an arrival-time watermark is exact while keeping only
+column, ``created_at`` included, so de-duplicating each source on (sale_id,
+created_at) under its own arrival-time watermark is exact while keeping only
 recent keys in state.  Totals per (station, day) are a stateful aggregation
 whose updated rows are merged into a Parquet table after every micro-batch.
 Progress lives in the shared checkpoint folder, so a stopped query resumes
@@ -65,13 +65,17 @@ def streaming_daily_sales(spark: SparkSession, fuel_landing: str, store_landing:
                           files_per_batch: int = 1) -> DataFrame:
     """Run the streaming station-day totals over everything that has landed,
     merge them into ``table_path`` and return the table."""
-    fuel = read_arrivals(spark, fuel_landing, schemas.FUEL_SALES, files_per_batch)
-    store = read_arrivals(spark, store_landing, schemas.STORE_SALES, files_per_batch)
-    accepted = (accepted_sales(fuel, store)
-                .withColumn("arrival", arrival_time())
+    def unique(stream):
+        # Each source keeps its own arrival watermark; the query's watermark is
+        # the minimum of the two, so one source running ahead of the other
+        # never makes the other's rows late.
+        return (stream.withColumn("arrival", arrival_time())
                 .withWatermark("arrival", DEDUPE_DELAY)
-                .dropDuplicates(["source", "sale_id", "arrival"]))
-    totals = station_day_totals(accepted)
+                .dropDuplicates(["sale_id", "arrival"]).drop("arrival"))
+
+    fuel = unique(read_arrivals(spark, fuel_landing, schemas.FUEL_SALES, files_per_batch))
+    store = unique(read_arrivals(spark, store_landing, schemas.STORE_SALES, files_per_batch))
+    totals = station_day_totals(accepted_sales(fuel, store))
     query = (totals.writeStream.outputMode("update")
              .option("checkpointLocation", stream_checkpoint(spark, name))
              .foreachBatch(upsert_batch(table_path, ["station_id", "sale_date"]))
