@@ -42,18 +42,42 @@ def build_session(master: str = "local[*]", app: str = "forecourt",
     return spark
 
 
+def cluster_settings(input_bytes: int, total_cores: int,
+                     partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings for a cluster run over ``input_bytes`` of raw sales.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` of
+    the largest shuffle (de-duplication moves about the input's size), and
+    never fewer than two waves of tasks over the cluster's cores; adaptive
+    execution then coalesces the small rollup shuffles.  Scan splits stay at
+    128 MB so a lost task is cheap to redo.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and staging writes.
 
     On a cluster this is ``spark.checkpoint.dir`` (a shared file system every
-    executor and the driver can reach).  It is set here only when the session
-    has none, as in local tests.
+    executor and the driver can reach), and a session without one is an
+    error.  Only a local-mode session without one gets a temporary folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; a folder on one "
+                               "machine is not reachable from the executors")
         configured = os.path.join(os.environ.get("TMPDIR", "/tmp"),
                                   f"forecourt-checkpoints-{uuid.uuid4().hex[:8]}")
     spark.sparkContext.setCheckpointDir(configured)

@@ -68,6 +68,15 @@ def upsert_batch(path: str, keys: list[str]):
     key like any other."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The batch is read twice below (its keys and its rows); keep it so
+        # the stateful plan behind it runs once.
+        batch = batch.persist()
+        try:
+            _merge(spark, batch)
+        finally:
+            batch.unpersist()
+
+    def _merge(spark, batch: DataFrame) -> None:
         if path_exists(spark, path):
             current = spark.read.parquet(path)
             updated = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
