@@ -146,3 +146,19 @@ def test_plans_push_filters_and_avoid_python(spark, raw):
     plan = _plan(fct)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "GreaterThan(gallons,0.000)" in plan.replace(" ", "")
+
+
+def test_append_rejects_a_batch_with_a_value_that_does_not_fit(spark, raw):
+    path = fresh("store")
+    jobs.copy_table(spark, raw["store_sales"], path)
+    before = spark.read.parquet(path).count()
+    # Made-up batch: the second row's quantity does not fit an integer column.
+    batch = spark.createDataFrame([(1, "2"), (1, "99999999999")], "station_id long, quantity string")
+    with pytest.raises(Exception):
+        jobs.append_store_sales(spark, path, batch, NOW)
+    assert spark.read.parquet(path).count() == before
+    good = spark.createDataFrame([(1, "2", None)], "station_id long, quantity string, payment_method string")
+    after = jobs.append_store_sales(spark, path, good, NOW)
+    new = after.where(F.col("sale_id") > raw["store_sales"].agg(F.max("sale_id")).first()[0]).first()
+    assert after.count() == before + 1 and new.quantity == 2 and new.created_at == NOW
+    assert new.payment_method is None and new.product_name is None
