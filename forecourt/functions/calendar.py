@@ -23,6 +23,14 @@ WEEKEND_LIFT = 1.15
 HOLIDAY_LIFT = 1.25
 
 
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal.  Built from text, so the
+    session time zone cannot shift it."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def date_parts(ts: Column | str, with_hour: bool = True) -> list[Column]:
     """Calendar date and integer year, month, day (and hour) of a timestamp,
     named ``transaction_date_key`` and ``transaction_{year,month,day,hour}``."""
@@ -46,7 +54,7 @@ def day_window(ts: Column | str, day: dt.date | str) -> Column:
     d = dt.date.fromisoformat(day) if isinstance(day, str) else day
     start = dt.datetime.combine(d, dt.time())
     end = start + dt.timedelta(days=1)
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz"))
+    return (c >= ntz(start)) & (c < ntz(end))
 
 
 def season_term(date_col: Column | str) -> Column:

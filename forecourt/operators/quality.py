@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.config import maybe_broadcast
+from forecourt.functions.calendar import ntz
 from forecourt.functions.text import clean_code
 from forecourt.operators.staging import distinct_sales
 
@@ -113,7 +114,7 @@ def quality_gate(fuel: DataFrame, stations: DataFrame, now: dt.datetime) -> Data
     """The nightly gate over whole tables: negative and future-dated pump sales
     (each must be 0) and active stations (informational).  Shop sales are not
     checked."""
-    now_ts = F.lit(now).cast("timestamp_ntz")
+    now_ts = ntz(now)
     negative = F.col("total_amount") < 0
     future = F.col("transaction_date") > now_ts
     suspects = distinct_sales(fuel.where(negative | future).select(

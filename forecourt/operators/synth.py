@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.config import maybe_broadcast
-from forecourt.functions.calendar import HOLIDAYS_2025, demand_factor, is_weekend
+from forecourt.functions.calendar import HOLIDAYS_2025, demand_factor, is_weekend, ntz
 from forecourt.functions.draws import pick, uniform, uniform_between, uniform_int
 
 # Synthetic sales rules: fuel grades with base prices per gallon, payment methods,
@@ -142,7 +142,7 @@ def generate_fuel_sales(targets: DataFrame, seed: int, now: dt.datetime) -> Data
         F.round(F.col("gallons") * F.col("price_per_gallon"), 2).cast("decimal(10,2)")
         .alias("total_amount"),
         pick(PAYMENT_METHODS, seed, "payment", *keys).alias("payment_method"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        ntz(now).alias("created_at"))
 
 
 def _catalogue(products: DataFrame) -> tuple[DataFrame, int]:
@@ -181,7 +181,7 @@ def generate_store_sales(targets: DataFrame, products: DataFrame, seed: int,
         F.col("item.product_name").alias("product_name"), "quantity", "unit_price",
         (F.col("unit_price") * F.col("quantity")).cast("decimal(10,2)").alias("total_amount"),
         pick(PAYMENT_METHODS, seed, "payment", *keys).alias("payment_method"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        ntz(now).alias("created_at"))
 
 
 def generate_inventory(stations: DataFrame, products: DataFrame, seed: int,
@@ -197,7 +197,7 @@ def generate_inventory(stations: DataFrame, products: DataFrame, seed: int,
     rows = (stations.select("station_id", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("pos"))
             .join(maybe_broadcast(numbered), "pos", "inner"))
     keys = ("station_id", "product_name")
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = ntz(now)
     return rows.select(
         (F.col("station_id") * F.lit(100000) + F.col("pos")).cast("bigint").alias("inventory_id"),
         "station_id", "product_name", "category",
@@ -215,7 +215,7 @@ def generate_fuel_inventory(stations: DataFrame, seed: int, now: dt.datetime) ->
     rows = stations.select("station_id", F.posexplode(F.array(*[F.lit(g) for g in grades]))
                            .alias("pos", "fuel_type"))
     keys = ("station_id", "fuel_type")
-    ts = F.lit(now).cast("timestamp_ntz")
+    ts = ntz(now)
     days_ago = uniform_int(seed, "delivery_days", *DELIVERY_DAYS_AGO, *keys)
     return rows.select(
         (F.col("station_id") * F.lit(10) + F.col("pos") + 1).cast("bigint").alias("fuel_inventory_id"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.config import checkpoint_root, maybe_broadcast
+from forecourt.functions.calendar import ntz
 from forecourt.operators import inventory, quality, reports, rollups, staging
 from forecourt.sources import lake, writes
 
@@ -163,7 +164,7 @@ def copy_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 # --- incremental refresh of the station-day mart ---------------------------------
 
 def _arrived_by(sales: DataFrame, t: dt.datetime) -> DataFrame:
-    ts = F.lit(t).cast("timestamp_ntz")
+    ts = ntz(t)
     return sales.where(F.col("created_at").isNull() | (F.col("created_at") <= ts))
 
 
@@ -214,8 +215,8 @@ def merge_daily_sales_increment(spark: SparkSession, fuel: DataFrame, store: Dat
     recorded as the new high-water mark; repeating the same refresh rewrites
     the same rows.
     """
-    prev_ts = F.lit(previous).cast("timestamp_ntz")
-    upto_ts = F.lit(upto).cast("timestamp_ntz")
+    prev_ts = ntz(previous)
+    upto_ts = ntz(upto)
 
     def touched(sales: DataFrame) -> DataFrame:
         return (sales.where((F.col("created_at") > prev_ts) & (F.col("created_at") <= upto_ts)

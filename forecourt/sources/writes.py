@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.config import scratch_path
+from forecourt.functions.calendar import ntz
 
 
 class DuplicateKeyError(ValueError):
@@ -110,7 +111,7 @@ def upsert_metrics(spark: SparkSession, path: str, batch: DataFrame,
     ``path``: every batch name gets its value and ``updated_at = now``, other
     names keep their rows.  Returns the table as written."""
     stamped = batch.select("metric_name", "metric_value",
-                           F.lit(now).cast("timestamp_ntz").alias("updated_at"))
+                           ntz(now).alias("updated_at"))
     merged = upsert(spark.read.parquet(path), stamped, ["metric_name"])
     replace_table(spark, merged, path)
     return spark.read.parquet(path)
@@ -130,7 +131,7 @@ def fill_defaults(batch: DataFrame, schema: StructType, defaults: dict[str, obje
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             default = defaults.get(field.name)
-            value = F.lit(now) if default == "now" else F.lit(default)
+            value = ntz(now) if default == "now" else F.lit(default)
             cols.append(value.cast(field.dataType).alias(field.name))
     return batch.select(*cols)
 

@@ -162,3 +162,19 @@ def test_append_rejects_a_batch_with_a_value_that_does_not_fit(spark, raw):
     new = after.where(F.col("sale_id") > raw["store_sales"].agg(F.max("sale_id")).first()[0]).first()
     assert after.count() == before + 1 and new.quantity == 2 and new.created_at == NOW
     assert new.payment_method is None and new.product_name is None
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from conftest import assert_matches_sql
+    from forecourt.plans import queries as q
+    root = data_dir("sf0.001")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        for name in ["extract_fuel_sales", "quality_gate", "station_revenue_mix", "late_arriving_sales"]:
+            sql = getattr(q, name.upper() + "_SQL", None)
+            if sql is None:
+                from forecourt.operators import quality
+                sql = getattr(quality, name.upper() + "_SQL")
+            assert_matches_sql(getattr(q, name)(spark, root), root, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
