@@ -238,7 +238,8 @@ def low_stock_items(spark: SparkSession, root: str) -> DataFrame:
 
 
 def low_stock_digest(spark: SparkSession, root: str) -> DataFrame:
-    return inventory.low_stock_digest(low_stock_items(spark, root))
+    return inventory.low_stock_digest(inventory.low_stock_items(
+        _t(spark, root, "inventory"), _t(spark, root, "stations"), ordered=False))
 
 
 def reorder_summary(spark: SparkSession, root: str) -> DataFrame:
