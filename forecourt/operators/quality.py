@@ -144,22 +144,42 @@ def check_row_counts(tables: dict[str, DataFrame],
     return _union(parts).withColumn("passed", F.col("row_count") >= F.col("minimum"))
 
 
-def _rule_rows(table: str, df: DataFrame, unique: list[str], not_null: list[str],
+def _rule_rows(table: str, df: DataFrame, key: str | None, not_null: list[str],
                accepted: dict[str, list[str]]) -> list[DataFrame]:
+    """Assertion rows of one table.
+
+    With a ``key``, uniqueness and every NULL count come from one grouping by
+    the key: each group knows its row count and its NULL rows, and the groups
+    are then folded into totals.  Staged sales are already partitioned on
+    ``sale_id`` by their de-duplication, so that grouping adds no shuffle.
+    Accepted-value checks count distinct offending values in a small grouping
+    of their own.
+    """
+    def row(column: str, rule: str, failures) -> DataFrame:
+        return totals.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                             F.lit(rule).alias("rule"),
+                             F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"))
+
     out = []
-    if not_null:
-        out.append(_null_counts(table, df, not_null)
-                   .select("table_name", "column_name", F.lit("not_null").alias("rule"),
-                           F.col("null_rows").alias("failures")))
-    for c in unique:
-        out.append(check_unique(df.select(c), c).agg(F.count(F.lit(1)).alias("failures"))
-                   .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                           F.lit("unique").alias("rule"), "failures"))
+    if key:
+        others = [c for c in not_null if c != key]
+        groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
+                                     *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}")
+                                       for c in others])
+        totals = groups.agg(
+            F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_dup_keys"),
+            F.sum(F.when(F.col(key).isNull(), F.col("_rows"))).alias(f"_null_{key}"),
+            *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in others])
+        out.append(row(key, "unique", F.col("_dup_keys")))
+        out += [row(c, "not_null", F.col(f"_null_{c}")) for c in not_null]
+    elif not_null:
+        totals = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null])
+        out += [row(c, "not_null", F.col(f"_null_{c}")) for c in not_null]
     for c, values in accepted.items():
-        out.append(df.where(F.col(c).isNotNull() & ~F.col(c).isin(values))
-                   .agg(F.count_distinct(c).alias("failures"))
-                   .select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                           F.lit("accepted_values").alias("rule"), "failures"))
+        totals = (df.where(F.col(c).isNotNull() & ~F.col(c).isin(values))
+                  .groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
+                  .agg(F.count(F.lit(1)).alias("_bad_values")))
+        out.append(row(c, "accepted_values", F.col("_bad_values")))
     return out
 
 
@@ -170,16 +190,17 @@ def run_test_suite(stations: DataFrame, fuel: DataFrame, store: DataFrame,
     and the performance mart; one row per assertion with its failure count.
 
     ``unique`` and ``accepted_values`` count offending distinct values,
-    ``not_null`` counts NULL rows.  A table's NULL checks share one scan.
+    ``not_null`` counts NULL rows.  A table's uniqueness and NULL checks
+    share one pass (see :func:`_rule_rows`).
     """
     rows = []
-    rows += _rule_rows("stations", stations, ["station_id"], ["station_id"], {})
-    rows += _rule_rows("fuel_sales", fuel, ["sale_id"], ["sale_id", "station_id"], {})
-    rows += _rule_rows("store_sales", store, ["sale_id"], ["sale_id", "station_id"], {})
-    rows += _rule_rows("stg_fuel_sales", stg_fuel, ["sale_id"], ["sale_id", "fuel_type"],
+    rows += _rule_rows("stations", stations, "station_id", ["station_id"], {})
+    rows += _rule_rows("fuel_sales", fuel, "sale_id", ["sale_id", "station_id"], {})
+    rows += _rule_rows("store_sales", store, "sale_id", ["sale_id", "station_id"], {})
+    rows += _rule_rows("stg_fuel_sales", stg_fuel, "sale_id", ["sale_id", "fuel_type"],
                        {"fuel_type": ACCEPTED_FUEL_TYPES})
-    rows += _rule_rows("stg_store_sales", stg_store, ["sale_id"], ["sale_id"], {})
-    rows += _rule_rows("daily_station_performance", performance, [], ["station_name", "date"], {})
+    rows += _rule_rows("stg_store_sales", stg_store, "sale_id", ["sale_id"], {})
+    rows += _rule_rows("daily_station_performance", performance, None, ["station_name", "date"], {})
     return _union(rows)
 
 
