@@ -113,19 +113,18 @@ def check_station_references(stations: DataFrame, fuel: DataFrame, store: DataFr
 def quality_gate(fuel: DataFrame, stations: DataFrame, now: dt.datetime) -> DataFrame:
     """The nightly gate over whole tables: negative and future-dated pump sales
     (each must be 0) and active stations (informational).  Shop sales are not
-    checked."""
+    checked.  Pump sales are read once for both counts."""
     now_ts = ntz(now)
     negative = F.col("total_amount") < 0
     future = F.col("transaction_date") > now_ts
     suspects = distinct_sales(fuel.where(negative | future).select(
         "sale_id", "total_amount", "transaction_date"))
-    sales = suspects.agg(F.count_if(negative).alias("neg"), F.count_if(future).alias("fut"))
+    sales = (suspects.agg(F.count_if(negative).alias("neg"), F.count_if(future).alias("fut"))
+             .selectExpr("stack(2, 'no_negative_sales', neg, 'no_future_dates', fut) "
+                         "AS (check_name, observed)"))
     active = stations.agg(F.count_if(F.col("is_active") == F.lit(True)).alias("act"))
-    rows = _union([
-        sales.select(F.lit("no_negative_sales").alias("check_name"), F.col("neg").alias("observed")),
-        sales.select(F.lit("no_future_dates").alias("check_name"), F.col("fut").alias("observed")),
-        active.select(F.lit("active_stations").alias("check_name"), F.col("act").alias("observed")),
-    ])
+    rows = sales.unionByName(
+        active.select(F.lit("active_stations").alias("check_name"), F.col("act").alias("observed")))
     return rows.select("check_name", "observed",
                        F.when(F.col("check_name") == "active_stations", F.lit(True))
                        .otherwise(F.col("observed") == 0).alias("passed"))
@@ -152,13 +151,16 @@ def _rule_rows(table: str, df: DataFrame, key: str | None, not_null: list[str],
     the key: each group knows its row count and its NULL rows, and the groups
     are then folded into totals.  Staged sales are already partitioned on
     ``sale_id`` by their de-duplication, so that grouping adds no shuffle.
-    Accepted-value checks count distinct offending values in a small grouping
-    of their own.
+    The totals are turned into rows with one ``stack``, so the table is read
+    once for all of them.  Accepted-value checks count distinct offending
+    values in a small grouping of their own.
     """
-    def row(column: str, rule: str, failures) -> DataFrame:
-        return totals.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                             F.lit(rule).alias("rule"),
-                             F.coalesce(failures, F.lit(0)).cast("bigint").alias("failures"))
+    def as_rows(totals: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
+        args = ", ".join(f"'{col}', '{rule}', CAST(coalesce(`{total}`, 0) AS BIGINT)"
+                         for col, rule, total in checks)
+        return totals.selectExpr(
+            f"stack({len(checks)}, {args}) AS (column_name, rule, failures)").select(
+            F.lit(table).alias("table_name"), "column_name", "rule", "failures")
 
     out = []
     if key:
@@ -170,16 +172,16 @@ def _rule_rows(table: str, df: DataFrame, key: str | None, not_null: list[str],
             F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_dup_keys"),
             F.sum(F.when(F.col(key).isNull(), F.col("_rows"))).alias(f"_null_{key}"),
             *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in others])
-        out.append(row(key, "unique", F.col("_dup_keys")))
-        out += [row(c, "not_null", F.col(f"_null_{c}")) for c in not_null]
+        out.append(as_rows(totals, [(key, "unique", "_dup_keys")]
+                           + [(c, "not_null", f"_null_{c}") for c in not_null]))
     elif not_null:
         totals = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null])
-        out += [row(c, "not_null", F.col(f"_null_{c}")) for c in not_null]
+        out.append(as_rows(totals, [(c, "not_null", f"_null_{c}") for c in not_null]))
     for c, values in accepted.items():
         totals = (df.where(F.col(c).isNotNull() & ~F.col(c).isin(values))
                   .groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
                   .agg(F.count(F.lit(1)).alias("_bad_values")))
-        out.append(row(c, "accepted_values", F.col("_bad_values")))
+        out.append(as_rows(totals, [(c, "accepted_values", "_bad_values")]))
     return out
 
 
