@@ -48,36 +48,41 @@ def normal_equation_sums(days: DataFrame, keys: list[str], y: str) -> DataFrame:
     return days.groupBy(*keys).agg(*aggs)
 
 
-def _solve(row: pd.Series, exact: bool) -> list[float | None]:
-    """Coefficients from one row of sums; ``exact`` demands a unique minimiser
-    and gives NULLs otherwise, else the minimum-norm least-squares solution."""
-    k = len(TERMS)
-    xtx = np.zeros((k, k))
-    xty = np.zeros(k)
-    for i, a in enumerate(TERMS):
-        for j, b in enumerate(TERMS):
-            name = f"xx_{a}_{b}" if i <= j else f"xx_{b}_{a}"
-            xtx[i, j] = row[name]
-        xty[i] = row[f"xy_{a}"]
-    scale = max(1.0, float(np.abs(xtx).max()))
-    if np.linalg.matrix_rank(xtx / scale, tol=1e-9) < k:
-        if exact:
-            return [None] * k
-        return list(np.linalg.lstsq(xtx, xty, rcond=None)[0])
-    return list(np.linalg.solve(xtx, xty))
-
-
 def _fit_groups(sums: DataFrame, keys: list[str], exact: bool, min_days: int) -> DataFrame:
+    """Solve the normal equations of every group (one row of sums each).
+
+    With ``exact`` a singular system gives NULL coefficients; otherwise the
+    minimum-norm least-squares solution is used.  The pandas function is
+    nested and refers only to numpy, pandas and its own locals, so it is
+    shipped to the Python workers by value and needs nothing of this package
+    installed there.
+    """
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                            for f in sums.schema.fields if f.name in keys)
     schema = f"{key_schema}, n_days bigint, " + ", ".join(f"{c} double" for c in COEFFICIENTS)
+    terms, coefficients = list(TERMS), list(COEFFICIENTS)
+
+    def solve(row):
+        k = len(terms)
+        xtx = np.zeros((k, k))
+        xty = np.zeros(k)
+        for i, a in enumerate(terms):
+            for j, b in enumerate(terms):
+                xtx[i, j] = row[f"xx_{a}_{b}" if i <= j else f"xx_{b}_{a}"]
+            xty[i] = row[f"xy_{a}"]
+        scale = max(1.0, float(np.abs(xtx).max()))
+        if np.linalg.matrix_rank(xtx / scale, tol=1e-9) < k:
+            if exact:
+                return [None] * k
+            return [float(v) for v in np.linalg.lstsq(xtx, xty, rcond=None)[0]]
+        return [float(v) for v in np.linalg.solve(xtx, xty)]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, row in pdf.iterrows():
-            coef = _solve(row, exact) if row["n"] >= min_days else [None] * len(TERMS)
+            coef = solve(row) if row["n"] >= min_days else [None] * len(terms)
             out.append([row[k] for k in keys] + [int(row["n"])] + coef)
-        return pd.DataFrame(out, columns=keys + ["n_days"] + COEFFICIENTS)
+        return pd.DataFrame(out, columns=keys + ["n_days"] + coefficients)
 
     return sums.groupBy(*keys).applyInPandas(fit, schema)
 
