@@ -1,9 +1,10 @@
 """Streaming lake ingest and the arrival-hour quality monitor.
 
-Lake ingest appends arriving pump sales to the month-partitioned lake
-exactly once.  Each micro-batch keeps one row per ``sale_id`` and anti-joins
-it against the ``sale_id`` values already stored in the months the batch
-touches (partition pruning limits the read to those months).  That makes a
+Lake ingest appends arriving pump sales to the month-partitioned lake (days
+nested under months, as in :mod:`forecourt.sources.lake`) exactly once.  Each
+micro-batch keeps one row per ``sale_id`` and anti-joins it against the
+``sale_id`` values already stored in the days the batch touches (partition
+pruning limits the read to those days).  That makes a
 replayed batch, or a copy of a sale arriving later, add nothing, so the lake
 converges to one row per sale however often the query is stopped and
 restarted.
@@ -18,35 +19,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from forecourt import schemas
 from forecourt.functions.text import clean_code
 from forecourt.operators.quality import ACCEPTED_FUEL_TYPES
-from forecourt.sources.lake import LAKE_COLUMNS, month_of
+from forecourt.sources.lake import LAKE_COLUMNS, PARTITIONS, day_of, month_of
 from forecourt.sources.writes import path_exists
 from forecourt.streaming.arrivals import arrival_time, read_arrivals, stream_checkpoint, upsert_batch
 
 INGEST_COLUMNS = ["sale_id", *LAKE_COLUMNS]
 INGEST_SCHEMA = StructType([StructField("sale_id", LongType(), True),
-                            *schemas.LAKE_FUEL_SALES.fields])
+                            *schemas.LAKE_FUEL_SALES.fields,
+                            StructField("txn_day", StringType(), True)])
 MONITOR_DELAY = "1 hour"
 
 
 def _append_new_sales(lake_path: str):
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        ts = F.col("transaction_date")
         rows = (batch.dropDuplicates(["sale_id"])
-                .select(*INGEST_COLUMNS, month_of(F.col("transaction_date")).alias("txn_month")))
-        months = [r["txn_month"] for r in rows.select("txn_month").distinct().collect()]
-        if not months:
+                .select(*INGEST_COLUMNS, month_of(ts).alias("txn_month"), day_of(ts).alias("txn_day")))
+        days = [r["txn_day"] for r in rows.select("txn_day").distinct().collect()]
+        if not days:
             return
         if path_exists(spark, lake_path):
             stored = (spark.read.schema(INGEST_SCHEMA).parquet(lake_path)
-                      .where(F.col("txn_month").isin(months)).select("sale_id"))
+                      .where(F.col("txn_day").isin(days)).select("sale_id"))
             rows = rows.join(stored, "sale_id", "left_anti")
-        (rows.sortWithinPartitions("txn_month", "station_id", "transaction_date")
-         .write.mode("append").partitionBy("txn_month").parquet(lake_path))
+        (rows.sortWithinPartitions(*PARTITIONS, "station_id", "transaction_date")
+         .write.mode("append").partitionBy(*PARTITIONS).parquet(lake_path))
     return append
 
 
