@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from forecourt import schemas
 from forecourt.functions.text import clean_code
 from forecourt.operators.quality import ACCEPTED_FUEL_TYPES
-from forecourt.sources.lake import LAKE_COLUMNS, PARTITIONS, day_of, month_of
+from forecourt.sources.lake import LAKE_COLUMNS, PARTITIONS, by_time, day_of, month_of
 from forecourt.sources.writes import path_exists
 from forecourt.streaming.arrivals import arrival_time, read_arrivals, stream_checkpoint, upsert_batch
 
@@ -48,8 +48,7 @@ def _append_new_sales(lake_path: str):
             stored = (spark.read.schema(INGEST_SCHEMA).parquet(lake_path)
                       .where(F.col("txn_day").isin(days)).select("sale_id"))
             rows = rows.join(stored, "sale_id", "left_anti")
-        (rows.sortWithinPartitions(*PARTITIONS, "station_id", "transaction_date")
-         .write.mode("append").partitionBy(*PARTITIONS).parquet(lake_path))
+        by_time(rows).write.mode("append").partitionBy(*PARTITIONS).parquet(lake_path)
     return append
 
 
