@@ -686,3 +686,29 @@ def fit_demand_factors(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_station_revenue(spark: SparkSession, root: str) -> DataFrame:
     return forecast.forecast_station_revenue(combine_daily_sales(spark, root), HISTORY_END)
+
+
+# --- station reports built on the marts ------------------------------------------------------
+
+def monthly_station_sales(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.monthly_station_sales(fct_daily_sales(spark, root))
+
+
+def revenue_tier_days(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.revenue_tier_days(daily_station_performance(spark, root))
+
+
+MONTHLY_STATION_SALES_SQL = f"""
+SELECT location, station_name, strftime(sale_date, '%Y-%m') AS sale_month,
+       count(*) AS days_with_sales, CAST(sum(total_gallons) AS DECIMAL(30,3)) AS total_gallons,
+       CAST(sum(fuel_revenue) AS DECIMAL(30,2)) AS fuel_revenue,
+       CAST(sum(store_revenue) AS DECIMAL(30,2)) AS store_revenue,
+       CAST(sum(total_revenue) AS DECIMAL(31,2)) AS total_revenue,
+       CAST(sum(total_transactions) AS BIGINT) AS total_transactions
+FROM ({rollups.FCT_DAILY_SALES_SQL}) GROUP BY 1, 2, 3
+"""
+
+REVENUE_TIER_DAYS_SQL = f"""
+SELECT station_name, location, city, revenue_tier, count(*) AS days
+FROM ({rollups.DAILY_STATION_PERFORMANCE_SQL}) WHERE date IS NOT NULL GROUP BY 1, 2, 3, 4
+"""

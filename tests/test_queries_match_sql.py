@@ -57,6 +57,8 @@ CASES = {
     "merge_daily_sales_increment": q.MERGE_DAILY_SALES_INCREMENT_SQL,
     "dedupe_redelivered_sales": q.DEDUPE_REDELIVERED_SALES_SQL,
     "quarantine_rejected_sales": q.QUARANTINE_REJECTED_SALES_SQL,
+    "monthly_station_sales": q.MONTHLY_STATION_SALES_SQL,
+    "revenue_tier_days": q.REVENUE_TIER_DAYS_SQL,
 }
 
 # Sort keys of the queries that promise an order.
