@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.config import checkpoint_root
-from forecourt.sources.writes import path_exists, remove_own_folder, replace_table
+from forecourt.config import checkpoint_root, scratch_path
+from forecourt.sources.writes import path_exists, remove_own_folder
 
 
 def replay_arrivals(sales: DataFrame, landing: str, slices: int = 8) -> list[str]:
@@ -60,25 +60,36 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/streams/{name}"
 
 
-def upsert_batch(path: str, keys: list[str]):
+def upsert_batch(path: str, keys: list[str], partition: str, partition_of: F.Column):
     """A ``foreachBatch`` function merging each batch's updated rows into the
-    Parquet table at ``path`` by ``keys``.  Rows carry absolute values (update
-    output of a stateful aggregation), so replaying a batch after a restart
-    writes the same table.  Keys match NULL-safely, so a NULL station is one
-    key like any other."""
+    Parquet table at ``path`` by ``keys``.
+
+    The table is partitioned by ``partition`` (``partition_of`` computes it
+    from a row, e.g. the row's day).  A micro-batch only updates recent days,
+    so only the partitions it touches are read, merged and rewritten (dynamic
+    partition overwrite from a staged copy); the rest of the table, which
+    grows with every day of history, is never rewritten.  Rows carry absolute
+    values (update output of a stateful aggregation), so replaying a batch
+    after a restart writes the same table.  Keys match NULL-safely, so a NULL
+    station is one key like any other.
+    """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch is read twice below (its keys and its rows); keep it so
-        # the stateful plan behind it runs once.
-        batch = batch.persist()
+        # The batch is read several times below; keep it so the stateful plan
+        # behind it runs once.
+        batch = batch.withColumn(partition, partition_of).persist()
         try:
             _merge(spark, batch)
         finally:
             batch.unpersist()
 
     def _merge(spark, batch: DataFrame) -> None:
+        touched = [r[0] for r in batch.select(partition).distinct().collect()]
+        if not touched:
+            return
         if path_exists(spark, path):
-            current = spark.read.parquet(path)
+            current = (spark.read.schema(batch.schema).parquet(path)
+                       .where(F.col(partition).isin(touched)))
             updated = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
             same_key = None
             for k in keys:
@@ -88,10 +99,20 @@ def upsert_batch(path: str, keys: list[str]):
                       .unionByName(batch.select(*current.columns)))
         else:
             merged = batch
-        replace_table(spark, merged, path)
+        staged = scratch_path(spark, "stream-merge")
+        merged.write.mode("overwrite").partitionBy(partition).parquet(staged)
+        (spark.read.schema(batch.schema).parquet(staged).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+        remove_own_folder(spark, staged)
     return merge
 
 
+def read_merged(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
+    """The table an :func:`upsert_batch` sink maintains, without its
+    partition column."""
+    return spark.read.schema(schema).parquet(path).drop(partition)
+
+
 def arrival_time(col: str = "created_at") -> F.Column:
     """The arrival timestamp as a zoned timestamp, which watermarks require."""
     return F.col(col).cast("timestamp")

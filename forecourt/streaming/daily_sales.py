@@ -7,7 +7,8 @@ arrives before its day + 3 days.  Repeated deliveries are identical in every
 column, ``created_at`` included, so de-duplicating each source on (sale_id,
 created_at) under its own arrival-time watermark is exact while keeping only
 recent keys in state.  Totals per (station, day) are a stateful aggregation
-whose updated rows are merged into a Parquet table after every micro-batch.
+whose updated rows are merged into a day-partitioned Parquet table after
+every micro-batch, rewriting only the days the batch touched.
 Progress lives in the shared checkpoint folder, so a stopped query resumes
 where it left off and converges to the same table.
 """
@@ -16,9 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from forecourt import schemas
-from forecourt.streaming.arrivals import arrival_time, read_arrivals, stream_checkpoint, upsert_batch
+from forecourt.streaming.arrivals import (arrival_time, read_arrivals, read_merged,
+                                          stream_checkpoint, upsert_batch)
 
 ACCEPT_DAYS_AFTER_SALE_DAY = 3
 DEDUPE_DELAY = "1 hour"
@@ -76,9 +79,14 @@ def streaming_daily_sales(spark: SparkSession, fuel_landing: str, store_landing:
     fuel = unique(read_arrivals(spark, fuel_landing, schemas.FUEL_SALES, files_per_batch))
     store = unique(read_arrivals(spark, store_landing, schemas.STORE_SALES, files_per_batch))
     totals = station_day_totals(accepted_sales(fuel, store))
+    sink = upsert_batch(table_path, ["station_id", "sale_date"], "day_part",
+                        F.date_format("sale_date", "yyyy-MM-dd"))
     query = (totals.writeStream.outputMode("update")
              .option("checkpointLocation", stream_checkpoint(spark, name))
-             .foreachBatch(upsert_batch(table_path, ["station_id", "sale_date"]))
-             .trigger(availableNow=True).start())
+             .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(table_path)
+    return read_merged(spark, table_path, _stored_schema(totals.schema), "day_part")
+
+
+def _stored_schema(schema):
+    return StructType([*schema.fields, StructField("day_part", StringType(), True)])

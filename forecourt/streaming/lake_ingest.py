@@ -26,7 +26,8 @@ from forecourt.functions.text import clean_code
 from forecourt.operators.quality import ACCEPTED_FUEL_TYPES
 from forecourt.sources.lake import LAKE_COLUMNS, PARTITIONS, by_time, day_of, month_of
 from forecourt.sources.writes import path_exists
-from forecourt.streaming.arrivals import arrival_time, read_arrivals, stream_checkpoint, upsert_batch
+from forecourt.streaming.arrivals import (arrival_time, read_arrivals, read_merged,
+                                          stream_checkpoint, upsert_batch)
 
 INGEST_COLUMNS = ["sale_id", *LAKE_COLUMNS]
 INGEST_SCHEMA = StructType([StructField("sale_id", LongType(), True),
@@ -86,9 +87,12 @@ def streaming_quality_monitor(spark: SparkSession, landing: str, table_path: str
               .withColumn("arrival", arrival_time())
               .withWatermark("arrival", MONITOR_DELAY)
               .dropDuplicates(["sale_id", "arrival"]))
-    query = (quality_counts(unique).writeStream.outputMode("update")
+    counts = quality_counts(unique)
+    sink = upsert_batch(table_path, ["arrival_hour"], "day_part",
+                        F.date_format("arrival_hour", "yyyy-MM-dd"))
+    query = (counts.writeStream.outputMode("update")
              .option("checkpointLocation", stream_checkpoint(spark, name))
-             .foreachBatch(upsert_batch(table_path, ["arrival_hour"]))
-             .trigger(availableNow=True).start())
+             .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(table_path)
+    stored = StructType([*counts.schema.fields, StructField("day_part", StringType(), True)])
+    return read_merged(spark, table_path, stored, "day_part")
