@@ -195,12 +195,26 @@ def _write_watermark(spark: SparkSession, mart_path: str, upto: dt.datetime) ->
         _watermark_path(mart_path))
 
 
+MART_PARTITION = "day_part"
+
+
+def _with_day_part(df: DataFrame) -> DataFrame:
+    return df.withColumn(MART_PARTITION, F.date_format("sale_date", "yyyy-MM-dd"))
+
+
+def read_station_day_mart(spark: SparkSession, mart_path: str) -> DataFrame:
+    """The stored station-day mart, without its day partition column."""
+    return spark.read.parquet(mart_path).drop(MART_PARTITION)
+
+
 def build_station_day_mart(spark: SparkSession, fuel: DataFrame, store: DataFrame,
                            mart_path: str, upto: dt.datetime) -> DataFrame:
-    """Full rebuild of the stored station-day mart as of ``upto``."""
-    writes.replace_table(spark, station_day_mart(fuel, store, upto), mart_path)
+    """Full rebuild of the stored station-day mart as of ``upto``, partitioned
+    by day so later refreshes rewrite only the days they touch."""
+    (_with_day_part(station_day_mart(fuel, store, upto)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy(MART_PARTITION).parquet(mart_path))
     _write_watermark(spark, mart_path, upto)
-    return spark.read.parquet(mart_path)
+    return read_station_day_mart(spark, mart_path)
 
 
 def merge_daily_sales_increment(spark: SparkSession, fuel: DataFrame, store: DataFrame,
@@ -210,32 +224,30 @@ def merge_daily_sales_increment(spark: SparkSession, fuel: DataFrame, store: Dat
     and by ``upto``.
 
     Only station-days those sales touch are recomputed (over all sales that
-    had arrived by ``upto``) and replaced; every other row is carried over
-    unchanged.  The result equals a full rebuild as of ``upto``.  ``upto`` is
-    recorded as the new high-water mark; repeating the same refresh rewrites
-    the same rows.
+    had arrived by ``upto``) and replaced, and only the day partitions that
+    hold them are rewritten; every other row is left as stored.  The result
+    equals a full rebuild as of ``upto``.  ``upto`` is recorded as the new
+    high-water mark; repeating the same refresh rewrites the same rows.
     """
-    prev_ts = ntz(previous)
-    upto_ts = ntz(upto)
+    prev_ts, upto_ts = ntz(previous), ntz(upto)
 
     def touched(sales: DataFrame) -> DataFrame:
         return (sales.where((F.col("created_at") > prev_ts) & (F.col("created_at") <= upto_ts)
                             & F.col("station_id").isNotNull())
                 .select("station_id", F.to_date("transaction_date").alias("sale_date")))
 
-    keys = touched(fuel).unionByName(touched(store)).distinct().checkpoint()
-    key_side = maybe_broadcast(keys)
+    keys = _with_day_part(touched(fuel).unionByName(touched(store)).distinct()).checkpoint()
+    key_side = maybe_broadcast(keys.select("station_id", "sale_date"))
 
     def only_touched(sales: DataFrame) -> DataFrame:
         return (sales.withColumn("sale_date", F.to_date("transaction_date"))
                 .join(key_side, ["station_id", "sale_date"], "left_semi").drop("sale_date"))
 
-    fresh = station_day_mart(only_touched(fuel), only_touched(store), upto)
-    stored = spark.read.parquet(mart_path)
-    kept = stored.join(key_side, ["station_id", "sale_date"], "left_anti")
-    writes.replace_table(spark, kept.unionByName(fresh.select(*stored.columns)), mart_path)
+    fresh = _with_day_part(station_day_mart(only_touched(fuel), only_touched(store), upto))
+    writes.upsert_partitions(spark, mart_path, fresh, ["station_id", "sale_date"],
+                             MART_PARTITION, replaced_keys=keys)
     _write_watermark(spark, mart_path, upto)
-    return spark.read.parquet(mart_path)
+    return read_station_day_mart(spark, mart_path)
 
 
 # --- de-duplication and quarantine -------------------------------------------------

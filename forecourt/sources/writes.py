@@ -92,6 +92,40 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     return kept.unionByName(updates.select(*target.columns))
 
 
+def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
+                      partition: str, replaced_keys: DataFrame | None = None) -> None:
+    """Merge ``updates`` into the table at ``path``, partitioned by
+    ``partition`` (a column of ``updates``), rewriting only touched partitions.
+
+    Rows of the touched partitions whose ``keys`` appear in ``replaced_keys``
+    (by default the keys of ``updates``) are dropped, ``updates`` are added,
+    and those partitions are replaced by a dynamic partition overwrite from a
+    staged copy.  Untouched partitions are not read or written, so the cost
+    follows the update, not the table.  Keys match NULL-safely.
+    """
+    replaced = (replaced_keys if replaced_keys is not None else updates).select(*keys, partition)
+    touched = [r[0] for r in replaced.select(partition).distinct().collect()]
+    if not touched:
+        return
+    if path_exists(spark, path):
+        current = (spark.read.schema(updates.schema).parquet(path)
+                   .where(F.col(partition).isin(touched)))
+        gone = replaced.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+        same_key = None
+        for k in keys:
+            cond = current[k].eqNullSafe(gone[f"_old_{k}"])
+            same_key = cond if same_key is None else same_key & cond
+        merged = (current.join(gone, same_key, "left_anti")
+                  .unionByName(updates.select(*current.columns)))
+    else:
+        merged = updates
+    staged = scratch_path(spark, "partition-merge")
+    merged.write.mode("overwrite").partitionBy(partition).parquet(staged)
+    (spark.read.schema(updates.schema).parquet(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+    remove_own_folder(spark, staged)
+
+
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Add only rows whose keys are not in ``target``; existing rows win."""
     new = rows.join(target.select(*keys), keys, "left_anti")

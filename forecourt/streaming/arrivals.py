@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.config import checkpoint_root, scratch_path
-from forecourt.sources.writes import path_exists, remove_own_folder
+from forecourt.config import checkpoint_root
+from forecourt.sources.writes import path_exists, remove_own_folder, upsert_partitions
 
 
 def replay_arrivals(sales: DataFrame, landing: str, slices: int = 8) -> list[str]:
@@ -66,9 +66,9 @@ def upsert_batch(path: str, keys: list[str], partition: str, partition_of: F.Col
 
     The table is partitioned by ``partition`` (``partition_of`` computes it
     from a row, e.g. the row's day).  A micro-batch only updates recent days,
-    so only the partitions it touches are read, merged and rewritten (dynamic
-    partition overwrite from a staged copy); the rest of the table, which
-    grows with every day of history, is never rewritten.  Rows carry absolute
+    so only the partitions it touches are read, merged and rewritten (see
+    :func:`forecourt.sources.writes.upsert_partitions`); the rest of the
+    table, which grows with every day of history, is never rewritten.  Rows carry absolute
     values (update output of a stateful aggregation), so replaying a batch
     after a restart writes the same table.  Keys match NULL-safely, so a NULL
     station is one key like any other.
@@ -79,31 +79,9 @@ def upsert_batch(path: str, keys: list[str], partition: str, partition_of: F.Col
         # behind it runs once.
         batch = batch.withColumn(partition, partition_of).persist()
         try:
-            _merge(spark, batch)
+            upsert_partitions(spark, path, batch, keys, partition)
         finally:
             batch.unpersist()
-
-    def _merge(spark, batch: DataFrame) -> None:
-        touched = [r[0] for r in batch.select(partition).distinct().collect()]
-        if not touched:
-            return
-        if path_exists(spark, path):
-            current = (spark.read.schema(batch.schema).parquet(path)
-                       .where(F.col(partition).isin(touched)))
-            updated = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-            same_key = None
-            for k in keys:
-                cond = current[k].eqNullSafe(updated[f"_new_{k}"])
-                same_key = cond if same_key is None else same_key & cond
-            merged = (current.join(updated, same_key, "left_anti")
-                      .unionByName(batch.select(*current.columns)))
-        else:
-            merged = batch
-        staged = scratch_path(spark, "stream-merge")
-        merged.write.mode("overwrite").partitionBy(partition).parquet(staged)
-        (spark.read.schema(batch.schema).parquet(staged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
-        remove_own_folder(spark, staged)
     return merge
 
 
