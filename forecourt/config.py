@@ -99,6 +99,18 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def require_small(df: DataFrame, what: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` after checking it has at most ``max_rows`` rows.
+
+    Used before an operation that gathers a table into one task (numbering a
+    catalogue, building one map of all status metrics); a table past the bound
+    is an error rather than a silent single-task job.
+    """
+    if not is_small(df, max_rows):
+        raise ValueError(f"{what} has more than {max_rows} rows; it is expected to be small")
+    return df
+
+
 def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark a dimension for a broadcast join only when its size is proven small.
 

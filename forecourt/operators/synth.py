@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.config import maybe_broadcast
+from forecourt.config import maybe_broadcast, require_small
 from forecourt.functions.calendar import HOLIDAYS_2025, demand_factor, is_weekend, ntz
 from forecourt.functions.draws import pick, uniform, uniform_between, uniform_int
 
@@ -45,6 +45,8 @@ DELIVERY_DAYS_AGO = (1, 7)
 DELIVERY_GALLONS_RANGE = (5000.0, 8000.0)
 
 _EPOCH = dt.date(1970, 1, 1)
+# Numbering the catalogue runs in one task; a catalogue is a few dozen rows.
+CATALOGUE_MAX_ROWS = 100_000
 
 
 def _days_of(start: dt.date, end: dt.date) -> F.Column:
@@ -148,6 +150,7 @@ def generate_fuel_sales(targets: DataFrame, seed: int, now: dt.datetime) -> Data
 def _catalogue(products: DataFrame) -> tuple[DataFrame, int]:
     """Categories numbered 1..k with their products as an array (the
     catalogue is a few dozen rows; its size is checked before broadcast)."""
+    products = require_small(products, "the product catalogue", CATALOGUE_MAX_ROWS)
     per_cat = (products.groupBy("category")
                .agg(F.sort_array(F.collect_list(F.struct("product_name", "min_price", "max_price")))
                     .alias("items")))
@@ -191,6 +194,7 @@ def generate_inventory(stations: DataFrame, products: DataFrame, seed: int,
     Each station expands into catalogue positions 1..n and joins the
     (size-checked, broadcast) numbered catalogue on that position.
     """
+    products = require_small(products, "the product catalogue", CATALOGUE_MAX_ROWS)
     numbered = products.select("product_name", "category").withColumn(
         "pos", F.row_number().over(Window.orderBy("product_name")))
     n = products.count()
