@@ -195,23 +195,27 @@ def _write_watermark(spark: SparkSession, mart_path: str, upto: dt.datetime) ->
         _watermark_path(mart_path))
 
 
-MART_PARTITION = "day_part"
+# The stored station-day mart is partitioned by month of the sale day: a
+# refresh rewrites only the months it touches (at most a month of station-days
+# each), and a year of history is a dozen folders, not hundreds.
+MART_PARTITION = "month_part"
 
 
-def _with_day_part(df: DataFrame) -> DataFrame:
-    return df.withColumn(MART_PARTITION, F.date_format("sale_date", "yyyy-MM-dd"))
+def _with_month_part(df: DataFrame) -> DataFrame:
+    return df.withColumn(MART_PARTITION, F.date_format("sale_date", "yyyy-MM"))
 
 
 def read_station_day_mart(spark: SparkSession, mart_path: str) -> DataFrame:
-    """The stored station-day mart, without its day partition column."""
+    """The stored station-day mart, without its month partition column."""
     return spark.read.parquet(mart_path).drop(MART_PARTITION)
 
 
 def build_station_day_mart(spark: SparkSession, fuel: DataFrame, store: DataFrame,
                            mart_path: str, upto: dt.datetime) -> DataFrame:
     """Full rebuild of the stored station-day mart as of ``upto``, partitioned
-    by day so later refreshes rewrite only the days they touch."""
-    (_with_day_part(station_day_mart(fuel, store, upto)).write.mode("overwrite")
+    by month so later refreshes rewrite only the months they touch."""
+    (_with_month_part(station_day_mart(fuel, store, upto)).repartition(F.col(MART_PARTITION))
+     .write.mode("overwrite")
      .option("partitionOverwriteMode", "static").partitionBy(MART_PARTITION).parquet(mart_path))
     _write_watermark(spark, mart_path, upto)
     return read_station_day_mart(spark, mart_path)
@@ -224,7 +228,7 @@ def merge_daily_sales_increment(spark: SparkSession, fuel: DataFrame, store: Dat
     and by ``upto``.
 
     Only station-days those sales touch are recomputed (over all sales that
-    had arrived by ``upto``) and replaced, and only the day partitions that
+    had arrived by ``upto``) and replaced, and only the month partitions that
     hold them are rewritten; every other row is left as stored.  The result
     equals a full rebuild as of ``upto``.  ``upto`` is recorded as the new
     high-water mark; repeating the same refresh rewrites the same rows.
@@ -236,14 +240,14 @@ def merge_daily_sales_increment(spark: SparkSession, fuel: DataFrame, store: Dat
                             & F.col("station_id").isNotNull())
                 .select("station_id", F.to_date("transaction_date").alias("sale_date")))
 
-    keys = _with_day_part(touched(fuel).unionByName(touched(store)).distinct()).checkpoint()
+    keys = _with_month_part(touched(fuel).unionByName(touched(store)).distinct()).checkpoint()
     key_side = maybe_broadcast(keys.select("station_id", "sale_date"))
 
     def only_touched(sales: DataFrame) -> DataFrame:
         return (sales.withColumn("sale_date", F.to_date("transaction_date"))
                 .join(key_side, ["station_id", "sale_date"], "left_semi").drop("sale_date"))
 
-    fresh = _with_day_part(station_day_mart(only_touched(fuel), only_touched(store), upto))
+    fresh = _with_month_part(station_day_mart(only_touched(fuel), only_touched(store), upto))
     writes.upsert_partitions(spark, mart_path, fresh, ["station_id", "sale_date"],
                              MART_PARTITION, replaced_keys=keys)
     _write_watermark(spark, mart_path, upto)

@@ -120,7 +120,11 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     else:
         merged = updates
     staged = scratch_path(spark, "partition-merge")
-    merged.write.mode("overwrite").partitionBy(partition).parquet(staged)
+    # One task per touched partition: a partition holds one bounded slice (a
+    # month of station-day rows), and one file per partition keeps the table
+    # free of small files.
+    (merged.repartition(F.col(partition)).write.mode("overwrite")
+     .partitionBy(partition).parquet(staged))
     (spark.read.schema(updates.schema).parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
     remove_own_folder(spark, staged)

@@ -65,8 +65,8 @@ def upsert_batch(path: str, keys: list[str], partition: str, partition_of: F.Col
     Parquet table at ``path`` by ``keys``.
 
     The table is partitioned by ``partition`` (``partition_of`` computes it
-    from a row, e.g. the row's day).  A micro-batch only updates recent days,
-    so only the partitions it touches are read, merged and rewritten (see
+    from a row, e.g. the month of its day).  A micro-batch only updates recent
+    days, so only the partitions it touches are read, merged and rewritten (see
     :func:`forecourt.sources.writes.upsert_partitions`); the rest of the
     table, which grows with every day of history, is never rewritten.  Rows carry absolute
     values (update output of a stateful aggregation), so replaying a batch

@@ -7,8 +7,8 @@ arrives before its day + 3 days.  Repeated deliveries are identical in every
 column, ``created_at`` included, so de-duplicating each source on (sale_id,
 created_at) under its own arrival-time watermark is exact while keeping only
 recent keys in state.  Totals per (station, day) are a stateful aggregation
-whose updated rows are merged into a day-partitioned Parquet table after
-every micro-batch, rewriting only the days the batch touched.
+whose updated rows are merged into a month-partitioned Parquet table after
+every micro-batch, rewriting only the months the batch touched.
 Progress lives in the shared checkpoint folder, so a stopped query resumes
 where it left off and converges to the same table.
 """
@@ -79,14 +79,14 @@ def streaming_daily_sales(spark: SparkSession, fuel_landing: str, store_landing:
     fuel = unique(read_arrivals(spark, fuel_landing, schemas.FUEL_SALES, files_per_batch))
     store = unique(read_arrivals(spark, store_landing, schemas.STORE_SALES, files_per_batch))
     totals = station_day_totals(accepted_sales(fuel, store))
-    sink = upsert_batch(table_path, ["station_id", "sale_date"], "day_part",
-                        F.date_format("sale_date", "yyyy-MM-dd"))
+    sink = upsert_batch(table_path, ["station_id", "sale_date"], "month_part",
+                        F.date_format("sale_date", "yyyy-MM"))
     query = (totals.writeStream.outputMode("update")
              .option("checkpointLocation", stream_checkpoint(spark, name))
              .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_merged(spark, table_path, _stored_schema(totals.schema), "day_part")
+    return read_merged(spark, table_path, _stored_schema(totals.schema), "month_part")
 
 
 def _stored_schema(schema):
-    return StructType([*schema.fields, StructField("day_part", StringType(), True)])
+    return StructType([*schema.fields, StructField("month_part", StringType(), True)])

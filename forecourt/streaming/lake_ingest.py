@@ -88,11 +88,11 @@ def streaming_quality_monitor(spark: SparkSession, landing: str, table_path: str
               .withWatermark("arrival", MONITOR_DELAY)
               .dropDuplicates(["sale_id", "arrival"]))
     counts = quality_counts(unique)
-    sink = upsert_batch(table_path, ["arrival_hour"], "day_part",
-                        F.date_format("arrival_hour", "yyyy-MM-dd"))
+    sink = upsert_batch(table_path, ["arrival_hour"], "month_part",
+                        F.date_format("arrival_hour", "yyyy-MM"))
     query = (counts.writeStream.outputMode("update")
              .option("checkpointLocation", stream_checkpoint(spark, name))
              .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = StructType([*counts.schema.fields, StructField("day_part", StringType(), True)])
-    return read_merged(spark, table_path, stored, "day_part")
+    stored = StructType([*counts.schema.fields, StructField("month_part", StringType(), True)])
+    return read_merged(spark, table_path, stored, "month_part")
