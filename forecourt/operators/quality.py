@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from forecourt import schemas
 from forecourt.config import maybe_broadcast
 from forecourt.functions.calendar import ntz
-from forecourt.functions.text import clean_code
 from forecourt.operators.staging import distinct_sales
 
 ACCEPTED_FUEL_TYPES = ["REGULAR", "PREMIUM", "DIESEL"]
@@ -276,11 +275,6 @@ def late_arriving_sales(fuel: DataFrame, store: DataFrame,
     return late(fuel, "fuel_sales").unionByName(late(store, "store_sales"))
 
 
-def clean_fuel_grade(col: str = "fuel_type") -> Column:
-    """The grade of a raw fuel type text, as staging cleans it."""
-    return clean_code(col)
-
-
 CHECK_UNIQUE_KEYS_SQL = """
 SELECT 'stations' AS table_name, 'station_id' AS column_name, station_id AS key_value,
        count(*) AS occurrences FROM stations WHERE station_id IS NOT NULL
