@@ -178,3 +178,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
             assert_matches_sql(getattr(q, name)(spark, root), root, sql)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_digest_limits_each_label_before_the_shuffle(spark):
+    from forecourt.plans import queries as q
+    plan = _plan(q.low_stock_digest(spark, data_dir("sf0.001")))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_cluster_settings_scale_with_input():
+    from forecourt.config import cluster_settings
+    small = cluster_settings(10 * 1024 ** 3, total_cores=100)
+    big = cluster_settings(100 * 1024 ** 4, total_cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 * 4
