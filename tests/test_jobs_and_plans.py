@@ -71,6 +71,7 @@ def test_metrics_upsert_and_seed_are_idempotent(spark, raw):
     jobs.copy_table(spark, raw["dashboard_metrics"], path)
     first = rows(jobs.seed_dashboard_metrics(spark, path))
     assert rows(jobs.seed_dashboard_metrics(spark, path)) == first
+    # A made-up batch of metric values.
     batch = spark.createDataFrame([("etl_last_run", "Success"), ("new_metric", None)],
                                   "metric_name string, metric_value string")
     once = rows(writes.upsert_metrics(spark, path, batch, NOW))
