@@ -12,6 +12,7 @@ executor does not force the whole scan to be redone.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -248,8 +249,10 @@ def merge_daily_sales_increment(spark: SparkSession, fuel: DataFrame, store: Dat
                 .join(key_side, ["station_id", "sale_date"], "left_semi").drop("sale_date"))
 
     fresh = _with_month_part(station_day_mart(only_touched(fuel), only_touched(store), upto))
+    token = hashlib.sha1(f"{mart_path}|{previous}|{upto}".encode()).hexdigest()[:16]
+    staged = f"{checkpoint_root(spark).rstrip('/')}/mart-refresh-{token}"
     writes.upsert_partitions(spark, mart_path, fresh, ["station_id", "sale_date"],
-                             MART_PARTITION, replaced_keys=keys)
+                             MART_PARTITION, replaced_keys=keys, staged=staged)
     _write_watermark(spark, mart_path, upto)
     return read_station_day_mart(spark, mart_path)
 

@@ -93,7 +93,8 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                      partition: str, replaced_keys: DataFrame | None = None) -> None:
+                      partition: str, replaced_keys: DataFrame | None = None,
+                      staged: str | None = None) -> None:
     """Merge ``updates`` into the table at ``path``, partitioned by
     ``partition`` (a column of ``updates``), rewriting only touched partitions.
 
@@ -102,32 +103,42 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys:
     and those partitions are replaced by a dynamic partition overwrite from a
     staged copy.  Untouched partitions are not read or written, so the cost
     follows the update, not the table.  Keys match NULL-safely.
+
+    ``staged`` names the folder for the staged copy.  Give a name that is the
+    same when the same update is retried (a stream's batch id, a refresh's
+    bounds): if a previous attempt finished staging and then died while
+    replacing partitions, the retry reuses that complete copy instead of
+    merging against half-replaced partitions.
     """
-    replaced = (replaced_keys if replaced_keys is not None else updates).select(*keys, partition)
-    touched = [r[0] for r in replaced.select(partition).distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, path):
-        current = (spark.read.schema(updates.schema).parquet(path)
-                   .where(F.col(partition).isin(touched)))
-        gone = replaced.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
-        same_key = None
-        for k in keys:
-            cond = current[k].eqNullSafe(gone[f"_old_{k}"])
-            same_key = cond if same_key is None else same_key & cond
-        merged = (current.join(gone, same_key, "left_anti")
-                  .unionByName(updates.select(*current.columns)))
-    else:
-        merged = updates
-    staged = scratch_path(spark, "partition-merge")
-    # One task per touched partition: a partition holds one bounded slice (a
-    # month of station-day rows), and one file per partition keeps the table
-    # free of small files.
-    (merged.repartition(F.col(partition)).write.mode("overwrite")
-     .partitionBy(partition).parquet(staged))
+    made_here = False
+    if staged is None or not path_exists(spark, f"{staged}/_SUCCESS"):
+        replaced = (replaced_keys if replaced_keys is not None else updates).select(*keys, partition)
+        touched = [r[0] for r in replaced.select(partition).distinct().collect()]
+        if not touched:
+            return
+        if path_exists(spark, path):
+            current = (spark.read.schema(updates.schema).parquet(path)
+                       .where(F.col(partition).isin(touched)))
+            gone = replaced.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+            same_key = None
+            for k in keys:
+                cond = current[k].eqNullSafe(gone[f"_old_{k}"])
+                same_key = cond if same_key is None else same_key & cond
+            merged = (current.join(gone, same_key, "left_anti")
+                      .unionByName(updates.select(*current.columns)))
+        else:
+            merged = updates
+        staged = staged or scratch_path(spark, "partition-merge")
+        # One task per touched partition: a partition holds one bounded slice (a
+        # month of station-day rows), and one file per partition keeps the table
+        # free of small files.
+        (merged.repartition(F.col(partition)).write.mode("overwrite")
+         .partitionBy(partition).parquet(staged))
+        made_here = True
     (spark.read.schema(updates.schema).parquet(staged).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
-    remove_own_folder(spark, staged)
+    if made_here:
+        remove_own_folder(spark, staged)
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,6 +8,8 @@ be rebuilt or backfilled from history.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,7 +62,8 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/streams/{name}"
 
 
-def upsert_batch(path: str, keys: list[str], partition: str, partition_of: F.Column):
+def upsert_batch(path: str, keys: list[str], partition: str, partition_of: F.Column,
+                 query_name: str = ""):
     """A ``foreachBatch`` function merging each batch's updated rows into the
     Parquet table at ``path`` by ``keys``.
 
@@ -70,16 +73,20 @@ def upsert_batch(path: str, keys: list[str], partition: str, partition_of: F.Col
     :func:`forecourt.sources.writes.upsert_partitions`); the rest of the
     table, which grows with every day of history, is never rewritten.  Rows carry absolute
     values (update output of a stateful aggregation), so replaying a batch
-    after a restart writes the same table.  Keys match NULL-safely, so a NULL
-    station is one key like any other.
+    after a restart writes the same table; the staged copy is named by the
+    batch id, so a batch that died while replacing partitions is finished from
+    its complete staged copy.  Keys match NULL-safely, so a NULL station is
+    one key like any other.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # The batch is read several times below; keep it so the stateful plan
         # behind it runs once.
         batch = batch.withColumn(partition, partition_of).persist()
+        digest = hashlib.sha1(f"{query_name}|{path}".encode()).hexdigest()[:16]
+        staged = f"{checkpoint_root(spark).rstrip('/')}/stream-merge-{digest}-{batch_id}"
         try:
-            upsert_partitions(spark, path, batch, keys, partition)
+            upsert_partitions(spark, path, batch, keys, partition, staged=staged)
         finally:
             batch.unpersist()
     return merge

@@ -80,7 +80,7 @@ def streaming_daily_sales(spark: SparkSession, fuel_landing: str, store_landing:
     store = unique(read_arrivals(spark, store_landing, schemas.STORE_SALES, files_per_batch))
     totals = station_day_totals(accepted_sales(fuel, store))
     sink = upsert_batch(table_path, ["station_id", "sale_date"], "month_part",
-                        F.date_format("sale_date", "yyyy-MM"))
+                        F.date_format("sale_date", "yyyy-MM"), query_name=name)
     query = (totals.writeStream.outputMode("update")
              .option("checkpointLocation", stream_checkpoint(spark, name))
              .foreachBatch(sink).trigger(availableNow=True).start())

@@ -89,7 +89,7 @@ def streaming_quality_monitor(spark: SparkSession, landing: str, table_path: str
               .dropDuplicates(["sale_id", "arrival"]))
     counts = quality_counts(unique)
     sink = upsert_batch(table_path, ["arrival_hour"], "month_part",
-                        F.date_format("arrival_hour", "yyyy-MM"))
+                        F.date_format("arrival_hour", "yyyy-MM"), query_name=name)
     query = (counts.writeStream.outputMode("update")
              .option("checkpointLocation", stream_checkpoint(spark, name))
              .foreachBatch(sink).trigger(availableNow=True).start())
