@@ -193,3 +193,21 @@ def test_cluster_settings_scale_with_input():
     big = cluster_settings(100 * 1024 ** 4, total_cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 * 4
+
+
+def test_partition_merge_retry_finishes_from_its_staged_copy(spark):
+    table, staged = fresh("table"), fresh("staged")
+    schema = "k long, v long, p string"
+    spark.createDataFrame([(1, 1, "A"), (2, 2, "A"), (3, 3, "B")], schema).write.partitionBy("p").parquet(table)
+    update = spark.createDataFrame([(1, 9, "A")], schema)
+    # A first attempt staged the merged partition and then died after the
+    # target partition was cleared but before it was replaced.
+    spark.createDataFrame([(1, 9, "A"), (2, 2, "A")], schema).write.partitionBy("p").parquet(staged)
+    spark.createDataFrame([], "k long, v long").write.mode("overwrite").parquet(f"{table}/p=A")
+    writes.upsert_partitions(spark, table, update, ["k"], "p", staged=staged)
+    got = sorted((r.k, r.v, r.p) for r in spark.read.schema(schema).parquet(table).collect())
+    assert got == [(1, 9, "A"), (2, 2, "A"), (3, 3, "B")]
+    # Without a staged copy the same update merges against the table itself.
+    writes.upsert_partitions(spark, table, spark.createDataFrame([(3, 7, "B")], schema), ["k"], "p")
+    got = sorted((r.k, r.v, r.p) for r in spark.read.schema(schema).parquet(table).collect())
+    assert got == [(1, 9, "A"), (2, 2, "A"), (3, 7, "B")]
