@@ -84,8 +84,9 @@ def test_ordered_queries_keep_their_order(spark, name):
     assert_matches_sql(getattr(q, name)(spark, root).select(*keys), root, sql, ordered=True)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ["streaming_daily_sales", "streaming_lake_ingest",
                                   "streaming_quality_monitor"])
-def test_streaming_queries_match_sql(spark, name):
-    root = data_dir("sf0.001")
+def test_streaming_queries_match_sql(spark, name, scale):
+    root = data_dir(scale)
     assert_matches_sql(getattr(q, name)(spark, root), root, getattr(q, name.upper() + "_SQL"))
