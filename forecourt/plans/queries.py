@@ -712,3 +712,27 @@ REVENUE_TIER_DAYS_SQL = f"""
 SELECT station_name, location, city, revenue_tier, count(*) AS days
 FROM ({rollups.DAILY_STATION_PERFORMANCE_SQL}) WHERE date IS NOT NULL GROUP BY 1, 2, 3, 4
 """
+
+
+_SEEDS = ",\n  ".join(f"('{k}', '{v}')" for k, v in jobs.SEED_METRICS.items())
+
+SEED_DASHBOARD_METRICS_SQL = f"""
+WITH seeds(metric_name, metric_value) AS (VALUES
+  {_SEEDS})
+SELECT metric_name, metric_value, updated_at FROM dashboard_metrics
+UNION ALL
+SELECT metric_name, metric_value, TIMESTAMP '1970-01-01 00:00:00' FROM seeds
+WHERE metric_name NOT IN (SELECT metric_name FROM dashboard_metrics)
+"""
+
+RUN_INVENTORY_CHECK_SQL = f"""
+WITH lf AS ({inventory.LOW_FUEL_TANKS_SQL}), ls AS ({inventory.LOW_STOCK_ITEMS_SQL}),
+b AS (
+  SELECT 'inv_last_run' AS metric_name, 'Success' AS metric_value
+  UNION ALL SELECT 'inv_fuel_alerts', CAST((SELECT count(*) FROM lf) AS VARCHAR)
+  UNION ALL SELECT 'inv_stock_alerts', CAST((SELECT count(*) FROM ls) AS VARCHAR))
+SELECT metric_name, metric_value, updated_at FROM dashboard_metrics
+WHERE metric_name NOT IN (SELECT metric_name FROM b)
+UNION ALL
+SELECT metric_name, metric_value, TIMESTAMP '{REPORT_NOW}' FROM b
+"""

@@ -59,6 +59,8 @@ CASES = {
     "quarantine_rejected_sales": q.QUARANTINE_REJECTED_SALES_SQL,
     "monthly_station_sales": q.MONTHLY_STATION_SALES_SQL,
     "revenue_tier_days": q.REVENUE_TIER_DAYS_SQL,
+    "seed_dashboard_metrics": q.SEED_DASHBOARD_METRICS_SQL,
+    "run_inventory_check": q.RUN_INVENTORY_CHECK_SQL,
 }
 
 # Sort keys of the queries that promise an order.
