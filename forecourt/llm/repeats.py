@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.config import scratch_path
-from forecourt.llm.text_arrays import BYTE_BASE, BYTE_CODES, GRAM_BASE, Words, chunks, covered, per_text, spans, words_of
+from forecourt.llm.text_arrays import BYTE_BASE, GRAM_BASE, Words, chunks, per_text, spans, words_of
+from forecourt.sources.writes import remove_own_folder
 
 # Words that a matcher gets at once, unless a single anchor has more.
 BLOCK_WORDS = 500_000
@@ -144,7 +145,7 @@ def cut_repeats(docs: DataFrame, match: Matcher, size: int, gram: int, carry: Se
                  pa.array(other.view(np.int64)), pa.ListArray.from_arrays(first, pa.array(key.view(np.int64)))],
                 ["doc_id", "n", "text_a", "text_b", "anchors"])
 
-    path = scratch_path(spark, "anchors")
+    anchor_path = path = scratch_path(spark, "anchors")
     docs.where("doc_id is not null").mapInArrow(
         anchors, "doc_id long, n long, text_a long, text_b long, anchors array<long>").where(
         F.col("n") >= size).write.parquet(path)
@@ -160,6 +161,7 @@ def cut_repeats(docs: DataFrame, match: Matcher, size: int, gram: int, carry: Se
     path = scratch_path(spark, "shared-anchors")
     wanted.join(copies, "doc_id", "full").write.parquet(path)
     wanted = spark.read.parquet(path)
+    remove_own_folder(spark, anchor_path)           # its content is in the table just written
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
