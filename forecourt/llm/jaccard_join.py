@@ -217,7 +217,8 @@ def _link_groups(docs: DataFrame, groups: DataFrame, size: int, percent: int) ->
                 ["doc", "group", "n", "tokens"])
 
     path = scratch_path(spark, "candidates")
-    members = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    # The candidates grow with the corpus, so they are never broadcast.
+    members = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).hint("merge")
     (docs.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "group")
      .mapInArrow(tokens, "doc long, group long, n long, tokens binary").write.parquet(path))
     rows = spark.read.parquet(path)
