@@ -11,12 +11,13 @@ per table is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.config import scratch_path
+from forecourt.config import checkpoint_root, scratch_path
 from forecourt.functions.calendar import ntz
 
 
@@ -55,24 +56,34 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
         return df
     if kind != "table" or not path:
         raise ValueError("kind must be 'view', or 'table' with a path")
-    replace_table(spark, df, path)
+    df.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     written.createOrReplaceTempView(name)
     return written
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str,
-                  partition_by: list[str] | None = None) -> None:
-    """Replace the whole table at ``path`` with ``df``, which may be computed
-    from that same table: the rows are first written to a staged copy."""
-    staged = scratch_path(spark, "stage")
-    writer = df.write.mode("overwrite")
-    writer.parquet(staged)
-    out = spark.read.parquet(staged).write.mode("overwrite").option(
-        "partitionOverwriteMode", "static")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
+def _staged_copy(spark: SparkSession, path: str) -> str:
+    name = hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:24]
+    return f"{checkpoint_root(spark).rstrip('/')}/replacement-{name}"
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Finish a :func:`replace_table` that died while it wrote ``path``.  Call this
+    before reading a table that is updated from its own rows.
+
+    A table is complete when it has its success mark.  Only an incomplete one is
+    written again, from the complete copy, so an old copy is never used."""
+    staged = _staged_copy(spark, path)
+    if not path_exists(spark, f"{path}/_SUCCESS") and path_exists(spark, f"{staged}/_SUCCESS"):
+        spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Replace the whole table at ``path`` with ``df``, which is computed from that
+    same table: the rows are first written to a copy that a retry can find."""
+    staged = _staged_copy(spark, path)
+    df.write.mode("overwrite").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
     remove_own_folder(spark, staged)
 
 
@@ -92,55 +103,6 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     return kept.unionByName(updates.select(*target.columns))
 
 
-def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, keys: list[str],
-                      partition: str, replaced_keys: DataFrame | None = None,
-                      staged: str | None = None) -> None:
-    """Merge ``updates`` into the table at ``path``, partitioned by
-    ``partition`` (a column of ``updates``), rewriting only touched partitions.
-
-    Rows of the touched partitions whose ``keys`` appear in ``replaced_keys``
-    (by default the keys of ``updates``) are dropped, ``updates`` are added,
-    and those partitions are replaced by a dynamic partition overwrite from a
-    staged copy.  Untouched partitions are not read or written, so the cost
-    follows the update, not the table.  Keys match NULL-safely.
-
-    ``staged`` names the folder for the staged copy.  Give a name that is the
-    same when the same update is retried (a stream's batch id, a refresh's
-    bounds): if a previous attempt finished staging and then died while
-    replacing partitions, the retry reuses that complete copy instead of
-    merging against half-replaced partitions.
-    """
-    made_here = False
-    if staged is None or not path_exists(spark, f"{staged}/_SUCCESS"):
-        replaced = (replaced_keys if replaced_keys is not None else updates).select(*keys, partition)
-        touched = [r[0] for r in replaced.select(partition).distinct().collect()]
-        if not touched:
-            return
-        if path_exists(spark, path):
-            current = (spark.read.schema(updates.schema).parquet(path)
-                       .where(F.col(partition).isin(touched)))
-            gone = replaced.select(*[F.col(k).alias(f"_old_{k}") for k in keys])
-            same_key = None
-            for k in keys:
-                cond = current[k].eqNullSafe(gone[f"_old_{k}"])
-                same_key = cond if same_key is None else same_key & cond
-            merged = (current.join(gone, same_key, "left_anti")
-                      .unionByName(updates.select(*current.columns)))
-        else:
-            merged = updates
-        staged = staged or scratch_path(spark, "partition-merge")
-        # One task per touched partition: a partition holds one bounded slice (a
-        # month of station-day rows), and one file per partition keeps the table
-        # free of small files.
-        (merged.repartition(F.col(partition)).write.mode("overwrite")
-         .partitionBy(partition).parquet(staged))
-        made_here = True
-    (spark.read.schema(updates.schema).parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
-    if made_here:
-        remove_own_folder(spark, staged)
-
-
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Add only rows whose keys are not in ``target``; existing rows win."""
     new = rows.join(target.select(*keys), keys, "left_anti")
@@ -161,6 +123,7 @@ def upsert_metrics(spark: SparkSession, path: str, batch: DataFrame,
     names keep their rows.  Returns the table as written."""
     stamped = batch.select("metric_name", "metric_value",
                            ntz(now).alias("updated_at"))
+    finish_replacement(spark, path)
     merged = upsert(spark.read.parquet(path), stamped, ["metric_name"])
     replace_table(spark, merged, path)
     return spark.read.parquet(path)
@@ -172,6 +135,9 @@ def fill_defaults(batch: DataFrame, schema: StructType, defaults: dict[str, obje
     values (NULL included), cast to the declared type with ANSI semantics so a
     value that does not fit fails; omitted columns take their default
     (``"now"`` means the load time) or NULL."""
+    unknown = set(batch.columns) - set(schema.fieldNames())
+    if unknown:
+        raise ValueError(f"the table has no columns {sorted(unknown)}")
     cols = []
     for field in schema.fields:
         if field.name in skip:

@@ -1,4 +1,4 @@
-"""Streaming sources over arriving till exports, and a keyed upsert sink.
+"""Streaming sources over arriving till exports, and a sink that keeps totals by day.
 
 Till exports land as Parquet files in a folder; a streaming query picks up
 new files as they arrive.  :func:`replay_arrivals` lays an existing sales
@@ -8,47 +8,34 @@ be rebuilt or backfilled from history.
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from forecourt.config import checkpoint_root
-from forecourt.sources.writes import path_exists, remove_own_folder, upsert_partitions
+from forecourt.sources.writes import path_exists
+
+FILES_PER_SLICE = 4
+FILES_PER_BATCH = 1000
+DAY_PART = "day_part"
 
 
 def replay_arrivals(sales: DataFrame, landing: str, slices: int = 8) -> list[str]:
-    """Write ``sales`` into ``landing`` as ``slices`` files in arrival order.
-
-    Rows are range-partitioned on ``created_at`` (NULL last), so equal
-    arrival times, and therefore repeated deliveries, share a slice.  Each
-    slice becomes one file, written by its own job, so file times follow
-    arrival order and a one-file micro-batch never mixes slices; choose
-    ``slices`` so that a slice fits one task comfortably.  Returns the slice
-    folders in order.
-    """
-    spark = sales.sparkSession
-    ranged = (sales.repartitionByRange(slices, F.col("created_at").asc_nulls_last())
-              .withColumn("_arrival_slice", F.spark_partition_id()))
-    staged = f"{landing.rstrip('/')}_slices"
-    ranged.write.mode("overwrite").partitionBy("_arrival_slice").parquet(staged)
-    folders = []
-    for i in range(slices):
-        part = f"{staged}/_arrival_slice={i}"
-        if not path_exists(spark, part):
-            continue
-        target = f"{landing.rstrip('/')}/batch-{i:05d}"
-        spark.read.parquet(part).coalesce(1).write.mode("overwrite").parquet(target)
-        folders.append(target)
-    remove_own_folder(spark, staged)
-    return folders
+    """Write ``sales`` into ``landing`` as ``slices`` folders in arrival order
+    (NULL last), each of several files, and return those that hold sales."""
+    part = F.floor(F.spark_partition_id() / FILES_PER_SLICE).cast("int")
+    (sales.repartitionByRange(slices * FILES_PER_SLICE, F.col("created_at").asc_nulls_last())
+     .withColumn("slice", part).write.mode("overwrite").partitionBy("slice").parquet(landing))
+    folders = [f"{landing.rstrip('/')}/slice={i}" for i in range(slices)]
+    return [f for f in folders if path_exists(sales.sparkSession, f)]
 
 
 def read_arrivals(spark: SparkSession, landing: str, schema: StructType,
-                  files_per_batch: int = 1) -> DataFrame:
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files of ``landing`` (recursively), oldest first,
-    ``files_per_batch`` files per micro-batch."""
+    at most ``files_per_batch`` files per micro-batch."""
     return (spark.readStream.schema(schema)
             .option("recursiveFileLookup", "true")
             .option("maxFilesPerTrigger", files_per_batch)
@@ -62,42 +49,43 @@ def stream_checkpoint(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/streams/{name}"
 
 
-def upsert_batch(path: str, keys: list[str], partition: str, partition_of: F.Column,
-                 query_name: str = ""):
-    """A ``foreachBatch`` function merging each batch's updated rows into the
-    Parquet table at ``path`` by ``keys``.
-
-    The table is partitioned by ``partition`` (``partition_of`` computes it
-    from a row, e.g. the month of its day).  A micro-batch only updates recent
-    days, so only the partitions it touches are read, merged and rewritten (see
-    :func:`forecourt.sources.writes.upsert_partitions`); the rest of the
-    table, which grows with every day of history, is never rewritten.  Rows carry absolute
-    values (update output of a stateful aggregation), so replaying a batch
-    after a restart writes the same table; the staged copy is named by the
-    batch id, so a batch that died while replacing partitions is finished from
-    its complete staged copy.  Keys match NULL-safely, so a NULL station is
-    one key like any other.
+def keep_totals(sales_path: str, table_path: str, keys: list[str], day: Column,
+                totals: Callable[[DataFrame], DataFrame], total_day: Column) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps the table at ``table_path`` equal to
+    ``totals`` of all sales seen so far, whatever order they arrive in.
+
+    Sales not seen before (by ``keys``) are added to ``sales_path``, by ``day``.
+    The totals of the days in the batch are then computed anew from the sales
+    stored there, and replace those days.  Cost follows the days in the batch, not
+    the history.  A batch repeated after a stop adds nothing twice and writes the
+    same totals.  Copies of a sale must share its day.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch is read several times below; keep it so the stateful plan
-        # behind it runs once.
-        batch = batch.withColumn(partition, partition_of).persist()
-        digest = hashlib.sha1(f"{query_name}|{path}".encode()).hexdigest()[:16]
-        staged = f"{checkpoint_root(spark).rstrip('/')}/stream-merge-{digest}-{batch_id}"
+        rows = batch.dropDuplicates(keys).withColumn(DAY_PART, F.date_format(day, "yyyy-MM-dd")).persist()
         try:
-            upsert_partitions(spark, path, batch, keys, partition, staged=staged)
+            days = [r[0] for r in rows.select(DAY_PART).distinct().collect()]
+            if not days:
+                return
+
+            def stored() -> DataFrame:
+                return spark.read.schema(rows.schema).parquet(sales_path).where(F.col(DAY_PART).isin(days))
+
+            new = rows
+            if path_exists(spark, sales_path):
+                new = rows.join(stored().select(*keys), keys, "left_anti").select(*rows.columns)
+            new.hint("rebalance", DAY_PART).write.mode("append").partitionBy(DAY_PART).parquet(sales_path)
+            fresh = totals(stored()).withColumn(DAY_PART, F.date_format(total_day, "yyyy-MM-dd"))
+            (fresh.hint("rebalance", DAY_PART).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(DAY_PART).parquet(table_path))
         finally:
-            batch.unpersist()
+            rows.unpersist()
     return merge
 
 
-def read_merged(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
-    """The table an :func:`upsert_batch` sink maintains, without its
-    partition column."""
-    return spark.read.schema(schema).parquet(path).drop(partition)
-
-
-def arrival_time(col: str = "created_at") -> F.Column:
-    """The arrival timestamp as a zoned timestamp, which watermarks require."""
-    return F.col(col).cast("timestamp")
+def read_totals(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that a :func:`keep_totals` sink maintains; empty before the first sale."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    stored = StructType([*schema.fields, StructField(DAY_PART, StringType(), True)])
+    return spark.read.schema(stored).parquet(path).drop(DAY_PART)

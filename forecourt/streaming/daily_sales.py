@@ -3,28 +3,22 @@ arrive, accepting a sale up to 48 hours after its day ends.
 
 Plan: both landing folders are read as streams and unioned; staging rules
 apply (positive volume/quantity and amount); a sale is accepted when it
-arrives before its day + 3 days.  Repeated deliveries are identical in every
-column, ``created_at`` included, so de-duplicating each source on (sale_id,
-created_at) under its own arrival-time watermark is exact while keeping only
-recent keys in state.  Totals per (station, day) are a stateful aggregation
-whose updated rows are merged into a month-partitioned Parquet table after
-every micro-batch, rewriting only the months the batch touched.
-Progress lives in the shared checkpoint folder, so a stopped query resumes
-where it left off and converges to the same table.
+arrives before its day + 3 days.  Accepted sales are stored once each, by day,
+and the totals of the days a batch touches are computed anew from them.  So the
+result does not depend on the order of the files or on how long a copy takes,
+and nothing is kept in memory between batches.  Progress lives in the shared
+checkpoint folder, so a stopped query resumes where it left off.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from forecourt import schemas
-from forecourt.streaming.arrivals import (arrival_time, read_arrivals, read_merged,
-                                          stream_checkpoint, upsert_batch)
+from forecourt.streaming.arrivals import FILES_PER_BATCH, keep_totals, read_arrivals, read_totals, stream_checkpoint
 
 ACCEPT_DAYS_AFTER_SALE_DAY = 3
-DEDUPE_DELAY = "1 hour"
 
 
 def accepted_sales(fuel: DataFrame, store: DataFrame,
@@ -65,28 +59,16 @@ def station_day_totals(accepted: DataFrame) -> DataFrame:
 
 def streaming_daily_sales(spark: SparkSession, fuel_landing: str, store_landing: str,
                           table_path: str, name: str = "daily-sales",
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the streaming station-day totals over everything that has landed,
-    merge them into ``table_path`` and return the table."""
-    def unique(stream):
-        # Each source keeps its own arrival watermark; the query's watermark is
-        # the minimum of the two, so one source running ahead of the other
-        # never makes the other's rows late.
-        return (stream.withColumn("arrival", arrival_time())
-                .withWatermark("arrival", DEDUPE_DELAY)
-                .dropDuplicates(["sale_id", "arrival"]).drop("arrival"))
-
-    fuel = unique(read_arrivals(spark, fuel_landing, schemas.FUEL_SALES, files_per_batch))
-    store = unique(read_arrivals(spark, store_landing, schemas.STORE_SALES, files_per_batch))
-    totals = station_day_totals(accepted_sales(fuel, store))
-    sink = upsert_batch(table_path, ["station_id", "sale_date"], "month_part",
-                        F.date_format("sale_date", "yyyy-MM"), query_name=name)
-    query = (totals.writeStream.outputMode("update")
-             .option("checkpointLocation", stream_checkpoint(spark, name))
+    merge them into ``table_path`` and return the table.  The accepted sales are
+    kept beside it, in ``<table_path>_sales``."""
+    fuel = read_arrivals(spark, fuel_landing, schemas.FUEL_SALES, files_per_batch)
+    store = read_arrivals(spark, store_landing, schemas.STORE_SALES, files_per_batch)
+    accepted = accepted_sales(fuel, store)
+    sink = keep_totals(f"{table_path.rstrip('/')}_sales", table_path, ["source", "sale_id"], F.col("sale_date"),
+                       station_day_totals, F.col("sale_date"))
+    query = (accepted.writeStream.option("checkpointLocation", stream_checkpoint(spark, name))
              .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_merged(spark, table_path, _stored_schema(totals.schema), "month_part")
-
-
-def _stored_schema(schema):
-    return StructType([*schema.fields, StructField("month_part", StringType(), True)])
+    return read_totals(spark, table_path, station_day_totals(accepted).schema)

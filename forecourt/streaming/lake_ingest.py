@@ -11,8 +11,8 @@ restarted.
 
 The quality monitor counts, per hour of arrival, the incoming pump sales and
 those that are refunds, stamped after they arrived, or of an unknown grade.
-Repeated deliveries share ``created_at``, so de-duplicating on (sale_id,
-arrival) under a watermark is exact.
+Arrived sales are stored once each, and the hours of the days a batch touches are
+counted anew from them, so late files and late copies count correctly.
 """
 
 from __future__ import annotations
@@ -24,37 +24,38 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from forecourt import schemas
 from forecourt.functions.text import clean_code
 from forecourt.operators.quality import ACCEPTED_FUEL_TYPES
-from forecourt.sources.lake import LAKE_COLUMNS, PARTITIONS, by_time, day_of, month_of
+from forecourt.sources.lake import LAKE_COLUMNS, PARTITIONS, day_of, month_of
 from forecourt.sources.writes import path_exists
-from forecourt.streaming.arrivals import (arrival_time, read_arrivals, read_merged,
-                                          stream_checkpoint, upsert_batch)
+from forecourt.streaming.arrivals import FILES_PER_BATCH, keep_totals, read_arrivals, read_totals, stream_checkpoint
 
 INGEST_COLUMNS = ["sale_id", *LAKE_COLUMNS]
 INGEST_SCHEMA = StructType([StructField("sale_id", LongType(), True),
                             *schemas.LAKE_FUEL_SALES.fields,
                             StructField("txn_day", StringType(), True)])
-MONITOR_DELAY = "1 hour"
 
 
 def _append_new_sales(lake_path: str):
     def append(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ts = F.col("transaction_date")
-        rows = (batch.dropDuplicates(["sale_id"])
-                .select(*INGEST_COLUMNS, month_of(ts).alias("txn_month"), day_of(ts).alias("txn_day")))
-        days = [r["txn_day"] for r in rows.select("txn_day").distinct().collect()]
-        if not days:
-            return
-        if path_exists(spark, lake_path):
-            stored = (spark.read.schema(INGEST_SCHEMA).parquet(lake_path)
-                      .where(F.col("txn_day").isin(days)).select("sale_id"))
-            rows = rows.join(stored, "sale_id", "left_anti")
-        by_time(rows).write.mode("append").partitionBy(*PARTITIONS).parquet(lake_path)
+        kept = (batch.dropDuplicates(["sale_id"])
+                .select(*INGEST_COLUMNS, month_of(ts).alias("txn_month"), day_of(ts).alias("txn_day")).persist())
+        try:
+            rows, days = kept, [r["txn_day"] for r in kept.select("txn_day").distinct().collect()]
+            if not days:
+                return
+            if path_exists(spark, lake_path):
+                stored = (spark.read.schema(INGEST_SCHEMA).parquet(lake_path)
+                          .where(F.col("txn_day").isin(days)).select("sale_id"))
+                rows = rows.join(stored, "sale_id", "left_anti")
+            rows.hint("rebalance", "txn_day").write.mode("append").partitionBy(*PARTITIONS).parquet(lake_path)
+        finally:
+            kept.unpersist()
     return append
 
 
 def streaming_lake_ingest(spark: SparkSession, landing: str, lake_path: str,
-                          name: str = "lake-ingest", files_per_batch: int = 1) -> DataFrame:
+                          name: str = "lake-ingest", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append everything that has landed to the lake, exactly once per sale,
     and return the lake read back."""
     stream = read_arrivals(spark, landing, schemas.FUEL_SALES, files_per_batch)
@@ -79,20 +80,14 @@ def quality_counts(fuel: DataFrame) -> DataFrame:
 
 
 def streaming_quality_monitor(spark: SparkSession, landing: str, table_path: str,
-                              name: str = "quality-monitor", files_per_batch: int = 1) -> DataFrame:
+                              name: str = "quality-monitor", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run the arrival-hour monitor over everything that has landed, merging
     updated hours into ``table_path``; returns the table."""
     stream = read_arrivals(spark, landing, schemas.FUEL_SALES, files_per_batch)
-    unique = (stream.where(F.col("created_at").isNotNull())
-              .withColumn("arrival", arrival_time())
-              .withWatermark("arrival", MONITOR_DELAY)
-              .dropDuplicates(["sale_id", "arrival"]))
-    counts = quality_counts(unique)
-    sink = upsert_batch(table_path, ["arrival_hour"], "month_part",
-                        F.date_format("arrival_hour", "yyyy-MM"), query_name=name)
-    query = (counts.writeStream.outputMode("update")
-             .option("checkpointLocation", stream_checkpoint(spark, name))
+    arrived = stream.where(F.col("created_at").isNotNull())
+    sink = keep_totals(f"{table_path.rstrip('/')}_sales", table_path, ["sale_id"], F.col("created_at"),
+                       quality_counts, F.col("arrival_hour"))
+    query = (arrived.writeStream.option("checkpointLocation", stream_checkpoint(spark, name))
              .foreachBatch(sink).trigger(availableNow=True).start())
     query.awaitTermination()
-    stored = StructType([*counts.schema.fields, StructField("month_part", StringType(), True)])
-    return read_merged(spark, table_path, stored, "month_part")
+    return read_totals(spark, table_path, quality_counts(arrived).schema)
