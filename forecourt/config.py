@@ -5,13 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest dimension (stations, catalogue, tanks) we are willing to ship to every
-# executor.  Above this the join falls back to a shuffled join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
+from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", app: str = "forecourt",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -43,23 +37,21 @@ def build_session(master: str = "local[*]", app: str = "forecourt",
 
 
 def cluster_settings(input_bytes: int, total_cores: int,
-                     partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+                     shuffled_share: float = 0.25) -> dict[str, str]:
     """Settings for a cluster run over ``input_bytes`` of raw sales.
 
-    Shuffle partitions are sized so each holds about ``partition_bytes`` of
-    the largest shuffle (de-duplication moves about the input's size), and
-    never fewer than two waves of tasks over the cluster's cores; adaptive
-    execution then coalesces the small rollup shuffles.  Scan splits stay at
-    128 MB so a lost task is cheap to redo.
+    The largest shuffle carries the few columns that a rollup needs, about
+    ``shuffled_share`` of the input; each of its partitions gets 1 GB, and there are
+    never fewer than two for each core.  Large scan splits keep the number of
+    shuffle blocks (scan tasks times partitions) in bounds; adaptive execution
+    merges the partitions of smaller shuffles.
     """
-    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    partitions = max(2 * total_cores, -(-int(input_bytes * shuffled_share) // 1024 ** 3))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(1024 ** 3, max(128 * 1024 ** 2, input_bytes // (20 * total_cores)))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 ** 2),
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
@@ -88,33 +80,3 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{label}-{uuid.uuid4().hex}"
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def require_small(df: DataFrame, what: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` after checking it has at most ``max_rows`` rows.
-
-    Used before an operation that gathers a table into one task (numbering a
-    catalogue, building one map of all status metrics); a table past the bound
-    is an error rather than a silent single-task job.
-    """
-    if not is_small(df, max_rows):
-        raise ValueError(f"{what} has more than {max_rows} rows; it is expected to be small")
-    return df
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark a dimension for a broadcast join only when its size is proven small.
-
-    Otherwise the DataFrame is returned unchanged and Spark plans a shuffled
-    join (adaptive execution may still convert it once sizes are known).
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df

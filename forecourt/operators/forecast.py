@@ -15,7 +15,7 @@ pandas function that solves the 4x4 system.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -52,39 +52,37 @@ def _fit_groups(sums: DataFrame, keys: list[str], exact: bool, min_days: int) ->
     """Solve the normal equations of every group (one row of sums each).
 
     With ``exact`` a singular system gives NULL coefficients; otherwise the
-    minimum-norm least-squares solution is used.  The pandas function is
-    nested and refers only to numpy, pandas and its own locals, so it is
-    shipped to the Python workers by value and needs nothing of this package
-    installed there.
+    minimum-norm least-squares solution is used.  All systems of a batch are solved
+    together.  The function refers only to numpy, pandas and its own locals, so it is
+    shipped to the Python workers by value.
     """
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                            for f in sums.schema.fields if f.name in keys)
     schema = f"{key_schema}, n_days bigint, " + ", ".join(f"{c} double" for c in COEFFICIENTS)
     terms, coefficients = list(TERMS), list(COEFFICIENTS)
 
-    def solve(row):
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         k = len(terms)
-        xtx = np.zeros((k, k))
-        xty = np.zeros(k)
-        for i, a in enumerate(terms):
-            for j, b in enumerate(terms):
-                xtx[i, j] = row[f"xx_{a}_{b}" if i <= j else f"xx_{b}_{a}"]
-            xty[i] = row[f"xy_{a}"]
-        scale = max(1.0, float(np.abs(xtx).max()))
-        if np.linalg.matrix_rank(xtx / scale, tol=1e-9) < k:
-            if exact:
-                return [None] * k
-            return [float(v) for v in np.linalg.lstsq(xtx, xty, rcond=None)[0]]
-        return [float(v) for v in np.linalg.solve(xtx, xty)]
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, row in pdf.iterrows():
-            coef = solve(row) if row["n"] >= min_days else [None] * len(terms)
-            out.append([row[k] for k in keys] + [int(row["n"])] + coef)
-        return pd.DataFrame(out, columns=keys + ["n_days"] + coefficients)
-
-    return sums.groupBy(*keys).applyInPandas(fit, schema)
+        for rows in batches:
+            xtx = np.zeros((len(rows), k, k))
+            for i, a in enumerate(terms):
+                for j, b in enumerate(terms[i:], i):
+                    xtx[:, i, j] = xtx[:, j, i] = rows[f"xx_{a}_{b}"]
+            xty = rows[[f"xy_{a}" for a in terms]].to_numpy(float)[:, :, None]
+            scale = np.maximum(1.0, np.abs(xtx).max((1, 2), initial=0.0))[:, None, None]
+            full = np.linalg.matrix_rank(xtx / scale, tol=1e-9) == k
+            found = np.full((len(rows), k), np.nan)
+            found[full] = np.linalg.solve(xtx[full], xty[full])[:, :, 0]
+            if not exact:
+                found[~full] = (np.linalg.pinv(xtx[~full], rcond=1e-9, hermitian=True) @ xty[~full])[:, :, 0]
+            found[rows["n"].to_numpy() < min_days] = np.nan
+            out = rows[keys].copy()
+            out["n_days"] = rows["n"].astype("int64")
+            for i, name in enumerate(coefficients):
+                out[name] = pd.Series(found[:, i], index=rows.index).astype(object).where(~np.isnan(found[:, i]), None)
+            yield out
+
+    return sums.mapInPandas(fit, schema)
 
 
 def fit_demand_factors(fct: DataFrame, holidays: Iterable[str | dt.date] = HOLIDAYS_2025,
@@ -103,11 +101,14 @@ def fit_demand_factors(fct: DataFrame, holidays: Iterable[str | dt.date] = HOLID
     return _fit_groups(sums, ["location"], exact=True, min_days=min_days)
 
 
-def forecast_station_revenue(combined: DataFrame, as_of: dt.date,
+def forecast_station_revenue(combined: DataFrame, stations: DataFrame, as_of: dt.date,
                              horizon_days: int = FORECAST_DAYS,
                              holidays: Iterable[str | dt.date] = HOLIDAYS_2025) -> DataFrame:
-    """Forecast each station's daily shop and pump revenue for the
-    ``horizon_days`` days after ``as_of``.
+    """Forecast the daily shop and pump revenue of every station in ``stations``
+    that has sold something, for the ``horizon_days`` days after ``as_of``.
+
+    A day without sales since a station's first one counts as zero revenue, and no
+    forecast is below zero.
 
     Each station and revenue kind gets its own demand-model fit over its
     station-days up to ``as_of`` (rows dated later, such as future-stamped
@@ -116,11 +117,14 @@ def forecast_station_revenue(combined: DataFrame, as_of: dt.date,
     least two days of history gets a forecast.
     """
     hol = list(holidays)
-    history = (combined.where(F.col("station_id").isNotNull()
-                              & (F.col("sale_date") <= F.lit(as_of)))
-               .select("station_id", "sale_date",
-                       F.col("store_revenue").cast("double").alias("shop"),
-                       F.col("fuel_revenue").cast("double").alias("fuel")))
+    sold = (combined.where(F.col("sale_date") <= F.lit(as_of))
+            .join(stations.select("station_id").distinct(), "station_id")
+            .select("station_id", "sale_date",
+                    F.col("store_revenue").cast("double").alias("shop"),
+                    F.col("fuel_revenue").cast("double").alias("fuel")))
+    days = sold.groupBy("station_id").agg(F.min("sale_date").alias("first")).select(
+        "station_id", F.explode(F.sequence("first", F.lit(as_of))).alias("sale_date"))
+    history = days.join(sold, ["station_id", "sale_date"], "left").fillna(0.0, ["shop", "fuel"])
     long = history.select(
         "station_id", "sale_date",
         F.explode(F.array(F.struct(F.lit("shop").alias("kind"), F.col("shop").alias("y")),
@@ -136,7 +140,7 @@ def forecast_station_revenue(combined: DataFrame, as_of: dt.date,
     prediction = (F.col("intercept") * x[0] + F.col("seasonal") * x[1]
                   + F.col("weekend") * x[2] + F.col("holiday") * x[3])
     per_kind = future.select("station_id", "forecast_date", "kind", "n_days",
-                             prediction.alias("forecast"))
+                             F.greatest(prediction, F.lit(0.0)).alias("forecast"))
     return (per_kind.groupBy("station_id", "forecast_date")
             .agg(F.max(F.when(F.col("kind") == "shop", F.col("forecast"))).alias("shop_revenue_forecast"),
                  F.max(F.when(F.col("kind") == "fuel", F.col("forecast"))).alias("fuel_revenue_forecast"),

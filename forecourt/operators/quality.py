@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.config import maybe_broadcast
 from forecourt.functions.calendar import ntz
 from forecourt.operators.staging import distinct_sales
 
@@ -51,8 +50,8 @@ def check_accepted_values(df: DataFrame, col: str, values: list[str]) -> DataFra
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: str,
                       parent_key: str | None = None) -> DataFrame:
     """Child rows whose non-NULL ``key`` has no parent row."""
-    parent_ids = maybe_broadcast(parent.select(F.col(parent_key or key).alias("_parent_key"))
-                                 .where(F.col("_parent_key").isNotNull()).distinct())
+    parent_ids = (parent.select(F.col(parent_key or key).alias("_parent_key"))
+                  .where(F.col("_parent_key").isNotNull()).distinct())
     return (child.where(F.col(key).isNotNull())
             .join(parent_ids, F.col(key) == F.col("_parent_key"), "left_anti"))
 

@@ -18,7 +18,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.config import maybe_broadcast, require_small
 from forecourt.functions.calendar import HOLIDAYS_2025, demand_factor, is_weekend, ntz
 from forecourt.functions.draws import pick, uniform, uniform_between, uniform_int
 
@@ -45,8 +44,6 @@ DELIVERY_DAYS_AGO = (1, 7)
 DELIVERY_GALLONS_RANGE = (5000.0, 8000.0)
 
 _EPOCH = dt.date(1970, 1, 1)
-# Numbering the catalogue runs in one task; a catalogue is a few dozen rows.
-CATALOGUE_MAX_ROWS = 100_000
 
 
 def _days_of(start: dt.date, end: dt.date) -> F.Column:
@@ -72,8 +69,8 @@ def _station_bases(stations: DataFrame, market_bases: DataFrame) -> DataFrame:
     fallback = (market_bases.orderBy(F.col("shop_base").asc(), F.col("location").asc()).limit(1)
                 .select(F.col("shop_base").alias("fb_shop"), F.col("fuel_base").alias("fb_fuel"),
                         F.lit(1).alias("_k")))
-    bases = maybe_broadcast(market_bases.select(
-        "location", F.col("shop_base").alias("m_shop"), F.col("fuel_base").alias("m_fuel")))
+    bases = market_bases.select(
+        "location", F.col("shop_base").alias("m_shop"), F.col("fuel_base").alias("m_fuel"))
     return (stations.select("station_id", "location", F.lit(1).alias("_k"))
             .join(bases, "location", "left")
             .join(F.broadcast(fallback), "_k", "left")
@@ -102,16 +99,16 @@ def _sale_key(seq: str) -> F.Column:
     return (F.col("station_id") * F.lit(100000) + days) * F.lit(1000) + F.col(seq)
 
 
-def _sale_time(first_hour: int, last_hour: int, seed: int) -> F.Column:
+def _sale_time(first_hour: int, last_hour: int, seed: int, name: str) -> F.Column:
     span = (last_hour - first_hour + 1) * 3600 - 1
-    seconds = F.lit(first_hour * 3600) + uniform_int(seed, "second", 0, span, "station_id", "date", "seq")
+    seconds = F.lit(first_hour * 3600) + uniform_int(seed, name, 0, span, "station_id", "date", "seq")
     return (F.col("date").cast("timestamp_ntz")
             + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)")))
 
 
 def _expand(targets: DataFrame, lo: int, hi: int, seed: int, name: str) -> DataFrame:
     n = uniform_int(seed, name, lo, hi, "station_id", "date")
-    spread = targets.repartition(targets.sparkSession.sparkContext.defaultParallelism)
+    spread = targets.repartition("station_id", "date")
     return (spread.withColumn("n", n)
             .withColumn("seq", F.explode(F.sequence(F.lit(1), F.col("n")))))
 
@@ -139,23 +136,22 @@ def generate_fuel_sales(targets: DataFrame, seed: int, now: dt.datetime) -> Data
                            .cast("decimal(10,3)"))
     return rows.select(
         _sale_key("seq").alias("sale_id"), "station_id",
-        _sale_time(FUEL_HOURS[0], FUEL_HOURS[1], seed).alias("transaction_date"),
+        _sale_time(FUEL_HOURS[0], FUEL_HOURS[1], seed, "fuel_second").alias("transaction_date"),
         "fuel_type", "gallons", "price_per_gallon",
         F.round(F.col("gallons") * F.col("price_per_gallon"), 2).cast("decimal(10,2)")
         .alias("total_amount"),
-        pick(PAYMENT_METHODS, seed, "payment", *keys).alias("payment_method"),
+        pick(PAYMENT_METHODS, seed, "fuel_payment", *keys).alias("payment_method"),
         ntz(now).alias("created_at"))
 
 
 def _catalogue(products: DataFrame) -> tuple[DataFrame, int]:
     """Categories numbered 1..k with their products as an array (the
-    catalogue is a few dozen rows; its size is checked before broadcast)."""
-    products = require_small(products, "the product catalogue", CATALOGUE_MAX_ROWS)
+    catalogue is a few dozen rows)."""
     per_cat = (products.groupBy("category")
                .agg(F.sort_array(F.collect_list(F.struct("product_name", "min_price", "max_price")))
                     .alias("items")))
     numbered = per_cat.withColumn("cat_idx", F.row_number().over(Window.orderBy("category")))
-    return maybe_broadcast(numbered), products.select("category").distinct().count()
+    return numbered, products.select("category").distinct().count()
 
 
 def generate_store_sales(targets: DataFrame, products: DataFrame, seed: int,
@@ -179,31 +175,24 @@ def generate_store_sales(targets: DataFrame, products: DataFrame, seed: int,
     rows = rows.withColumn("unit_price", price)
     return rows.select(
         _sale_key("seq").alias("sale_id"), "station_id",
-        _sale_time(STORE_HOURS[0], STORE_HOURS[1], seed).alias("transaction_date"),
+        _sale_time(STORE_HOURS[0], STORE_HOURS[1], seed, "store_second").alias("transaction_date"),
         F.col("category").alias("product_category"),
         F.col("item.product_name").alias("product_name"), "quantity", "unit_price",
         (F.col("unit_price") * F.col("quantity")).cast("decimal(10,2)").alias("total_amount"),
-        pick(PAYMENT_METHODS, seed, "payment", *keys).alias("payment_method"),
+        pick(PAYMENT_METHODS, seed, "store_payment", *keys).alias("payment_method"),
         ntz(now).alias("created_at"))
 
 
 def generate_inventory(stations: DataFrame, products: DataFrame, seed: int,
                        now: dt.datetime) -> DataFrame:
-    """Synthetic stock snapshot: one row per station and catalogue product.
-
-    Each station expands into catalogue positions 1..n and joins the
-    (size-checked, broadcast) numbered catalogue on that position.
-    """
-    products = require_small(products, "the product catalogue", CATALOGUE_MAX_ROWS)
-    numbered = products.select("product_name", "category").withColumn(
-        "pos", F.row_number().over(Window.orderBy("product_name")))
-    n = products.count()
-    rows = (stations.select("station_id", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("pos"))
-            .join(maybe_broadcast(numbered), "pos", "inner"))
+    """Synthetic stock snapshot: one row per station and catalogue product."""
+    width = products.agg((F.max("product_id") + 1).alias("_width"))
+    rows = stations.select("station_id").crossJoin(
+        products.select("product_id", "product_name", "category").crossJoin(width))
     keys = ("station_id", "product_name")
     ts = ntz(now)
     return rows.select(
-        (F.col("station_id") * F.lit(100000) + F.col("pos")).cast("bigint").alias("inventory_id"),
+        (F.col("station_id") * F.col("_width") + F.col("product_id")).cast("bigint").alias("inventory_id"),
         "station_id", "product_name", "category",
         uniform_int(seed, "stock", *STOCK_RANGE, *keys).alias("current_stock"),
         uniform_int(seed, "min_stock", *MIN_STOCK_RANGE, *keys).alias("min_stock_level"),

@@ -12,14 +12,13 @@ executor does not force the whole scan to be redone.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.config import checkpoint_root, maybe_broadcast
+from forecourt.config import checkpoint_root
 from forecourt.functions.calendar import ntz
 from forecourt.operators import inventory, quality, reports, rollups, staging
 from forecourt.sources import lake, writes
@@ -93,7 +92,7 @@ def run_daily_etl(spark: SparkSession, stations: DataFrame, fuel: DataFrame, sto
         detail = ", ".join(f"{n}={gate[n]['observed']}" for n in failed)
         raise QualityGateFailed(f"quality gate failed: {detail}")
     report = reports.daily_report(stations, fuel, store, as_of)
-    writes.replace_table(spark, report, report_path)
+    report.write.mode("overwrite").parquet(report_path)
     batch = writes.metric_batch(spark, {
         "etl_last_run": "Success",
         "etl_fuel_count": _counts_text(counts["fuel_records"]),
@@ -114,14 +113,13 @@ def run_inventory_check(spark: SparkSession, stations: DataFrame, fuel_inventory
     out = out.rstrip("/")
     low_fuel = inventory.low_fuel_tanks(fuel_inventory, stations)
     low_stock = inventory.low_stock_items(stock, stations)
-    writes.replace_table(spark, low_fuel, f"{out}/low_fuel_tanks")
-    writes.replace_table(spark, low_stock, f"{out}/low_stock_items")
+    low_fuel.write.mode("overwrite").parquet(f"{out}/low_fuel_tanks")
+    low_stock.write.mode("overwrite").parquet(f"{out}/low_stock_items")
     low_fuel = spark.read.parquet(f"{out}/low_fuel_tanks")
     low_stock = spark.read.parquet(f"{out}/low_stock_items")
-    writes.replace_table(spark, inventory.low_stock_digest(low_stock), f"{out}/low_stock_digest")
+    inventory.low_stock_digest(low_stock).write.mode("overwrite").parquet(f"{out}/low_stock_digest")
     summary = inventory.reorder_summary(low_fuel, low_stock).collect()[0]
-    writes.replace_table(spark, inventory.inventory_metrics(stock, stations),
-                         f"{out}/inventory_metrics")
+    inventory.inventory_metrics(stock, stations).write.mode("overwrite").parquet(f"{out}/inventory_metrics")
     batch = writes.metric_batch(spark, {
         "inv_last_run": "Success",
         "inv_fuel_alerts": str(int(summary["fuel_alerts"])),
@@ -151,6 +149,7 @@ def seed_dashboard_metrics(spark: SparkSession, metrics_path: str) -> DataFrame:
     """Insert the default status metrics whose names are absent; existing rows
     win, whatever their value.  Safe to rerun.  Returns the table."""
     seeds = writes.metric_batch(spark, SEED_METRICS, SEED_TIME)
+    writes.finish_replacement(spark, metrics_path)
     merged = writes.insert_if_absent(spark.read.parquet(metrics_path), seeds, ["metric_name"])
     writes.replace_table(spark, merged, metrics_path)
     return spark.read.parquet(metrics_path)
@@ -174,7 +173,7 @@ def station_day_mart(fuel: DataFrame, store: DataFrame, upto: dt.datetime) -> Da
     the sales that had arrived by ``upto``; NULL stations excluded."""
     combined = rollups.combine_daily_sales(
         rollups.daily_fuel(staging.stg_fuel_sales(_arrived_by(fuel, upto))),
-        rollups.daily_store(staging.stg_store_sales(_arrived_by(store, upto))))
+        rollups.shop_totals(staging.stg_store_sales(_arrived_by(store, upto))))
     return combined.where(F.col("station_id").isNotNull())
 
 
@@ -196,28 +195,24 @@ def _write_watermark(spark: SparkSession, mart_path: str, upto: dt.datetime) ->
         _watermark_path(mart_path))
 
 
-# The stored station-day mart is partitioned by month of the sale day: a
-# refresh rewrites only the months it touches (at most a month of station-days
-# each), and a year of history is a dozen folders, not hundreds.
-MART_PARTITION = "month_part"
-
-
-def _with_month_part(df: DataFrame) -> DataFrame:
-    return df.withColumn(MART_PARTITION, F.date_format("sale_date", "yyyy-MM"))
+# The stored station-day mart is partitioned by day: a refresh replaces whole days.
+MART_PARTITION = "day_part"
 
 
 def read_station_day_mart(spark: SparkSession, mart_path: str) -> DataFrame:
-    """The stored station-day mart, without its month partition column."""
+    """The stored station-day mart, without its partition column."""
     return spark.read.parquet(mart_path).drop(MART_PARTITION)
 
 
+def _write_mart(mart: DataFrame, mart_path: str, mode: str) -> None:
+    (mart.withColumn(MART_PARTITION, F.date_format("sale_date", "yyyy-MM-dd")).hint("rebalance", MART_PARTITION)
+     .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(MART_PARTITION).parquet(mart_path))
+
+
 def build_station_day_mart(spark: SparkSession, fuel: DataFrame, store: DataFrame,
                            mart_path: str, upto: dt.datetime) -> DataFrame:
-    """Full rebuild of the stored station-day mart as of ``upto``, partitioned
-    by month so later refreshes rewrite only the months they touch."""
-    (_with_month_part(station_day_mart(fuel, store, upto)).repartition(F.col(MART_PARTITION))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy(MART_PARTITION).parquet(mart_path))
+    """Full rebuild of the stored station-day mart as of ``upto``."""
+    _write_mart(station_day_mart(fuel, store, upto), mart_path, "static")
     _write_watermark(spark, mart_path, upto)
     return read_station_day_mart(spark, mart_path)
 
@@ -228,31 +223,24 @@ def merge_daily_sales_increment(spark: SparkSession, fuel: DataFrame, store: Dat
     """Refresh the stored mart with the sales that arrived after ``previous``
     and by ``upto``.
 
-    Only station-days those sales touch are recomputed (over all sales that
-    had arrived by ``upto``) and replaced, and only the month partitions that
-    hold them are rewritten; every other row is left as stored.  The result
-    equals a full rebuild as of ``upto``.  ``upto`` is recorded as the new
-    high-water mark; repeating the same refresh rewrites the same rows.
+    The days those sales belong to are computed anew from the raw sales, read for
+    these days only, and replaced as a whole; other days are left as stored.  The
+    result equals a full rebuild as of ``upto``.  Nothing is taken from the stored
+    days, so a refresh that died halfway is simply repeated.  ``upto`` is recorded
+    as the new high-water mark at the end.
     """
-    prev_ts, upto_ts = ntz(previous), ntz(upto)
-
     def touched(sales: DataFrame) -> DataFrame:
-        return (sales.where((F.col("created_at") > prev_ts) & (F.col("created_at") <= upto_ts)
-                            & F.col("station_id").isNotNull())
-                .select("station_id", F.to_date("transaction_date").alias("sale_date")))
-
-    keys = _with_month_part(touched(fuel).unionByName(touched(store)).distinct()).checkpoint()
-    key_side = maybe_broadcast(keys.select("station_id", "sale_date"))
-
-    def only_touched(sales: DataFrame) -> DataFrame:
-        return (sales.withColumn("sale_date", F.to_date("transaction_date"))
-                .join(key_side, ["station_id", "sale_date"], "left_semi").drop("sale_date"))
-
-    fresh = _with_month_part(station_day_mart(only_touched(fuel), only_touched(store), upto))
-    token = hashlib.sha1(f"{mart_path}|{previous}|{upto}".encode()).hexdigest()[:16]
-    staged = f"{checkpoint_root(spark).rstrip('/')}/mart-refresh-{token}"
-    writes.upsert_partitions(spark, mart_path, fresh, ["station_id", "sale_date"],
-                             MART_PARTITION, replaced_keys=keys, staged=staged)
+        return (sales.where((F.col("created_at") > ntz(previous)) & (F.col("created_at") <= ntz(upto)))
+                .select(F.to_date("transaction_date").alias("sale_date")))
+
+    days = sorted(r[0] for r in touched(fuel).unionByName(touched(store)).distinct().collect() if r[0])
+    if days:
+        def only_touched(sales: DataFrame) -> DataFrame:
+            sold = F.col("transaction_date")
+            return sales.where((sold >= ntz(days[0])) & (sold < ntz(days[-1] + dt.timedelta(days=1)))
+                               & F.to_date(sold).isin(days))
+
+        _write_mart(station_day_mart(only_touched(fuel), only_touched(store), upto), mart_path, "dynamic")
     _write_watermark(spark, mart_path, upto)
     return read_station_day_mart(spark, mart_path)
 

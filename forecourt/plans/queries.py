@@ -11,11 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt import schemas
 from forecourt.operators import (analytics, forecast, inventory, quality, reports, rollups, staging,
                                  synth)
 from forecourt.config import scratch_path
+from forecourt.functions.calendar import ntz
 from forecourt.plans import jobs
 from forecourt.sources import lake
 from forecourt.sources.tables import scan_source as _scan
@@ -61,7 +63,14 @@ def daily_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combine_daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.combine_daily_sales(daily_fuel(spark, root), daily_store(spark, root))
+    return rollups.combine_daily_sales(daily_fuel(spark, root), rollups.shop_totals(stg_store_sales(spark, root)))
+
+
+def _sold_between(sales: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Raw sales of a range of days.  Repeated deliveries are identical, so this may
+    come before they are removed, and reaches the scan."""
+    return sales.where((F.col("transaction_date") >= ntz(first))
+                       & (F.col("transaction_date") < ntz(last + dt.timedelta(days=1))))
 
 
 def fct_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -150,24 +159,6 @@ SELECT (SELECT count(DISTINCT sale_id) FROM fuel_sales
        'success' AS status
 """
 
-DAILY_REPORT_SQL = f"""
-SELECT station_name, location, CAST(sum(total_fuel_revenue) AS DECIMAL(38,2)) AS fuel_revenue,
-       CAST(sum(total_store_revenue) AS DECIMAL(38,2)) AS store_revenue,
-       CAST(sum(total_revenue) AS DECIMAL(38,2)) AS total_revenue
-FROM ({rollups.DAILY_SALES_SUMMARY_SQL}) v
-WHERE sale_date = DATE '{_DAY}'
-GROUP BY station_name, location
-ORDER BY total_revenue DESC NULLS FIRST
-"""
-
-LATEST_DAY_KPIS_SQL = f"""
-WITH fct AS ({rollups.FCT_DAILY_SALES_SQL})
-SELECT CAST(sum(total_revenue) AS DECIMAL(31,2)) AS total_revenue,
-       CAST(sum(total_gallons) AS DECIMAL(30,3)) AS total_gallons,
-       CAST(sum(store_revenue) AS DECIMAL(30,2)) AS store_revenue,
-       CAST(sum(total_transactions) AS BIGINT) AS total_transactions
-FROM fct WHERE sale_date = (SELECT max(sale_date) FROM fct)
-"""
 
 STATION_REVENUE_MIX_SQL = f"""
 WITH f AS (SELECT DISTINCT * FROM fuel_sales
@@ -252,7 +243,9 @@ def inventory_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def fuel_days_of_supply(spark: SparkSession, root: str) -> DataFrame:
     return inventory.fuel_days_of_supply(_t(spark, root, "fuel_inventory"),
-                                         stg_fuel_sales(spark, root), SUPPLY_START, SUPPLY_END)
+                                         staging.stg_fuel_sales(_sold_between(
+                                             _t(spark, root, "fuel_sales"), SUPPLY_START, SUPPLY_END)),
+                                         SUPPLY_START, SUPPLY_END)
 
 
 FUEL_DAYS_OF_SUPPLY_SQL = f"""
@@ -341,47 +334,6 @@ UNION ALL
 SELECT 'active_stations', count(*) FILTER (WHERE is_active), true FROM stations
 """
 
-CHECK_ROW_COUNTS_SQL = f"""
-WITH fct AS ({rollups.FCT_DAILY_SALES_SQL}),
-c AS (
-  SELECT 'fuel_sales' AS table_name, (SELECT count(*) FROM fuel_sales) AS row_count, 10 AS minimum
-  UNION ALL SELECT 'store_sales', (SELECT count(*) FROM store_sales), 10
-  UNION ALL SELECT 'fct_daily_sales', (SELECT count(*) FROM fct), 10
-  UNION ALL SELECT 'stations', (SELECT count(*) FROM stations), 1)
-SELECT table_name, row_count, CAST(minimum AS BIGINT) AS minimum, row_count >= minimum AS passed FROM c
-"""
-
-RUN_TEST_SUITE_SQL = f"""
-WITH stg_fuel_sales AS ({staging.STG_FUEL_SALES_SQL}),
-stg_store_sales AS ({staging.STG_STORE_SALES_SQL}),
-perf AS ({rollups.DAILY_STATION_PERFORMANCE_SQL})
-SELECT 'stations' AS table_name, 'station_id' AS column_name, 'unique' AS rule,
-       (SELECT count(*) FROM (SELECT station_id FROM stations WHERE station_id IS NOT NULL
-        GROUP BY 1 HAVING count(*) > 1)) AS failures
-UNION ALL SELECT 'stations', 'station_id', 'not_null', count(*) FILTER (WHERE station_id IS NULL) FROM stations
-UNION ALL SELECT 'fuel_sales', 'sale_id', 'unique', (SELECT count(*) FROM (SELECT sale_id FROM fuel_sales
-        WHERE sale_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
-UNION ALL SELECT 'fuel_sales', 'sale_id', 'not_null', count(*) FILTER (WHERE sale_id IS NULL) FROM fuel_sales
-UNION ALL SELECT 'fuel_sales', 'station_id', 'not_null', count(*) FILTER (WHERE station_id IS NULL) FROM fuel_sales
-UNION ALL SELECT 'store_sales', 'sale_id', 'unique', (SELECT count(*) FROM (SELECT sale_id FROM store_sales
-        WHERE sale_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
-UNION ALL SELECT 'store_sales', 'sale_id', 'not_null', count(*) FILTER (WHERE sale_id IS NULL) FROM store_sales
-UNION ALL SELECT 'store_sales', 'station_id', 'not_null', count(*) FILTER (WHERE station_id IS NULL) FROM store_sales
-UNION ALL SELECT 'stg_fuel_sales', 'sale_id', 'unique', (SELECT count(*) FROM (SELECT sale_id FROM stg_fuel_sales
-        WHERE sale_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
-UNION ALL SELECT 'stg_fuel_sales', 'sale_id', 'not_null', count(*) FILTER (WHERE sale_id IS NULL) FROM stg_fuel_sales
-UNION ALL SELECT 'stg_fuel_sales', 'fuel_type', 'not_null', count(*) FILTER (WHERE fuel_type IS NULL) FROM stg_fuel_sales
-UNION ALL SELECT 'stg_fuel_sales', 'fuel_type', 'accepted_values',
-        count(DISTINCT fuel_type) FILTER (WHERE fuel_type NOT IN ('REGULAR', 'PREMIUM', 'DIESEL'))
-        FROM stg_fuel_sales
-UNION ALL SELECT 'stg_store_sales', 'sale_id', 'unique', (SELECT count(*) FROM (SELECT sale_id FROM stg_store_sales
-        WHERE sale_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
-UNION ALL SELECT 'stg_store_sales', 'sale_id', 'not_null', count(*) FILTER (WHERE sale_id IS NULL) FROM stg_store_sales
-UNION ALL SELECT 'daily_station_performance', 'station_name', 'not_null',
-        count(*) FILTER (WHERE station_name IS NULL) FROM perf
-UNION ALL SELECT 'daily_station_performance', 'date', 'not_null', count(*) FILTER (WHERE date IS NULL) FROM perf
-"""
-
 
 # --- analytics -----------------------------------------------------------------------
 
@@ -423,17 +375,6 @@ def approx_sale_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_sale_amount_quantiles(stg_fuel_sales(spark, root))
 
 
-STATION_DAY_OUTLIERS_SQL = f"""
-WITH c AS ({rollups.COMBINE_DAILY_SALES_SQL}),
-k AS (SELECT * FROM c WHERE station_id IN (SELECT station_id FROM stations)),
-s AS (SELECT station_id, avg(CAST(total_revenue AS DOUBLE)) AS m,
-             stddev_pop(CAST(total_revenue AS DOUBLE)) AS sd FROM k GROUP BY 1)
-SELECT k.station_id, k.sale_date, k.total_revenue, s.m AS mean_revenue, s.sd AS sd_revenue,
-       (CAST(k.total_revenue AS DOUBLE) - s.m) / s.sd AS z
-FROM k JOIN s USING (station_id)
-WHERE s.sd > 0 AND abs(CAST(k.total_revenue AS DOUBLE) - s.m) > 3 * s.sd
-"""
-
 STATION_LAST_SALE_SQL = f"""
 WITH f AS (SELECT station_id, max(transaction_date) AS lf FROM fuel_sales
            WHERE transaction_date <= TIMESTAMP '{REPORT_NOW}' GROUP BY 1),
@@ -487,6 +428,16 @@ def lake_monthly_fuel_sales(spark: SparkSession, root: str) -> DataFrame:
         lake.read_lake(spark, path, LAKE_FIRST_MONTH, LAKE_LAST_MONTH))
 
 
+def run_daily_etl(spark: SparkSession, root: str) -> DataFrame:
+    """The nightly job over all raw sales.  Sales with refunds or a wrong clock among
+    them fail its gate, which raises ``QualityGateFailed``."""
+    metrics = scratch_path(spark, "metrics")
+    jobs.copy_table(spark, _t(spark, root, "dashboard_metrics"), metrics)
+    return jobs.run_daily_etl(spark, _t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
+                              _t(spark, root, "store_sales"), metrics, scratch_path(spark, "lake"),
+                              scratch_path(spark, "report"), REPORT_AS_OF, REPORT_NOW)
+
+
 def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return jobs.build_marts(spark, _t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
                             _t(spark, root, "store_sales"), scratch_path(spark, "marts"))
@@ -545,23 +496,6 @@ FROM ({_LAKE_ROWS}) WHERE txn_month BETWEEN '{LAKE_FIRST_MONTH}' AND '{LAKE_LAST
 GROUP BY 1, 2
 """
 
-BUILD_MARTS_SQL = f"""
-SELECT 'fct_daily_sales' AS table_name, count(*) AS row_count,
-       CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(38,2)) AS total_revenue
-FROM ({rollups.FCT_DAILY_SALES_SQL})
-UNION ALL
-SELECT 'daily_station_performance', count(*), CAST(coalesce(sum(total_revenue), 0) AS DECIMAL(38,2))
-FROM ({rollups.DAILY_STATION_PERFORMANCE_SQL})
-"""
-
-MERGE_DAILY_SALES_INCREMENT_SQL = rollups.COMBINE_DAILY_SALES_SQL.replace(
-    "FROM fuel_sales\nWHERE gallons > 0",
-    f"FROM fuel_sales\nWHERE (created_at IS NULL OR created_at <= TIMESTAMP '{INCREMENT_UPTO}')"
-    " AND gallons > 0").replace(
-    "FROM store_sales\nWHERE quantity > 0",
-    f"FROM store_sales\nWHERE (created_at IS NULL OR created_at <= TIMESTAMP '{INCREMENT_UPTO}')"
-    " AND quantity > 0").replace(
-    "SELECT * FROM combined", "SELECT * FROM combined WHERE station_id IS NOT NULL")
 
 DEDUPE_REDELIVERED_SALES_SQL = """
 SELECT 'fuel_sales' AS source, count(*) AS rows_in, count(DISTINCT sale_id) AS rows_out,
@@ -578,6 +512,7 @@ QUARANTINE_REJECTED_SALES_SQL = quality.QUARANTINE_REJECTED_SALES_SQL
 # The sales tables are replayed as arrival-ordered landing folders, then streamed.
 
 STREAM_SLICES = 6
+STREAM_FILES = 8        # files in a micro-batch, so that the replay takes several
 
 
 def streaming_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -586,14 +521,14 @@ def streaming_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     arrivals.replay_arrivals(_t(spark, root, "store_sales"), store_landing, STREAM_SLICES)
     return stream_daily.streaming_daily_sales(spark, fuel_landing, store_landing,
                                               scratch_path(spark, "stream-daily"),
-                                              name=scratch_path(spark, "q").rsplit("/", 1)[-1])
+                                              name=scratch_path(spark, "q").rsplit("/", 1)[-1], files_per_batch=STREAM_FILES)
 
 
 def streaming_lake_ingest(spark: SparkSession, root: str) -> DataFrame:
     landing = scratch_path(spark, "landing-fuel")
     arrivals.replay_arrivals(_t(spark, root, "fuel_sales"), landing, STREAM_SLICES)
     return stream_lake.streaming_lake_ingest(spark, landing, scratch_path(spark, "stream-lake"),
-                                             name=scratch_path(spark, "q").rsplit("/", 1)[-1])
+                                             name=scratch_path(spark, "q").rsplit("/", 1)[-1], files_per_batch=STREAM_FILES)
 
 
 def streaming_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
@@ -601,7 +536,7 @@ def streaming_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
     arrivals.replay_arrivals(_t(spark, root, "fuel_sales"), landing, STREAM_SLICES)
     return stream_lake.streaming_quality_monitor(
         spark, landing, scratch_path(spark, "stream-monitor"),
-        name=scratch_path(spark, "q").rsplit("/", 1)[-1])
+        name=scratch_path(spark, "q").rsplit("/", 1)[-1], files_per_batch=STREAM_FILES)
 
 
 STREAMING_DAILY_SALES_SQL = """
@@ -681,11 +616,13 @@ def generate_sample_history(spark: SparkSession, root: str) -> DataFrame:
 # --- demand model --------------------------------------------------------------------------
 
 def fit_demand_factors(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.fit_demand_factors(fct_daily_sales(spark, root))
+    fuel, store = (_sold_between(_t(spark, root, t), HISTORY_START, HISTORY_END) for t in ("fuel_sales", "store_sales"))
+    return forecast.fit_demand_factors(rollups.fct_daily_sales(
+        staging.stg_fuel_sales(fuel), staging.stg_store_sales(store), stg_stations(spark, root)))
 
 
 def forecast_station_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.forecast_station_revenue(combine_daily_sales(spark, root), HISTORY_END)
+    return forecast.forecast_station_revenue(combine_daily_sales(spark, root), stg_stations(spark, root), HISTORY_END)
 
 
 # --- station reports built on the marts ------------------------------------------------------
@@ -698,22 +635,6 @@ def revenue_tier_days(spark: SparkSession, root: str) -> DataFrame:
     return analytics.revenue_tier_days(daily_station_performance(spark, root))
 
 
-MONTHLY_STATION_SALES_SQL = f"""
-SELECT location, station_name, strftime(sale_date, '%Y-%m') AS sale_month,
-       count(*) AS days_with_sales, CAST(sum(total_gallons) AS DECIMAL(30,3)) AS total_gallons,
-       CAST(sum(fuel_revenue) AS DECIMAL(30,2)) AS fuel_revenue,
-       CAST(sum(store_revenue) AS DECIMAL(30,2)) AS store_revenue,
-       CAST(sum(total_revenue) AS DECIMAL(31,2)) AS total_revenue,
-       CAST(sum(total_transactions) AS BIGINT) AS total_transactions
-FROM ({rollups.FCT_DAILY_SALES_SQL}) GROUP BY 1, 2, 3
-"""
-
-REVENUE_TIER_DAYS_SQL = f"""
-SELECT station_name, location, city, revenue_tier, count(*) AS days
-FROM ({rollups.DAILY_STATION_PERFORMANCE_SQL}) WHERE date IS NOT NULL GROUP BY 1, 2, 3, 4
-"""
-
-
 _SEEDS = ",\n  ".join(f"('{k}', '{v}')" for k, v in jobs.SEED_METRICS.items())
 
 SEED_DASHBOARD_METRICS_SQL = f"""
@@ -725,14 +646,3 @@ SELECT metric_name, metric_value, TIMESTAMP '1970-01-01 00:00:00' FROM seeds
 WHERE metric_name NOT IN (SELECT metric_name FROM dashboard_metrics)
 """
 
-RUN_INVENTORY_CHECK_SQL = f"""
-WITH lf AS ({inventory.LOW_FUEL_TANKS_SQL}), ls AS ({inventory.LOW_STOCK_ITEMS_SQL}),
-b AS (
-  SELECT 'inv_last_run' AS metric_name, 'Success' AS metric_value
-  UNION ALL SELECT 'inv_fuel_alerts', CAST((SELECT count(*) FROM lf) AS VARCHAR)
-  UNION ALL SELECT 'inv_stock_alerts', CAST((SELECT count(*) FROM ls) AS VARCHAR))
-SELECT metric_name, metric_value, updated_at FROM dashboard_metrics
-WHERE metric_name NOT IN (SELECT metric_name FROM b)
-UNION ALL
-SELECT metric_name, metric_value, TIMESTAMP '{REPORT_NOW}' FROM b
-"""
