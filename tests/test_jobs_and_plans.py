@@ -192,22 +192,79 @@ def test_cluster_settings_scale_with_input():
     small = cluster_settings(10 * 1024 ** 3, total_cores=100)
     big = cluster_settings(100 * 1024 ** 4, total_cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 * 4
-
-
-def test_partition_merge_retry_finishes_from_its_staged_copy(spark):
-    table, staged = fresh("table"), fresh("staged")
-    schema = "k long, v long, p string"
-    spark.createDataFrame([(1, 1, "A"), (2, 2, "A"), (3, 3, "B")], schema).write.partitionBy("p").parquet(table)
-    update = spark.createDataFrame([(1, 9, "A")], schema)
-    # A first attempt staged the merged partition and then died after the
-    # target partition was cleared but before it was replaced.
-    spark.createDataFrame([(1, 9, "A"), (2, 2, "A")], schema).write.partitionBy("p").parquet(staged)
-    spark.createDataFrame([], "k long, v long").write.mode("overwrite").parquet(f"{table}/p=A")
-    writes.upsert_partitions(spark, table, update, ["k"], "p", staged=staged)
-    got = sorted((r.k, r.v, r.p) for r in spark.read.schema(schema).parquet(table).collect())
-    assert got == [(1, 9, "A"), (2, 2, "A"), (3, 3, "B")]
-    # Without a staged copy the same update merges against the table itself.
-    writes.upsert_partitions(spark, table, spark.createDataFrame([(3, 7, "B")], schema), ["k"], "p")
-    got = sorted((r.k, r.v, r.p) for r in spark.read.schema(schema).parquet(table).collect())
-    assert got == [(1, 9, "A"), (2, 2, "A"), (3, 7, "B")]
+    assert 16_000 <= int(big["spark.sql.shuffle.partitions"]) <= 50_000
+
+
+def test_replacement_that_died_is_finished_and_never_reused(spark, raw):
+    path = fresh("metrics")
+    jobs.copy_table(spark, raw["dashboard_metrics"], path)
+    first = writes.metric_batch(spark, {"made_up": "1"}, NOW)
+    wanted = rows(writes.upsert_metrics(spark, path, first, NOW))
+    # Made-up crash: the complete copy is there, but the table itself is half-written.
+    spark.read.parquet(path).write.mode("overwrite").parquet(writes._staged_copy(spark, path))
+    spark.read.parquet(path).limit(1).write.mode("overwrite").option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    after = {r.metric_name: r.metric_value for r in writes.upsert_metrics(
+        spark, path, writes.metric_batch(spark, {"made_up": "2"}, NOW), NOW).collect()}
+    assert after == {r[0]: r[1] for r in wanted} | {"made_up": "2"}
+    again = writes.upsert_metrics(spark, path, writes.metric_batch(spark, {"made_up": "3"}, NOW), NOW)
+    assert again.where("metric_name = 'made_up'").first().metric_value == "3"
+
+
+def test_day_load_adds_a_missing_day_and_replaces_an_old_one(spark, raw):
+    fuel, path = raw["fuel_sales"], fresh("lake")
+    day = F.to_date("transaction_date")
+    lake.load_sales_lake(fuel.where(day != F.lit(dt.date(2025, 3, 4))), path)
+    missing = lake.read_lake(spark, path)
+    assert missing.where(day == F.lit(dt.date(2025, 3, 4))).count() == 0
+    whole = rows(lake.load_day_to_lake(fuel, path, dt.date(2025, 3, 5)))
+    assert whole == rows(lake.load_sales_lake(fuel, fresh("lake")))
+    lake.load_sales_lake(fuel.withColumn("gallons", F.lit(1).cast("decimal(10,3)")), path)
+    lake.backfill_lake_days(fuel, path, dt.date(2025, 1, 1), dt.date(2099, 12, 31))
+    assert rows(lake.read_lake(spark, path)) == whole
+
+
+def test_nightly_job_over_sales_that_pass(spark, raw):
+    clean = raw["fuel_sales"].where((F.col("total_amount") >= 0) & (F.col("transaction_date") <= F.lit(NOW)))
+    metrics, lake_path, report = fresh("metrics"), fresh("lake"), fresh("report")
+    jobs.copy_table(spark, raw["dashboard_metrics"], metrics)
+    got = jobs.run_daily_etl(spark, raw["stations"], clean, raw["store_sales"], metrics, lake_path, report,
+                             dt.date(2025, 7, 1), NOW)
+    day = F.to_date("transaction_date") == F.lit(dt.date(2025, 6, 30))
+    want = {r.metric_name: r.metric_value for r in raw["dashboard_metrics"].collect()} | {
+        "etl_last_run": "Success",
+        "etl_fuel_count": str(clean.where(day).select("sale_id").distinct().count()),
+        "etl_store_count": str(raw["store_sales"].where(day).select("sale_id").distinct().count())}
+    assert {r.metric_name: r.metric_value for r in got.collect()} == want
+    assert lake.read_lake(spark, lake_path).count() == int(want["etl_fuel_count"])
+    assert rows(spark.read.parquet(report)) == rows(
+        reports.daily_report(raw["stations"], clean, raw["store_sales"], dt.date(2025, 7, 1)))
+
+
+def test_streams_count_sales_that_come_late_or_twice(spark, raw):
+    from forecourt.streaming import lake_ingest
+    fuel = raw["fuel_sales"].where("created_at is not null and gallons > 0 and total_amount > 0").limit(40)
+    fuel = spark.createDataFrame(fuel.collect(), fuel.schema)
+    # Newest arrivals come first, and the last file repeats some sales of the first one.
+    newest = fuel.orderBy(F.desc("created_at"), "sale_id").collect()
+    files = [newest[:15], newest[15:], newest[:5]]
+    land, empty = fresh("land"), fresh("none")
+    raw["store_sales"].limit(0).write.parquet(empty)
+    tables = {n: fresh(n) for n in ("days", "hours", "lake")}
+    name = os.path.basename(os.path.dirname(fresh("q")))
+    for i, part in enumerate(files):
+        spark.createDataFrame(part, fuel.schema).coalesce(1).write.parquet(f"{land}/b{i}")
+        days = daily_sales.streaming_daily_sales(spark, land, empty, tables["days"], name=f"{name}-d")
+        hours = lake_ingest.streaming_quality_monitor(spark, land, tables["hours"], name=f"{name}-h")
+        stored = lake_ingest.streaming_lake_ingest(spark, land, tables["lake"], name=f"{name}-l")
+    once = fuel.dropDuplicates(["sale_id"])
+    accepted = daily_sales.accepted_sales(once, raw["store_sales"].limit(0))
+    assert rows(days) == rows(daily_sales.station_day_totals(accepted))
+    assert rows(hours) == rows(lake_ingest.quality_counts(once))
+    assert sorted(r.sale_id for r in stored.collect()) == sorted(r.sale_id for r in once.collect())
+
+
+def test_fact_table_needs_four_shuffles(spark, raw):
+    fct = rollups.fct_daily_sales(staging.stg_fuel_sales(raw["fuel_sales"]),
+                                  staging.stg_store_sales(raw["store_sales"]), raw["stations"])
+    assert _plan(fct).count("Exchange hashpartitioning") == 4

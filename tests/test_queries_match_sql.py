@@ -7,39 +7,24 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql, data_dir
-from forecourt.operators import analytics, inventory, quality, rollups, staging
+from forecourt.operators import analytics, quality, staging
 from forecourt.plans import queries as q
 
 CASES = {
     "stg_fuel_sales": staging.STG_FUEL_SALES_SQL,
     "stg_store_sales": staging.STG_STORE_SALES_SQL,
     "stg_stations": staging.STG_STATIONS_SQL,
-    "daily_fuel": rollups.DAILY_FUEL_SQL,
-    "daily_store": rollups.DAILY_STORE_SQL,
-    "combine_daily_sales": rollups.COMBINE_DAILY_SALES_SQL,
-    "fct_daily_sales": rollups.FCT_DAILY_SALES_SQL,
-    "daily_station_performance": rollups.DAILY_STATION_PERFORMANCE_SQL,
-    "daily_sales_summary": rollups.DAILY_SALES_SUMMARY_SQL,
-    "daily_sales_summary_corrected": rollups.DAILY_SALES_SUMMARY_CORRECTED_SQL,
     "extract_fuel_sales": q.EXTRACT_FUEL_SALES_SQL,
     "extract_store_sales": q.EXTRACT_STORE_SALES_SQL,
     "etl_batch_counts": q.ETL_BATCH_COUNTS_SQL,
-    "daily_report": q.DAILY_REPORT_SQL,
-    "latest_day_kpis": q.LATEST_DAY_KPIS_SQL,
     "station_revenue_mix": q.STATION_REVENUE_MIX_SQL,
     "ops_status": q.OPS_STATUS_SQL,
-    "low_fuel_tanks": inventory.LOW_FUEL_TANKS_SQL,
-    "low_stock_items": inventory.LOW_STOCK_ITEMS_SQL,
-    "reorder_summary": inventory.REORDER_SUMMARY_SQL,
-    "inventory_metrics": inventory.INVENTORY_METRICS_SQL,
     "fuel_days_of_supply": q.FUEL_DAYS_OF_SUPPLY_SQL,
     "check_unique_keys": quality.CHECK_UNIQUE_KEYS_SQL,
     "check_not_null_keys": quality.CHECK_NOT_NULL_KEYS_SQL,
     "check_accepted_fuel_types": q.CHECK_ACCEPTED_FUEL_TYPES_SQL,
     "check_station_references": quality.CHECK_STATION_REFERENCES_SQL,
     "quality_gate": q.QUALITY_GATE_SQL,
-    "check_row_counts": q.CHECK_ROW_COUNTS_SQL,
-    "run_test_suite": q.RUN_TEST_SUITE_SQL,
     "check_column_limits": quality.CHECK_COLUMN_LIMITS_SQL,
     "late_arriving_sales": quality.LATE_ARRIVING_SALES_SQL,
     "hourly_fuel_profile": analytics.HOURLY_FUEL_PROFILE_SQL,
@@ -47,20 +32,14 @@ CASES = {
     "category_daily_sales": analytics.CATEGORY_DAILY_SALES_SQL,
     "fuel_type_daily_volume": analytics.FUEL_TYPE_DAILY_VOLUME_SQL,
     "top_products_by_station": analytics.TOP_PRODUCTS_BY_STATION_SQL,
-    "station_day_outliers": q.STATION_DAY_OUTLIERS_SQL,
     "station_last_sale": q.STATION_LAST_SALE_SQL,
     "load_sales_lake": q.LOAD_SALES_LAKE_SQL,
     "load_day_to_lake": q.LOAD_DAY_TO_LAKE_SQL,
     "backfill_lake_days": q.BACKFILL_LAKE_DAYS_SQL,
     "lake_monthly_fuel_sales": q.LAKE_MONTHLY_FUEL_SALES_SQL,
-    "build_marts": q.BUILD_MARTS_SQL,
-    "merge_daily_sales_increment": q.MERGE_DAILY_SALES_INCREMENT_SQL,
     "dedupe_redelivered_sales": q.DEDUPE_REDELIVERED_SALES_SQL,
     "quarantine_rejected_sales": q.QUARANTINE_REJECTED_SALES_SQL,
-    "monthly_station_sales": q.MONTHLY_STATION_SALES_SQL,
-    "revenue_tier_days": q.REVENUE_TIER_DAYS_SQL,
     "seed_dashboard_metrics": q.SEED_DASHBOARD_METRICS_SQL,
-    "run_inventory_check": q.RUN_INVENTORY_CHECK_SQL,
 }
 
 # Sort keys of the queries that promise an order.

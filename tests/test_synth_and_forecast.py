@@ -105,10 +105,30 @@ def test_forecast_beats_held_out_month(spark, tables):
                                            rollups.daily_store(staging.stg_store_sales(store))
                                            ).checkpoint()
     as_of = dt.date(2025, 11, 30)
-    fc = forecast.forecast_station_revenue(combined, as_of, horizon_days=31)
+    fc = forecast.forecast_station_revenue(combined, tables["stations"], as_of, horizon_days=31)
     actual = (combined.where(F.col("sale_date") > F.lit(as_of))
               .select("station_id", F.col("sale_date").alias("forecast_date"), "store_revenue"))
     joined = fc.join(actual, ["station_id", "forecast_date"])
     err = joined.select(F.abs(F.col("shop_revenue_forecast") - F.col("store_revenue").cast("double"))
                         / F.col("store_revenue").cast("double")).agg(F.avg("*")).first()[0]
     assert joined.count() == actual.count() and err < 0.15
+
+
+def test_forecast_counts_quiet_days_and_known_stations_only(spark):
+    # Made-up sales: station 1 sells every fifth day, station 9 is not in the list.
+    days = [dt.date(2025, 1, 1) + dt.timedelta(days=i) for i in range(100)]
+    rows = [(s, d, 100.0, 0.0) for s in (1, 9) for d in days[::5]]
+    sold = spark.createDataFrame(rows, "station_id long, sale_date date, store_revenue double, fuel_revenue double")
+    stations = spark.createDataFrame([(1,), (2,)], "station_id long")
+    got = forecast.forecast_station_revenue(sold, stations, days[-1], horizon_days=28).collect()
+    assert {r.station_id for r in got} == {1} and len(got) == 28
+    assert all(0 <= r.shop_revenue_forecast < 60 and r.fuel_revenue_forecast == 0 for r in got)
+
+
+def test_pump_and_shop_sales_draw_apart(spark, tables):
+    t = synth.station_daily_targets(tables["stations"], tables["market_bases"], dt.date(2025, 1, 1),
+                                    dt.date(2025, 1, 20), seed=3)
+    fuel = synth.generate_fuel_sales(t, 3, NOW).select("sale_id", F.col("payment_method").alias("pump"))
+    both = synth.generate_store_sales(t, tables["products"], 3, NOW).join(fuel, "sale_id")
+    same = both.agg(F.avg((F.col("pump") == F.col("payment_method")).cast("int"))).first()[0]
+    assert same < 0.6
