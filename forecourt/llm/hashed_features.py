@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.text_arrays import LOWER, Texts, Words, chunks, per_text, words_of
+from forecourt.llm.text_arrays import LOWER, Texts, Words, chunks, words_of
 
 BUCKETS = 8192                      # for each kind of n-gram
 
@@ -69,8 +69,6 @@ def sample_counts(docs: DataFrame, label: Column, kinds: str, most: int) -> tupl
     of each label, chosen by a hash of their id.  Documents without a label or
     text are left out.  Only counts of the sampled texts reach the driver.
     """
-    from pyspark.sql import Window
-
     known = docs.select("doc_id", label.cast("string").alias("_label"), F.xxhash64("doc_id").alias("_turn")).where(
         "_label is not null and doc_id is not null")
     names = [r[0] for r in known.groupBy("_label").count().orderBy(F.desc("count"), "_label").limit(256).collect()]
@@ -82,11 +80,10 @@ def sample_counts(docs: DataFrame, label: Column, kinds: str, most: int) -> tupl
     if chosen is None:
         return np.zeros((0, width), np.float32), np.zeros(0, object)
     # Bounded: at most 256 labels of ``most`` short rows.
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen.drop("_turn")), "doc_id")
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
-            bucket, share, size = [], [], np.zeros(len(texts), np.int64)
             parts = []
             for k, (buckets, first) in enumerate(features(texts, kinds)):
                 doc = np.repeat(np.arange(len(texts)), np.diff(first))
@@ -97,17 +94,20 @@ def sample_counts(docs: DataFrame, label: Column, kinds: str, most: int) -> tupl
             key, value = key[order], value[order].astype(np.float32)
             first = np.searchsorted(key, np.arange(len(texts) + 1) * width).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(batch.schema.get_field_index("_label")),
+                [batch.column(batch.schema.get_field_index("_label")), batch.column(batch.schema.get_field_index("_turn")),
                  pa.ListArray.from_arrays(first, pa.array((key % width).astype(np.int32))),
-                 pa.ListArray.from_arrays(first, pa.array(value))], ["label", "bucket", "share"])
+                 pa.ListArray.from_arrays(first, pa.array(value))], ["label", "turn", "bucket", "share"])
 
-    table = rows.mapInArrow(count, "label string, bucket array<int>, share array<float>").toArrow()
-    x = np.zeros((table.num_rows, width), np.float32)
-    i = 0
+    table = rows.mapInArrow(count, "label string, turn long, bucket array<int>, share array<float>").toArrow()
+    order = np.argsort(table.column("turn").to_numpy(), kind="stable")       # the same order in every run
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    x, i = np.zeros((table.num_rows, width), np.float32), 0
     for batch in table.to_batches():
-        for bucket, share in zip(batch.column(1), batch.column(2)):
-            x[i, bucket.values.to_numpy()] = share.values.to_numpy()
+        for bucket, share in zip(batch.column("bucket"), batch.column("share")):
+            x[place[i], bucket.values.to_numpy()] = share.values.to_numpy()
             i += 1
-    y = np.array(table.column(0).to_pylist(), object)
-    order = np.lexsort((x[:, :64].sum(1), x.argmax(1), y.astype(str)))       # the same order in every run
-    return x[order], y[order]
+    y = np.array(table.column("label").to_pylist(), object)[order]
+    del table
+    pa.default_memory_pool().release_unused()
+    return x, y
