@@ -42,12 +42,13 @@ CASES = {
     "seed_dashboard_metrics": q.SEED_DASHBOARD_METRICS_SQL,
 }
 
-# Sort keys of the queries that promise an order.
-ORDERED = {"daily_station_performance": ["date", "total_revenue"],
-           "daily_sales_summary": ["sale_date", "location"],
-           "low_fuel_tanks": ["percentage_full"],
-           "low_stock_items": ["location", "category"],
-           "daily_report": ["total_revenue"]}
+# Sort keys of the queries that promise an order, and whether each falls.  NULL counts
+# as the largest value.
+ORDERED = {"daily_station_performance": {"date": True, "total_revenue": True},
+           "daily_sales_summary": {"sale_date": True, "location": False},
+           "low_fuel_tanks": {"percentage_full": False},
+           "low_stock_items": {"location": False, "category": False},
+           "daily_report": {"total_revenue": True}}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -61,8 +62,11 @@ def test_query_matches_sql(spark, name, scale):
 def test_ordered_queries_keep_their_order(spark, name):
     root = data_dir("sf0.001")
     keys = ORDERED[name]
-    sql = f"SELECT {', '.join(keys)} FROM ({CASES[name]})"
-    assert_matches_sql(getattr(q, name)(spark, root).select(*keys), root, sql, ordered=True)
+    got = [tuple(r) for r in getattr(q, name)(spark, root).select(*keys).collect()]
+    want = list(got)
+    for k, falls in reversed(list(enumerate(keys.values()))):
+        want.sort(key=lambda r: (r[k] is None, 0 if r[k] is None else r[k]), reverse=falls)
+    assert got and got == want
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
