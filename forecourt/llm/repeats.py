@@ -14,7 +14,11 @@ mostly share one, so
    task that owns the anchor, where a matcher finds the first owner of each window;
 3. the repeated stretches go back to their documents, which are cut.
 
-Whole copies of a text are set aside first, as all their windows repeat.
+Whole copies of a text are set aside first, as all their windows repeat.  No anchor
+makes a task too large, however many documents have it.  Of equal stretches, each task
+that reads texts sends on the first only (the others of the same document are found again
+when it is cut), and the windows of a frequent anchor are
+dealt by their own content, which equal windows share too.
 """
 
 from __future__ import annotations
@@ -28,11 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.config import scratch_path
-from forecourt.llm.text_arrays import BYTE_BASE, GRAM_BASE, Words, chunks, per_text, spans, words_of
+from forecourt.llm.text_arrays import (BYTE_BASE, GRAM_BASE, Words, chunks, covered, grams, mix, per_text, spans,
+                                       words_of)
 from forecourt.sources.writes import remove_own_folder
 
 # Words that a matcher gets at once, unless a single anchor has more.
 BLOCK_WORDS = 500_000
+# Stretches that a task remembers in order to send each only once.
+KNOWN_STRETCHES = 200_000
 
 # Gets the words of several stretches (one array of codes, where each stretch
 # begins, its anchor's place in it, its document) and the window size; returns the
@@ -102,7 +109,10 @@ def _first_owners(match: Matcher, size: int) -> Callable[[Iterator[pa.RecordBatc
         rows, total, current, seen = [], 0, None, {}
         for batch in batches:
             again = []
-            for anchor, doc, start, place, same, words in zip(*(c.to_pylist() for c in batch.columns)):
+            for anchor, doc, start, end, place, same, words in zip(*(c.to_pylist() for c in batch.columns)):
+                if words is None:               # known before
+                    again.append((doc, start, end))
+                    continue
                 if anchor != current:
                     current, seen = anchor, {}
                     if total > BLOCK_WORDS:
@@ -110,8 +120,8 @@ def _first_owners(match: Matcher, size: int) -> Callable[[Iterator[pa.RecordBatc
                         rows, total = [], 0
                 first = seen.setdefault(same, doc)
                 if first < doc:                 # an earlier document has the whole stretch
-                    again.append((doc, start, start + len(words) // 4))
-                elif words:
+                    again.append((doc, start, end))
+                else:
                     rows.append((doc, start, place, words))
                     total += len(words) // 4
             if again:
@@ -163,25 +173,55 @@ def cut_repeats(docs: DataFrame, match: Matcher, size: int, gram: int, carry: Se
     wanted = spark.read.parquet(path)
     remove_own_folder(spark, anchor_path)           # its content is in the table just written
 
+    single = wanted.where("copy is null")
+    entries = single.select("doc_id", F.explode("anchors").alias("anchor"))
+    frequent = entries.groupBy("anchor").count().where(F.col("count") > BLOCK_WORDS // (10 * size)).select("anchor")
+    dealt = entries.join(frequent, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("frequent"))
+
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts = {}
         for batch, texts in chunks(batches):
             words = words_of(texts)
             begin, end, place, key = anchored_stretches(words, size, gram)
-            lists = batch.column(2)
-            asked = np.unique(lists.flatten().to_numpy().view(np.uint64))
+            asked, often = (np.unique(batch.column(c).flatten().to_numpy().view(np.uint64)) for c in (2, 3))
             keep = np.isin(key, asked)
             begin, end, place, key = begin[keep], end[keep], place[keep], key[keep]
-            code = (words.hash >> np.uint64(32)).astype(np.uint32)
-            doc = words.doc[begin] if len(begin) else begin
+            if not len(begin):
+                continue
+            split = np.isin(key, often)
+            many = np.where(split, end - begin - size + 1, 1)
+            mine = np.repeat(np.arange(len(begin)), many)
+            begin = begin[mine] + np.arange(len(mine)) - np.repeat(np.cumsum(many) - many, many)
+            end = np.where(split[mine], begin + size, end[mine])
+            place, doc = place[mine] - begin, words.doc[begin]
             content = spans(words.hash, GRAM_BASE, begin, end)
+            key = np.where(split[mine], content, key[mine]).view(np.int64)
+            ids = batch.column(0).to_numpy()[doc]
+
+            if len(firsts) > KNOWN_STRETCHES:
+                firsts = {}
+            fresh, known = np.zeros((2, len(ids)), bool)
+            for i, (same, own) in enumerate(zip(content.tolist(), ids.tolist())):
+                first = firsts.get(same)
+                if first is None or own < first:
+                    firsts[same], fresh[i] = own, True
+                else:
+                    known[i] = first < own
+            # Known stretches become one range if no window lies between them.
+            old, new = np.flatnonzero(known), np.flatnonzero(fresh)
+            lead = np.flatnonzero(np.r_[True, (begin[old[1:]] > end[old[:-1]] - size + 1) | (np.diff(doc[old]) != 0)][:len(old)])
+            old, last = old[lead], old[np.append(lead[1:], len(old))[:len(lead)] - 1]
+            rows, ends = np.concatenate([new, old]), np.concatenate([end[new], end[last]])
+            code = (words.hash >> np.uint64(32)).astype(np.uint32)
+            base = words.first[doc[rows]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column(0).take(pa.array(doc)), pa.array(begin - words.first[doc]),
-                 pa.array(place - begin), pa.array(content.view(np.int64)),
-                 pa.array([code[a:b].tobytes() for a, b in zip(begin, end)], pa.binary())],
-                ["anchor", "doc", "start", "place", "same", "words"])
+                [pa.array(np.concatenate([key[new], ids[old]])), pa.array(ids[rows]), pa.array(begin[rows] - base),
+                 pa.array(ends - base), pa.array(place[rows]), pa.array(content[rows].view(np.int64)),
+                 pa.array([code[a:b].tobytes() for a, b in zip(begin[new], end[new])] + [None] * len(old), pa.binary())],
+                ["anchor", "doc", "start", "end", "place", "same", "words"])
 
-    repeated = (docs.join(wanted.where("copy is null"), "doc_id").select("doc_id", "text", "anchors")
-                .mapInArrow(stretches, "anchor long, doc long, start long, place long, same long, words binary")
+    repeated = (docs.join(single.join(dealt, "doc_id", "left"), "doc_id").select("doc_id", "text", "anchors", "frequent")
+                .mapInArrow(stretches, "anchor long, doc long, start long, end long, place long, same long, words binary")
                 .repartition("anchor").sortWithinPartitions("anchor", "doc")
                 .mapInArrow(_first_owners(match, size), "doc long, begin long, end long"))
     ranges = repeated.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
@@ -197,8 +237,12 @@ def cut_repeats(docs: DataFrame, match: Matcher, size: int, gram: int, carry: Se
             flat = lists.flatten()
             edge = np.zeros(len(words) + 1, np.int64)
             np.add.at(edge, words.first[doc] + flat.field("begin").to_numpy(), 1)
-            np.add.at(edge, words.first[doc] + flat.field("end").to_numpy(), -1)
-            gone = (np.cumsum(edge[:-1]) > 0) | copy[words.doc]
+            np.add.at(edge, words.first[doc] + flat.field("end").to_numpy() - size + 1, -1)
+            # A window that goes takes its like in the same document with it.
+            at, same = grams(words, size)
+            same = same ^ mix(words.doc[at].astype(np.uint64))
+            late = np.isin(same, np.unique(same[np.cumsum(edge)[at] > 0]))
+            gone = covered(at[late], len(words), size) | copy[words.doc]
             # A word goes with the white space after it.
             step = np.zeros(len(texts.data) + 1, np.int64)
             until = np.minimum(np.append(words.start[1:], len(texts.data)), texts.bounds[words.doc + 1])

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from forecourt.llm import (byte_bpe, fingerprints, jaccard_join, language, mixing, quality, queries, revisits, sharding,
-                           substring_dedup, suffix_dedup)
+from forecourt.llm import (byte_bpe, fingerprints, jaccard_join, language, mixing, quality, queries, repeats, revisits,
+                           sharding, substring_dedup, suffix_dedup)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string, _weight int"
@@ -35,7 +35,7 @@ def made_up_texts() -> list[str | None]:
         parts[rnd.randrange(len(parts))] = "edit"
         base = " ".join(parts)
         texts.append(base)
-    return texts + [text(20_000), ("same line\n" * 40), text(13), text(12), text(50)]
+    return texts + [text(20_000), ("same line\n" * 40), ("same line\n" * 90), text(13), text(12), text(50)]
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +118,14 @@ def test_repeated_windows_are_cut(docs, texts, empty, cut, size):
     assert cut(empty, size).count() == 0
 
 
+@pytest.mark.parametrize("cut,size", [(substring_dedup.remove_substrings, 13), (suffix_dedup.remove_passages, 50)])
+def test_frequent_anchors_change_nothing(docs, monkeypatch, cut, size):
+    whole = sorted(map(tuple, cut(docs, size).collect()))
+    monkeypatch.setattr(repeats, "BLOCK_WORDS", 30 * size)        # more than 3 documents are many
+    monkeypatch.setattr(repeats, "KNOWN_STRETCHES", 5)
+    assert sorted(map(tuple, cut(docs, size).collect())) == whole
+
+
 def test_languages_of_held_out_documents(spark, empty):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     aside = queries.held_out(F.col("doc_id"))
