@@ -41,6 +41,7 @@ CLASS_RATIO = 1.5
 SEGMENTS = 48
 BLOCK_TOKENS = 400_000
 FANOUT = 16
+SPREAD = 64
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,7 +195,9 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
     shared = parts.groupBy("segment").agg(F.min("rep").alias("hub"), F.max("rep").alias("other")).where("hub < other")
     near = parts.join(shared.select("segment", "hub"), "segment").where("rep <> hub").select(
         F.col("rep").alias("a"), F.col("hub").alias("b"))
-    linked = _link_groups(docs, connected_components(near), size, percent)
+    groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    members = groups.join(sets.select("doc_id", F.col("n_shingles").alias("n")).dropDuplicates(["doc_id"]), "doc_id")
+    linked = _link_groups(docs, members, size, percent)
 
     reps = one.select(*copies, "rep").join(
         linked.select(F.col("node").alias("rep"), "component"), "rep", "left").select(
@@ -204,8 +207,17 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
                 "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
-def _link_groups(docs: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
-    """Components of the real links inside groups of candidates (``node``, ``component``)."""
+def _with_group(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Put the columns of ``table``, a row for each large group, beside the rows of
+    that group.  The rows of one group are spread over ``SPREAD`` tasks."""
+    spread = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return (rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int"))
+            .join(spread, ["group", "salt"], "left").drop("salt"))
+
+
+def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Components of the real links (``node``, ``component``) inside groups of candidates,
+    given as ``doc_id``, ``group`` and the size ``n`` of the document's set."""
     spark = docs.sparkSession
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,20 +225,22 @@ def _link_groups(docs: DataFrame, groups: DataFrame, size: int, percent: int) ->
             key, first = shingle_sets(texts, size)
             packed = [key[a:b].tobytes() for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(np.diff(first)), pa.array(packed, pa.binary())],
-                ["doc", "group", "n", "tokens"])
+                [*(batch.column(c) for c in ("doc_id", "group", "n", "blocks", "block")), pa.array(packed, pa.binary())],
+                ["doc_id", "group", "n", "blocks", "block", "tokens"])
 
+    # Blocks are dealt before the texts come in, so only ids and sizes move for it.
+    large = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_TOKENS).cast("int").alias("blocks")).where("blocks > 1")
+    members = _with_group(members, large).withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
+        "block", F.pmod(F.xxhash64("doc_id", F.lit(2)), "blocks").cast("int"))
     path = scratch_path(spark, "candidates")
     # The candidates grow with the corpus, so they are never broadcast.
-    members = groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).hint("merge")
-    (docs.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "group")
-     .mapInArrow(tokens, "doc long, group long, n long, tokens binary").write.parquet(path))
+    (docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+     .select("text", "doc_id", "group", "n", "blocks", "block")
+     .mapInArrow(tokens, "doc_id long, group long, n long, blocks int, block int, tokens binary").write.parquet(path))
     rows = spark.read.parquet(path)
-    blocks = rows.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_TOKENS).cast("int").alias("blocks"))
-    rows = rows.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
 
     def compare(table: pa.Table) -> pa.Table:
-        doc, known = (table.column(c).to_numpy() for c in ("doc", "known"))
+        doc, known = (table.column(c).to_numpy() for c in ("doc_id", "known"))
         sets = [np.frombuffer(t, U64) for t in table.column("tokens").to_pylist()]
         pairs = tree_links(sets, known, percent)
         return pa.table({"a": pa.array([doc[a] for a, _ in pairs], pa.int64()),
@@ -234,7 +248,7 @@ def _link_groups(docs: DataFrame, groups: DataFrame, size: int, percent: int) ->
 
     # First every block by itself and with block 0 of its group.
     everywhere = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    first = (rows.select("group", F.explode(everywhere).alias("task"), "doc", F.col("doc").alias("known"), "tokens")
+    first = (rows.select("group", F.explode(everywhere).alias("task"), "doc_id", F.col("doc_id").alias("known"), "tokens")
              .groupBy("group", "task").applyInArrow(compare, "a long, b long"))
     path = scratch_path(spark, "found")
     first.write.parquet(path)
@@ -244,16 +258,17 @@ def _link_groups(docs: DataFrame, groups: DataFrame, size: int, percent: int) ->
         return connected_components(links)
 
     # Then what is apart from its group's main component, with every block.
-    found = connected_components(links)
-    split = split.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
-        "known", F.coalesce("component", "doc"))
-    main = split.groupBy("group", "known").count().groupBy("group").agg(F.max_by("known", "count").alias("main"))
-    apart = split.join(main, "group").where("known <> main")
-    parts = apart.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_TOKENS).cast("int").alias("parts"))
-    apart = apart.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("doc", F.lit(1)), "parts").cast("int"))
-    tasks = (split.join(parts, "group").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("group", "block", "part", "doc", "known", "tokens")
+    found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    split = split.join(found, "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id"))
+    parts = (split.groupBy("group", "known").agg(F.count("*").alias("docs"), F.sum("n").alias("n"))
+             .groupBy("group").agg(F.max(F.struct("docs", "known", "n")).alias("main"), F.sum("n").alias("n"))
+             .select("group", F.col("main.known").alias("main"),
+                     F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TOKENS).cast("int").alias("parts")).where("parts > 0"))
+    split = _with_group(split, parts).where("parts is not null")
+    apart = split.where("known <> main").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int"))
+    tasks = (split.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("group", "block", "part", "doc_id", "known", "tokens")
              .unionByName(apart.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("at <> block")
-                          .select("group", F.col("at").alias("block"), "part", "doc", "known", "tokens")))
+                          .select("group", F.col("at").alias("block"), "part", "doc_id", "known", "tokens")))
     rest = tasks.groupBy("group", "block", "part").applyInArrow(compare, "a long, b long")
     return connected_components(links.unionByName(rest))
