@@ -14,8 +14,8 @@ Two documents link when the Jaccard likeness of their sets of distinct shingles
    sizes, or when all its documents are linked already.
 
 A group too large for one task is split into blocks.  Each block is first compared
-with one common block, which nearly always links all; the documents still apart
-from the main component are then compared with every block, so no link is lost.
+with one common block, which links most copies.  Documents that are still apart but
+have a segment in common are then compared segment by segment, so no link is lost.
 """
 
 from __future__ import annotations
@@ -41,7 +41,9 @@ CLASS_RATIO = 1.5
 SEGMENTS = 48
 BLOCK_TOKENS = 400_000
 FANOUT = 16
-SPREAD = 64
+SPREAD = 64                 # tasks that share the rows of a large group
+# Of a shingle's hash 40 bits travel: two of 1000 shingles agree by chance once in two million sets.
+TOKEN_BYTES = 5
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +199,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
         F.col("rep").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     members = groups.join(sets.select("doc_id", F.col("n_shingles").alias("n")).dropDuplicates(["doc_id"]), "doc_id")
-    linked = _link_groups(docs, members, size, percent)
+    linked = _link_groups(docs, sets, members, size, percent)
 
     reps = one.select(*copies, "rep").join(
         linked.select(F.col("node").alias("rep"), "component"), "rep", "left").select(
@@ -207,6 +209,12 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
                 "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
+def _unpack(tokens: bytes) -> np.ndarray:
+    wide = np.zeros((len(tokens) // TOKEN_BYTES, 8), np.uint8)
+    wide[:, :TOKEN_BYTES] = np.frombuffer(tokens, np.uint8).reshape(-1, TOKEN_BYTES)
+    return wide.view(U64).ravel()
+
+
 def _with_group(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Put the columns of ``table``, a row for each large group, beside the rows of
     that group.  The rows of one group are spread over ``SPREAD`` tasks."""
@@ -215,7 +223,7 @@ def _with_group(rows: DataFrame, table: DataFrame) -> DataFrame:
             .join(spread, ["group", "salt"], "left").drop("salt"))
 
 
-def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+def _link_groups(docs: DataFrame, sets: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Components of the real links (``node``, ``component``) inside groups of candidates,
     given as ``doc_id``, ``group`` and the size ``n`` of the document's set."""
     spark = docs.sparkSession
@@ -223,7 +231,8 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             key, first = shingle_sets(texts, size)
-            packed = [key[a:b].tobytes() for a, b in zip(first, first[1:])]
+            low = key.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES]
+            packed = [low[a:b].tobytes() for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "group", "n", "blocks", "block")), pa.array(packed, pa.binary())],
                 ["doc_id", "group", "n", "blocks", "block", "tokens"])
@@ -241,8 +250,7 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
 
     def compare(table: pa.Table) -> pa.Table:
         doc, known = (table.column(c).to_numpy() for c in ("doc_id", "known"))
-        sets = [np.frombuffer(t, U64) for t in table.column("tokens").to_pylist()]
-        pairs = tree_links(sets, known, percent)
+        pairs = tree_links([_unpack(t) for t in table.column("tokens").to_pylist()], known, percent)
         return pa.table({"a": pa.array([doc[a] for a, _ in pairs], pa.int64()),
                          "b": pa.array([doc[b] for _, b in pairs], pa.int64())})
 
@@ -257,18 +265,21 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     if split.isEmpty():
         return connected_components(links)
 
-    # Then what is apart from its group's main component, with every block.
+    # Then documents of a large group meet again where different components share a
+    # segment.  Segments with the same documents count once.
     found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    split = split.join(found, "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id"))
-    parts = (split.groupBy("group", "known").agg(F.count("*").alias("docs"), F.sum("n").alias("n"))
-             .groupBy("group").agg(F.max(F.struct("docs", "known", "n")).alias("main"), F.sum("n").alias("n"))
-             .select("group", F.col("main.known").alias("main"),
-                     F.ceil((F.col("n") - F.col("main.n")) / BLOCK_TOKENS).cast("int").alias("parts")).where("parts > 0"))
-    split = _with_group(split, parts).where("parts is not null")
-    apart = split.where("known <> main").withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int"))
-    tasks = (split.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("group", "block", "part", "doc_id", "known", "tokens")
-             .unionByName(apart.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("at <> block")
-                          .select("group", F.col("at").alias("block"), "part", "doc_id", "known", "tokens")))
-    rest = tasks.groupBy("group", "block", "part").applyInArrow(compare, "a long, b long")
+    known = split.select("doc_id", "n").join(found, "doc_id", "left").select(
+        "doc_id", "n", F.coalesce("component", "doc_id").alias("known"))
+    met = known.join(sets.select("doc_id", "segments"), "doc_id").select(
+        "doc_id", "n", "known", F.explode("segments").alias("segment"))
+    mixed = (met.groupBy("segment").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.sum("n").alias("n"),
+                                        F.count("*").alias("docs"), F.bit_xor(F.xxhash64("doc_id")).alias("which"))
+             .where("low < high").groupBy("docs", "n", "which").agg(F.min("segment").alias("segment"))
+             .select("segment", F.ceil(F.col("n") / BLOCK_TOKENS).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int")
+    tasks = (met.select("doc_id", "known", "segment").join(mixed, "segment").withColumn("part", part)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("doc_id", "known", "segment", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+             .join(split.select("doc_id", "tokens"), "doc_id"))
+    rest = tasks.groupBy("segment", "low", "high").applyInArrow(compare, "a long, b long")
     return connected_components(links.unionByName(rest))
