@@ -277,9 +277,13 @@ def _link_groups(docs: DataFrame, sets: DataFrame, members: DataFrame, size: int
              .where("low < high").groupBy("docs", "n", "which").agg(F.min("segment").alias("segment"))
              .select("segment", F.ceil(F.col("n") / BLOCK_TOKENS).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int")
+    # Small segments are compared many at once: a document has several mixed ones.
+    packs = 1 + 16 * split.agg(F.sum("n")).first()[0] // BLOCK_TOKENS
+    pack = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("segment"), F.lit(packs))).otherwise(F.col("segment"))
     tasks = (met.select("doc_id", "known", "segment").join(mixed, "segment").withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("doc_id", "known", "segment", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+             .select("doc_id", "known", pack.alias("pack"), F.least("part", "other").alias("low"),
+                     F.greatest("part", "other").alias("high")).distinct()
              .join(split.select("doc_id", "tokens"), "doc_id"))
-    rest = tasks.groupBy("segment", "low", "high").applyInArrow(compare, "a long, b long")
+    rest = tasks.groupBy("pack", "low", "high").applyInArrow(compare, "a long, b long")
     return connected_components(links.unionByName(rest))
