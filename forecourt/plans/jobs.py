@@ -63,6 +63,53 @@ def build_marts(spark: SparkSession, stations: DataFrame, fuel: DataFrame, store
                                       f"{out}/daily_station_performance")))
 
 
+def run_model_build(spark: SparkSession, stations: DataFrame, fuel: DataFrame, store: DataFrame,
+                    metrics_path: str, out: str, now: dt.datetime) -> DataFrame:
+    """Build the staging views and marts, test them, and record the build's status.
+
+    ``dbt_tests`` is the number of assertions that hold; one that fails does not stop
+    the run.  A model that cannot be built does, before the metrics are touched.
+    Returns the metrics table after the upsert.
+    """
+    build_marts(spark, stations, fuel, store, out)
+    suite = quality.run_test_suite(stations, fuel, store, spark.table("stg_fuel_sales"),
+                                   spark.table("stg_store_sales"), spark.table("daily_station_performance"))
+    passed = suite.where("failures = 0").count()
+    batch = writes.metric_batch(spark, {"dbt_last_run": "Success", "dbt_staging_models": "3",
+                                        "dbt_mart_models": "2", "dbt_tests": str(passed)}, now)
+    return writes.upsert_metrics(spark, metrics_path, batch, now)
+
+
+# The attributes of a station whose changes are kept.
+STATION_VERSION = ["station_name", "location", "city", "is_active"]
+
+
+def snapshot_station_history(spark: SparkSession, stations: DataFrame, history_path: str,
+                             now: dt.datetime) -> DataFrame:
+    """Add the stations' versions as of ``now`` to the history at ``history_path``.
+
+    A version that differs from the station's current one closes it (``valid_to``) and
+    becomes current.  Stations that did not change, or are no longer listed, keep their
+    rows, so a repeated run changes nothing.  Returns the whole history.
+    """
+    seen = stations.select("station_id", *STATION_VERSION, ntz(now).alias("valid_from"),
+                           F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    writes.finish_replacement(spark, history_path)
+    if not writes.path_exists(spark, f"{history_path}/_SUCCESS"):
+        return copy_table(spark, seen, history_path)
+    history = spark.read.parquet(history_path)
+    current = history.where("valid_to IS NULL").alias("h")
+    same = F.col("n.station_id") == F.col("h.station_id")
+    for c in STATION_VERSION:
+        same &= F.col(f"n.{c}").eqNullSafe(F.col(f"h.{c}"))
+    new = seen.alias("n").join(current, same, "left_anti")
+    replaced = new.select("station_id", F.lit(True).alias("replaced"))
+    ends = F.when(F.col("valid_to").isNull() & F.col("replaced"), ntz(now)).otherwise(F.col("valid_to"))
+    kept = history.join(replaced, "station_id", "left").withColumn("valid_to", ends).drop("replaced")
+    writes.replace_table(spark, kept.unionByName(new), history_path)
+    return spark.read.parquet(history_path)
+
+
 def _counts_text(row_value: int) -> str:
     return str(int(row_value))
 

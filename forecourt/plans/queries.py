@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.operators import (analytics, forecast, inventory, quality, reports, rollups, staging,
-                                 synth)
+from forecourt.operators import (analytics, forecast, inventory, purchasing, quality, reports, rollups,
+                                 staging, synth)
 from forecourt.config import scratch_path
 from forecourt.functions.calendar import ntz
 from forecourt.plans import jobs
@@ -113,8 +113,18 @@ def daily_report(spark: SparkSession, root: str) -> DataFrame:
                                 _t(spark, root, "store_sales"), REPORT_AS_OF)
 
 
+def _last_day_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The last day of the daily fact table, built from that day's raw sales alone."""
+    stations, fuel, store = (_t(spark, root, t) for t in ("stations", "fuel_sales", "store_sales"))
+    day = reports.last_sale_day(stations, fuel, store)
+    if day:
+        fuel, store = (_sold_between(sales, day, day) for sales in (fuel, store))
+    return rollups.fct_daily_sales(staging.stg_fuel_sales(fuel), staging.stg_store_sales(store),
+                                   staging.stg_stations(stations))
+
+
 def latest_day_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.latest_day_kpis(fct_daily_sales(spark, root))
+    return reports.latest_day_kpis(_last_day_sales(spark, root))
 
 
 MIX_START = dt.date(2025, 7, 1)
@@ -129,7 +139,7 @@ def station_revenue_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_payload(spark: SparkSession, root: str) -> DataFrame:
-    return reports.dashboard_payload(fct_daily_sales(spark, root),
+    return reports.dashboard_payload(_last_day_sales(spark, root),
                                      _t(spark, root, "dashboard_metrics"))
 
 
@@ -265,6 +275,30 @@ FROM t LEFT JOIN d ON t.station_id = d.station_id AND t.fuel_grade = d.fuel_grad
 """
 
 
+# --- purchasing --------------------------------------------------------------------
+
+def create_replenishment_orders(spark: SparkSession, root: str) -> DataFrame:
+    return purchasing.replenishment_orders(_t(spark, root, "fuel_inventory"), _t(spark, root, "inventory"),
+                                           _t(spark, root, "stations"))
+
+
+def _store_sales_of_year(spark: SparkSession, root: str) -> DataFrame:
+    return staging.stg_store_sales(_sold_between(_t(spark, root, "store_sales"), HISTORY_START, HISTORY_END))
+
+
+def shop_gross_margin(spark: SparkSession, root: str) -> DataFrame:
+    return purchasing.shop_gross_margin(_store_sales_of_year(spark, root), _t(spark, root, "inventory"))
+
+
+def inventory_turnover(spark: SparkSession, root: str) -> DataFrame:
+    return purchasing.inventory_turnover(_t(spark, root, "inventory"), _t(spark, root, "stations"),
+                                         _store_sales_of_year(spark, root))
+
+
+SHOP_GROSS_MARGIN_SQL = purchasing.shop_gross_margin_sql(HISTORY_START.isoformat(), HISTORY_END.isoformat())
+INVENTORY_TURNOVER_SQL = purchasing.inventory_turnover_sql(HISTORY_START.isoformat(), HISTORY_END.isoformat())
+
+
 # --- data quality ------------------------------------------------------------------
 
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -443,6 +477,13 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
                             _t(spark, root, "store_sales"), scratch_path(spark, "marts"))
 
 
+def run_model_build(spark: SparkSession, root: str) -> DataFrame:
+    metrics = scratch_path(spark, "metrics")
+    jobs.copy_table(spark, _t(spark, root, "dashboard_metrics"), metrics)
+    return jobs.run_model_build(spark, _t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
+                                _t(spark, root, "store_sales"), metrics, scratch_path(spark, "marts"), REPORT_NOW)
+
+
 def run_inventory_check(spark: SparkSession, root: str) -> DataFrame:
     metrics = scratch_path(spark, "metrics")
     jobs.copy_table(spark, _t(spark, root, "dashboard_metrics"), metrics)
@@ -515,15 +556,24 @@ STREAM_SLICES = 6
 STREAM_FILES = 8        # files in a micro-batch, so that the replay takes several
 
 
-def streaming_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+def _landed(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Landing folders of the pump and the shop sales."""
     fuel_landing, store_landing = scratch_path(spark, "landing-fuel"), scratch_path(spark, "landing-store")
     arrivals.replay_arrivals(_t(spark, root, "fuel_sales"), fuel_landing, STREAM_SLICES)
     arrivals.replay_arrivals(_t(spark, root, "store_sales"), store_landing, STREAM_SLICES)
-    return stream_daily.streaming_daily_sales(spark, fuel_landing, store_landing,
-                                              scratch_path(spark, "stream-daily"),
+    return fuel_landing, store_landing
+
+
+def streaming_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return stream_daily.streaming_daily_sales(spark, *_landed(spark, root), scratch_path(spark, "stream-daily"),
                                               name=scratch_path(spark, "q").rsplit("/", 1)[-1], files_per_batch=STREAM_FILES)
 
 
+def streaming_daily_sales_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    return stream_daily.streaming_late_sales(spark, *_landed(spark, root), scratch_path(spark, "stream-late"),
+                                             name=scratch_path(spark, "q").rsplit("/", 1)[-1], files_per_batch=STREAM_FILES)
+
+
 def streaming_lake_ingest(spark: SparkSession, root: str) -> DataFrame:
     landing = scratch_path(spark, "landing-fuel")
     arrivals.replay_arrivals(_t(spark, root, "fuel_sales"), landing, STREAM_SLICES)
@@ -539,7 +589,7 @@ def streaming_quality_monitor(spark: SparkSession, root: str) -> DataFrame:
         name=scratch_path(spark, "q").rsplit("/", 1)[-1], files_per_batch=STREAM_FILES)
 
 
-STREAMING_DAILY_SALES_SQL = """
+_STAGED_SALES = """
 WITH a AS (
   SELECT DISTINCT 'fuel' AS source, sale_id, station_id, CAST(transaction_date AS DATE) AS sale_date,
          gallons, total_amount, created_at
@@ -547,7 +597,24 @@ WITH a AS (
   UNION ALL
   SELECT DISTINCT 'store', sale_id, station_id, CAST(transaction_date AS DATE), NULL, total_amount,
          created_at
-  FROM store_sales WHERE quantity > 0 AND total_amount > 0),
+  FROM store_sales WHERE quantity > 0 AND total_amount > 0)
+"""
+
+STREAMING_DAILY_SALES_LATE_ROWS_SQL = f"""
+{_STAGED_SALES}
+SELECT station_id, sale_date,
+       count(*) FILTER (WHERE source = 'fuel') AS late_fuel_sales,
+       coalesce(sum(gallons), 0) AS late_gallons,
+       coalesce(sum(total_amount) FILTER (WHERE source = 'fuel'), 0) AS late_fuel_revenue,
+       count(*) FILTER (WHERE source = 'store') AS late_store_sales,
+       coalesce(sum(total_amount) FILTER (WHERE source = 'store'), 0) AS late_store_revenue,
+       max(created_at) AS last_arrival
+FROM a WHERE created_at >= CAST(sale_date + INTERVAL 3 DAY AS TIMESTAMP)
+GROUP BY 1, 2
+"""
+
+STREAMING_DAILY_SALES_SQL = f"""
+{_STAGED_SALES},
 ok AS (SELECT * FROM a WHERE created_at IS NOT NULL
        AND created_at < CAST(sale_date + INTERVAL 3 DAY AS TIMESTAMP))
 SELECT station_id, sale_date,

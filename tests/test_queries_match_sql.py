@@ -7,10 +7,13 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql, data_dir
-from forecourt.operators import analytics, quality, staging
+from forecourt.operators import analytics, purchasing, quality, staging
 from forecourt.plans import queries as q
 
 CASES = {
+    "create_replenishment_orders": purchasing.REPLENISHMENT_ORDERS_SQL,
+    "shop_gross_margin": q.SHOP_GROSS_MARGIN_SQL,
+    "inventory_turnover": q.INVENTORY_TURNOVER_SQL,
     "stg_fuel_sales": staging.STG_FUEL_SALES_SQL,
     "stg_store_sales": staging.STG_STORE_SALES_SQL,
     "stg_stations": staging.STG_STATIONS_SQL,
@@ -70,7 +73,7 @@ def test_ordered_queries_keep_their_order(spark, name):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", ["streaming_daily_sales", "streaming_lake_ingest",
+@pytest.mark.parametrize("name", ["streaming_daily_sales", "streaming_daily_sales_late_rows", "streaming_lake_ingest",
                                   "streaming_quality_monitor"])
 def test_streaming_queries_match_sql(spark, name, scale):
     root = data_dir(scale)
