@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.config import scratch_path
+from forecourt.llm.alignment import align_tokens
 from forecourt.llm.byte_bpe import encode_texts, read_ranks, vocabulary_path
 from forecourt.llm.fingerprints import fingerprint_edits
 from forecourt.llm.jaccard_join import similar_groups
 from forecourt.llm.language import fit_languages, identify_languages
 from forecourt.llm.mixing import mix_sources
+from forecourt.llm.periodic_runs import collapse_runs
 from forecourt.llm.quality import fit_quality, score_quality
 from forecourt.llm.sharding import assign_shards
 from forecourt.llm.substring_dedup import remove_substrings
 from forecourt.llm.suffix_dedup import remove_passages
 from forecourt.llm.text_arrays import WORD_BREAK
+from forecourt.llm.token_files import read_tokens, write_tokens
 
 SHARDS = [f"shard-{k:03d}" for k in range(64)]
 
@@ -98,3 +107,40 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 50 words or more from earlier ones."""
     return remove_passages(documents(spark, root))
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Token ids written to training files in order of document, and what the files hold."""
+    path = scratch_path(spark, "token-files")
+    with open(vocabulary_path(name="word_bpe_49k.json"), encoding="utf-8") as tokenizer:
+        write_tokens(documents(spark, root), tokenizer.read(), path)
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, size = batch.column(3), batch.column(2).to_numpy()
+            raw, end = ids.flatten().to_numpy().astype("<u4", copy=False), np.cumsum(size)
+            sums = [zlib.crc32(raw[a:b]) for a, b in zip((end - size).tolist(), end.tolist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
+                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return read_tokens(spark, path).mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies match in each document, and how widespread the matches are."""
+    with open(vocabulary_path(name="piece_bpe_32k.model"), "rb") as pieces:
+        return align_tokens(documents(spark, root), read_ranks(vocabulary_path()), pieces.read(), {
+            "groups_sha256": F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))})
+
+
+def strongest_runs(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs, the one that repeats most often, and the text without repeats."""
+    found = collapse_runs(docs)
+    # Runs come by start and period, so of equal ones the first stays.
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda a, b: F.when(
+        b.length * a.period > a.length * b.period, b).otherwise(a))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
