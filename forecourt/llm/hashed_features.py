@@ -8,15 +8,18 @@ sample only, and scoring is one table look-up per n-gram.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.llm.text_arrays import LOWER, Texts, Words, chunks, words_of
 
 BUCKETS = 8192                      # for each kind of n-gram
+SAMPLE_DOCUMENTS = 20_000           # documents that a model is fitted on, at most
+WINDOWS = 8
 
 
 def letters(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,22 +67,52 @@ def features(texts: Texts, kinds: str) -> list[tuple[np.ndarray, np.ndarray]]:
     return found
 
 
-def sample_counts(docs: DataFrame, label: Column, kinds: str, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Feature shares (rows: documents) and labels of at most ``most`` documents
-    of each label, chosen by a hash of their id.  Documents without a label or
-    text are left out.  Only counts of the sampled texts reach the driver.
+@dataclass
+class Shares:
+    """The share of each bucket in each document's n-grams, without the zeros."""
+
+    bucket: np.ndarray
+    share: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    width: int
+
+    def __len__(self) -> int:
+        return len(self.start)
+
+    def rows(self, part: np.ndarray) -> np.ndarray:
+        """Some documents as rows with a column for each bucket."""
+        found = np.zeros((len(part), self.width), np.float32)
+        for row, i in zip(found, part):
+            row[self.bucket[self.start[i]:self.end[i]]] = self.share[self.start[i]:self.end[i]]
+        return found
+
+    def times(self, weights: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """The rows of ``part`` times ``weights``, a few rows at a time."""
+        return np.concatenate([self.rows(few) @ weights for few in np.array_split(part, 1 + len(part) // 64)])
+
+
+def sample_shares(docs: DataFrame, labels: DataFrame, kinds: str, most: int,
+                  total: int = SAMPLE_DOCUMENTS) -> tuple[Shares, np.ndarray]:
+    """Feature shares and labels of a sample of ``docs`` (``doc_id``, ``text``).
+
+    ``labels`` has ``doc_id`` and ``label``.  Each label gives about ``most`` documents, or
+    all if it has fewer, chosen by a hash of their id.  If that makes more than ``total``,
+    every label gives fewer, so none is left out while there are no more than ``total``
+    labels.  Rows without a label, id or text are left out.
+
+    The sample is chosen before any text is read.  Only the shares of its texts reach the driver.
     """
-    known = docs.select("doc_id", label.cast("string").alias("_label"), F.xxhash64("doc_id").alias("_turn")).where(
-        "_label is not null and doc_id is not null")
-    names = [r[0] for r in known.groupBy("_label").count().orderBy(F.desc("count"), "_label").limit(256).collect()]
-    chosen = None
-    for name in names:
-        part = known.where(F.col("_label") == name).orderBy("_turn").limit(most)
-        chosen = part if chosen is None else chosen.unionByName(part)
+    known = labels.select("doc_id", F.col("label").cast("string").alias("_label"), F.xxhash64("doc_id").alias("_turn"))
+    # A label is dealt over several windows first, so that a common one is no single task.
+    dealt = Window.partitionBy("_label", F.pmod("_turn", F.lit(WINDOWS))).orderBy("_turn")
+    whole = Window.partitionBy("_label").orderBy("_turn")
+    chosen = (known.where("_label is not null and doc_id is not null").withColumn("_rank", F.row_number().over(dealt))
+              .where(F.col("_rank") <= -(-most // WINDOWS)).withColumn("_rank", F.row_number().over(whole))
+              .orderBy("_rank", "_turn", "_label").limit(total)
+              .dropDuplicates(["doc_id"]).drop("_rank"))
     width = BUCKETS * len(kinds)
-    if chosen is None:
-        return np.zeros((0, width), np.float32), np.zeros(0, object)
-    # Bounded: at most 256 labels of ``most`` short rows.
+    # Bounded: ``total`` rows of three numbers and names.
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,14 +133,9 @@ def sample_counts(docs: DataFrame, label: Column, kinds: str, most: int) -> tupl
 
     table = rows.mapInArrow(count, "label string, turn long, bucket array<int>, share array<float>").toArrow()
     order = np.argsort(table.column("turn").to_numpy(), kind="stable")       # the same order in every run
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    x, i = np.zeros((table.num_rows, width), np.float32), 0
-    for batch in table.to_batches():
-        for bucket, share in zip(batch.column("bucket"), batch.column("share")):
-            x[place[i], bucket.values.to_numpy()] = share.values.to_numpy()
-            i += 1
-    y = np.array(table.column("label").to_pylist(), object)[order]
-    del table
-    pa.default_memory_pool().release_unused()
-    return x, y
+    size = np.array([len(x) for batch in table.to_batches() for x in batch.column("bucket")], np.int64)
+    end = np.cumsum(size)
+    flat = [np.concatenate([np.zeros(0, kind), *(batch.column(name).flatten().to_numpy() for batch in table.to_batches())])
+            for name, kind in (("bucket", np.int32), ("share", np.float32))]
+    return (Shares(*flat, (end - size)[order], end[order], width),
+            np.array(table.column("label").to_pylist(), object)[order])

@@ -36,14 +36,9 @@ MIN_PERCENT = 80
 
 # Sets whose sizes are within this ratio are cut into the same number of segments.
 CLASS_RATIO = 1.5
-# Of many segments the first 48 do: each is equal with a chance over 0.4 at the
-# threshold, so a link stays unseen once in 10**11, less often than hashes collide.
-SEGMENTS = 48
 BLOCK_TOKENS = 400_000
 FANOUT = 16
 SPREAD = 64                 # tasks that share the rows of a large group
-# Of a shingle's hash 40 bits travel: two of 1000 shingles agree by chance once in two million sets.
-TOKEN_BYTES = 5
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,11 +82,11 @@ def _segments(key: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndar
         doc, part = doc[start], part[start]
         place = ((own + up)[doc] << 32 | part).astype(U64)
         filled = np.bincount(doc, minlength=len(size))
-        owners.append(doc[part < SEGMENTS])
-        signatures.append(mix(total + mix(place))[part < SEGMENTS])
+        owners.append(doc)
+        signatures.append(mix(total + mix(place)))
         # If so many segments are empty that only empty ones might agree, those count too.
         for d in np.flatnonzero(take & (many - filled >= many - differ)):
-            empty = np.setdiff1d(np.arange(min(many[d], SEGMENTS)), part[doc == d])
+            empty = np.setdiff1d(np.arange(many[d]), part[doc == d])
             owners.append(np.full(len(empty), d))
             signatures.append(mix(mix(((own[d] + up) << 32 | empty).astype(U64))))
     if not owners:
@@ -209,12 +204,6 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
                 "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
-def _unpack(tokens: bytes) -> np.ndarray:
-    wide = np.zeros((len(tokens) // TOKEN_BYTES, 8), np.uint8)
-    wide[:, :TOKEN_BYTES] = np.frombuffer(tokens, np.uint8).reshape(-1, TOKEN_BYTES)
-    return wide.view(U64).ravel()
-
-
 def _with_group(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Put the columns of ``table``, a row for each large group, beside the rows of
     that group.  The rows of one group are spread over ``SPREAD`` tasks."""
@@ -231,8 +220,7 @@ def _link_groups(docs: DataFrame, sets: DataFrame, members: DataFrame, size: int
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             key, first = shingle_sets(texts, size)
-            low = key.view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES]
-            packed = [low[a:b].tobytes() for a, b in zip(first, first[1:])]
+            packed = [key[a:b].tobytes() for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("doc_id", "group", "n", "blocks", "block")), pa.array(packed, pa.binary())],
                 ["doc_id", "group", "n", "blocks", "block", "tokens"])
@@ -250,7 +238,7 @@ def _link_groups(docs: DataFrame, sets: DataFrame, members: DataFrame, size: int
 
     def compare(table: pa.Table) -> pa.Table:
         doc, known = (table.column(c).to_numpy() for c in ("doc_id", "known"))
-        pairs = tree_links([_unpack(t) for t in table.column("tokens").to_pylist()], known, percent)
+        pairs = tree_links([np.frombuffer(t, U64) for t in table.column("tokens").to_pylist()], known, percent)
         return pa.table({"a": pa.array([doc[a] for a, _ in pairs], pa.int64()),
                          "b": pa.array([doc[b] for _, b in pairs], pa.int64())})
 

@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.llm.hashed_features import BUCKETS, features, mean_weight, sample_counts
+from forecourt.llm.hashed_features import BUCKETS, features, mean_weight, sample_shares
 from forecourt.llm.text_arrays import Texts, chunks
 
 UNKNOWN = "und"
 KINDS = "34"
-SAMPLE_PER_LANGUAGE = 600           # documents of each language the model is fitted on, at most
+SAMPLE_PER_LANGUAGE = 600           # documents of each language the model is fitted on
 MIN_CONFIDENCE = 0.5
 DIMENSIONS = 16
 
@@ -44,10 +44,10 @@ def fit_languages(docs: DataFrame, language: Column, sample: int = SAMPLE_PER_LA
                   seed: int = 0) -> LanguageModel:
     """Learn the values of ``language`` from ``docs`` (``doc_id``, ``text``); rows
     where it is null teach nothing.  Without any label the model knows no language."""
-    x, y = sample_counts(docs, language, KINDS, sample)
+    x, y = sample_shares(docs, docs.select("doc_id", language.alias("label")), KINDS, sample)
     names = sorted(set(y))
     if not names:
-        return LanguageModel([], np.zeros((x.shape[1], 0)), np.zeros(0))
+        return LanguageModel([], np.zeros((x.width, 0)), np.zeros(0))
     rng = np.random.default_rng(seed)
     target = np.searchsorted(np.array(names), y.astype(str))
     aside = np.zeros(len(y), bool)
@@ -56,7 +56,7 @@ def fit_languages(docs: DataFrame, language: Column, sample: int = SAMPLE_PER_LA
     balance = np.array([1.0 / max(1, (target[train] == k).sum()) for k in range(len(names))])
     balance *= len(train) / len(names)                  # rare languages weigh as much as common ones
 
-    embed = rng.normal(0, 0.1, (x.shape[1], DIMENSIONS)).astype(np.float32)
+    embed = rng.normal(0, 0.1, (x.width, DIMENSIONS)).astype(np.float32)
     out = rng.normal(0, 0.3, (DIMENSIONS, len(names))).astype(np.float32)
     bias = np.zeros(len(names), np.float32)
     epochs, size = 25, 32
@@ -65,21 +65,22 @@ def fit_languages(docs: DataFrame, language: Column, sample: int = SAMPLE_PER_LA
     for _ in range(epochs):
         for part in np.array_split(rng.permutation(train), max(1, -(-len(train) // size))):
             rate = 1.0 - step / steps
-            hidden = x[part] @ embed
+            rows = x.rows(part)
+            hidden = rows @ embed
             slope = _softmax(hidden @ out + bias)
             slope[np.arange(len(part)), target[part]] -= 1
             slope *= balance[target[part], None] / len(part)
             back = slope @ out.T
             out -= np.float32(0.5 * rate) * (hidden.T @ slope).astype(np.float32)
             bias -= np.float32(0.05 * rate) * slope.sum(0).astype(np.float32)
-            embed -= np.float32(100 * rate) * (x[part].T @ back.astype(np.float32))
+            embed -= np.float32(100 * rate) * (rows.T @ back.astype(np.float32))
             step += 1
 
     # The temperature that makes the held-aside documents most likely, with a
     # little doubt added, as a perfect score there proves no perfect model.
     scale = 1.0
     if aside.any():
-        z = x[aside] @ embed @ out + bias
+        z = x.times(embed, np.flatnonzero(aside)) @ out + bias
         doubt = 1.0 / (len(z) + 2)
         fit = lambda s: -np.log((1 - doubt) * _softmax(s * z)[np.arange(len(z)), target[aside]] + doubt / len(names)).mean()
         scale = min(np.geomspace(0.1, 10, 41), key=fit)

@@ -36,16 +36,18 @@ def split_budget(leaves: DataFrame, levels: Sequence[str], supply: str,
     """``leaves`` (one row for each leaf, with its names in ``levels`` and its
     ``supply`` of tokens) with the column ``budget``.
 
-    A child with weight 0 gets nothing.  ``total`` is a column that has the
-    same value on every row.
+    A leaf with weight 0 anywhere on its path gets nothing and is left out, so that its
+    tokens don't count as its parents' supply.  ``total`` is a column that has the same
+    value on every row.
     """
     nodes = leaves.withColumn("budget", total.cast("double"))
+    for depth in range(1, len(levels) + 1):
+        nodes = nodes.where(_weight(F.concat_ws(SEPARATOR, *levels[:depth]), weights) > 0)
     for depth in range(1, len(levels) + 1):
         parent, own = list(levels[:depth - 1]), list(levels[:depth])
         children = (nodes.groupBy(*own).agg(F.sum(supply).cast("double").alias("_has"),
                                             F.first("budget").alias("_budget"))
-                    .withColumn("_weight", _weight(F.concat_ws(SEPARATOR, *own), weights))
-                    .where("_weight > 0"))
+                    .withColumn("_weight", _weight(F.concat_ws(SEPARATOR, *own), weights)))
         family = Window.partitionBy(*(parent or [F.lit(0)]))
         by_fill = family.orderBy(F.col("_has") / F.col("_weight"), *own).rowsBetween(
             Window.unboundedPreceding, -1)
@@ -74,7 +76,7 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column,
     ``levels`` names the tree's levels from the top and says how to find each
     document's group; a null name counts as the empty name.  ``weights`` maps
     paths such as ``("crawl", "en")`` to weights among siblings.  The mix aims
-    at ``share`` times the tokens of ``docs``; a leaf is read ``max_epochs``
+    at ``share`` times the tokens of ``docs``; a column ``epoch`` of ``docs`` is replaced; a leaf is read ``max_epochs``
     times at most, so it may come out smaller.  Documents without tokens cost
     nothing and follow their place in the order.  Rows equal in id and text
     stay together.  An empty table gives an empty mix.
@@ -82,11 +84,15 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column,
     spark = docs.sparkSession
     keys = [f"_{name}" for name in levels]
     named = {k: F.coalesce(c.cast("string"), F.lit("")) for k, c in zip(keys, levels.values())}
-    marked = docs.withColumns(named | {"_row": F.xxhash64("doc_id", "text")})
+    row = F.xxhash64("doc_id", "text").alias("_row")
+    # The documents' own columns stay in a struct, where no name clashes with those used here.
+    marked = docs.select(*[c.alias(k) for k, c in named.items()], row,
+                         F.struct(*[c for c in docs.columns if c != "epoch"]).alias("_document"))
 
     # Counted once, and kept without the texts for the steps that follow.
     path = scratch_path(spark, "mix-counts")
-    marked.select(*keys, "_row", F.coalesce(tokens.cast("long"), F.lit(0)).alias("_tokens")).write.parquet(path)
+    docs.select(*[c.alias(k) for k, c in named.items()], row,
+                F.coalesce(tokens.cast("long"), F.lit(0)).alias("_tokens")).write.parquet(path)
     counts = spark.read.parquet(path)
 
     leaves = counts.groupBy(*keys).agg(F.sum("_tokens").alias("_size"))
@@ -124,4 +130,4 @@ def mix_sources(docs: DataFrame, levels: Mapping[str, Column], tokens: Column,
     times = F.col("_rounds") + F.when(partial, 1).otherwise(0)
     return (marked.join(plan, keys).withColumn("_times", times.cast("int")).where("_times > 0")
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-            .select(*[c for c in docs.columns if c != "epoch"], "epoch"))
+            .select("_document.*", "epoch"))

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.hashed_features import BUCKETS, features, mean_weight, sample_counts
+from forecourt.llm.hashed_features import BUCKETS, features, mean_weight, sample_shares
 from forecourt.llm.text_arrays import (BYTE_BASE, BYTE_CODES, Texts, Words, chunks, covered, grams, per_text, spans,
                                        words_of)
 
 KINDS = "w4"
-SAMPLE_PER_LABEL = 1500             # labelled documents of each kind the model is fitted on, at most
+SAMPLE_PER_LABEL = 1500             # labelled documents of each kind the model is fitted on
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
 MAX_REPEATED = 0.30                 # share of words in repeated sequences
@@ -37,21 +37,21 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``quality`` 1 good or 0 bad) what low
     quality looks like.  With one kind of label, or none, nothing is called bad."""
-    marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
-    x, y = sample_counts(docs.select("doc_id", "text").join(marked, "doc_id"), F.col("_quality"), KINDS, sample)
+    marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("label"))
+    x, y = sample_shares(docs, marked, KINDS, sample)
     bad = (y == "0").astype(np.float64)
     if len(set(y)) < 2:
-        return QualityModel(np.zeros(x.shape[1]), -10.0)
+        return QualityModel(np.zeros(x.width), -10.0)
     rng = np.random.default_rng(0)
     aside = np.zeros(len(y), bool)
     aside[rng.permutation(len(y))[:len(y) // 5]] = len(y) >= 50
     train = np.flatnonzero(~aside)
     weigh = np.where(bad[train] == 1, 0.5 / max(1, bad[train].sum()), 0.5 / max(1, (1 - bad[train]).sum())) * len(train)
-    w, b = np.zeros(x.shape[1], np.float32), 0.0
+    w, b = np.zeros(x.width, np.float32), 0.0
     for epoch in range(30):
         rate = 1.0 - epoch / 30
         for part in np.array_split(rng.permutation(len(train)), max(1, len(train) // 32)):
-            rows = x[train[part]]
+            rows = x.rows(train[part])
             slope = (1 / (1 + np.exp(-(rows @ w + b))) - bad[train[part]]) * weigh[part] / len(part)
             w -= np.float32(200 * rate) * (rows.T @ slope.astype(np.float32) + np.float32(1e-7) * w)
             b -= 0.5 * rate * slope.sum()
@@ -59,7 +59,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LAB
     if aside.any() and len(set(bad[aside])) == 2:
         # Calibrate on the documents kept aside: slope and offset by Newton's method,
         # with softened targets so that a perfect split does not claim certainty.
-        z, t = x[aside] @ w + b, bad[aside]
+        z, t = x.times(w, np.flatnonzero(aside)) + b, bad[aside]
         t = np.where(t == 1, (t.sum() + 1) / (t.sum() + 2), 1 / ((1 - t).sum() + 2))
         f = np.stack([z, np.ones_like(z)], 1)
         coef = np.array([1.0, 0.0])

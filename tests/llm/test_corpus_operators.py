@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from forecourt.llm import (byte_bpe, fingerprints, jaccard_join, language, mixing, quality, queries, repeats, revisits,
-                           sharding, substring_dedup, suffix_dedup)
+from forecourt.llm import (byte_bpe, fingerprints, hashed_features, jaccard_join, language, mixing, quality, queries,
+                           repeats, revisits, sharding, substring_dedup, suffix_dedup)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string, _weight int"
@@ -225,9 +225,76 @@ def test_quality_counts_and_verdict(spark, docs, texts, empty):
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
-    kept = docs
-    for _, stage in corpus_pipeline.STAGES[:3]:
+    clash = ["score", "accepted", "n_words", "removed", "document", "_row", "_domain", "_text", "epoch", "component_id"]
+    kept = docs = docs.withColumns({name: F.lit(name) for name in clash})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
         after = stage(spark, kept, "").checkpoint()
-        assert after.columns == docs.columns and 0 < after.count() <= kept.count()
+        assert after.columns == docs.columns and after.count() > 0
+        assert after.join(kept, "doc_id", "left_anti").isEmpty()
+        assert after.select(*clash).distinct().collect() == [tuple(clash)]
         kept = after
-    assert kept.count() > 0.8 * docs.count()
+    assert kept.select("doc_id").distinct().count() > 0.8 * docs.count()
+    tokens = corpus_pipeline.STAGES[-1][1](spark, kept, "")
+    assert tokens.count() == kept.count() and tokens.where("n_tokens = 0").count() == kept.where("text = ''").count()
+    assert corpus_pipeline.run(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_similar_groups_of_long_texts_at_the_threshold(spark):
+    rnd = random.Random(5)
+    rows = []
+    for k in range(30):
+        words = [f"{k}.{i}" for i in range(1200)]
+        rows.append((10 * k, " ".join(words)))
+        for n in (21, 22):                  # 21 single words changed: 1135 of 1261 shingles are common, just enough
+            edited = list(words)
+            for i in rnd.sample(range(1, 390), n):
+                edited[3 * i] = f"new {n}".replace(" ", str(i))
+            rows.append((10 * k + n - 20, " ".join(edited)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(docs, 3, 90).collect()}
+    sets = {i: shingles(t, 3) for i, t in rows}
+    near = lambda a, b: 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])
+    assert all(near(k, k + 1) and not near(k, k + 2) and not near(k + 1, k + 2) for k in range(0, 300, 10))
+    assert got == {i: i - 1 if i % 10 == 1 else i for i in sets}
+
+
+def test_budgets_equal_a_plain_version(spark):
+    """Budgets of made-up trees, with groups of weight 0 at every level."""
+    rnd = random.Random(9)
+
+    def split(leaves: dict, depth: int, budget: float, weights: dict) -> dict:
+        if depth == 3:
+            return {path: min(budget, size) for path, size in leaves.items()}
+        groups = defaultdict(dict)
+        for path, size in leaves.items():
+            groups[path[:depth + 1]][path] = size
+        has, given = {g: sum(x.values()) for g, x in groups.items()}, {}
+        while True:                         # whoever has less than the share gives all of it
+            rest, open_ = budget - sum(given.values()), [g for g in has if g not in given]
+            share = {g: rest * weights.get(g, 1.0) / sum(weights.get(o, 1.0) for o in open_) for g in open_}
+            short = [g for g in open_ if has[g] <= share[g]]
+            if not short:
+                break
+            given |= {g: has[g] for g in short}
+        return {p: b for g, x in groups.items() for p, b in split(x, depth + 1, (given | share)[g], weights).items()}
+
+    for case in range(6):
+        leaves = {(a, b, c): rnd.randrange(1, 900) for a in "pq" for b in "rs" for c in "tuv" if rnd.random() < 0.9}
+        weights = {path[:n]: rnd.choice([0.0, 0.5, 1.0, 3.0]) for path in leaves for n in (2, 3)} | {("p",): 2.0, ("q",): float(case % 2)}
+        live = {p: n for p, n in leaves.items() if all(weights.get(p[:k], 1.0) > 0 for k in (1, 2, 3))}
+        total = 0.6 * sum(leaves.values())
+        rows = spark.createDataFrame([(*p, n) for p, n in leaves.items()], "x string, y string, z string, size long")
+        got = {tuple(r[:3]): r.budget for r in mixing.split_budget(rows, "xyz", "size", weights, F.lit(total)).select(
+            "x", "y", "z", "budget").collect()}
+        assert got == pytest.approx(split(live, 0, total, weights) if live else {})
+        assert sum(got.values()) == pytest.approx(min(total, sum(live.values())))
+
+
+def test_every_label_is_in_the_sample(spark):
+    rows = [(i, f"text {i}", f"label {i % 300}" if i < 3000 else "common") for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label string")
+    x, y = hashed_features.sample_shares(docs, docs, "3", 80)
+    assert len(set(y)) == 301 and Counter(y)["common"] == 80 and len(x) == len(y) == 3080
+    assert x.times(x.rows([0]).T, [0])[0, 0] > 0 and abs(x.rows([5]).sum() - 1) < 1e-5
+    fewer = Counter(hashed_features.sample_shares(docs, docs, "3", 80, total=602)[1])
+    assert len(fewer) == 301 and sum(fewer.values()) == 602
