@@ -21,8 +21,8 @@ from forecourt.llm.substring_dedup import remove_substrings
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach."""
     model = fit_languages(docs, F.col("lang"))
-    return identify_languages(docs, model, carry=docs.columns).where("accepted").select(
-        *[F.col(c) for c in docs.columns])
+    found = identify_languages(docs.select("text", F.struct("*").alias("document")), model, carry=["document"])
+    return found.where("accepted").select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -34,14 +34,16 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def no_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that earlier documents have; a document of nothing else goes."""
-    rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = remove_substrings(docs, carry=rest).where("n_removed = 0 or n_removed < n_words")
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("document")
+    cut = remove_substrings(docs.select("doc_id", "text", rest), carry=["document"])
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.where("n_removed = 0 or n_removed < n_words").select(
+        *[new.get(c, F.col("document").getField(c)).alias(c) for c in docs.columns])
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Bring domains, languages and sources to their target weights."""
-    return mix(docs).select(*docs.columns)
+    return mix(docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("document"))).select("document.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
