@@ -39,6 +39,7 @@ CLASS_RATIO = 1.5
 BLOCK_TOKENS = 400_000
 FANOUT = 16
 SPREAD = 64                 # tasks that share the rows of a large group
+ALL = 1 << 31
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,8 +61,9 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return key, np.searchsorted(doc, np.arange(len(texts) + 1))
 
 
-def _segments(key: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Owner and signature of the segments that a set shares with any set it links to."""
+def _segments(key: np.ndarray, first: np.ndarray, percent: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and signature of the first ``most`` segments, of which a set shares some with
+    any set it links to."""
     size = np.diff(first)
     owners, signatures = [], []
     own = np.ceil(np.log(np.maximum(size, 1)) / np.log(CLASS_RATIO) - 1e-9).astype(np.int64)
@@ -82,11 +84,11 @@ def _segments(key: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndar
         doc, part = doc[start], part[start]
         place = ((own + up)[doc] << 32 | part).astype(U64)
         filled = np.bincount(doc, minlength=len(size))
-        owners.append(doc)
-        signatures.append(mix(total + mix(place)))
+        owners.append(doc[part < most])
+        signatures.append(mix(total + mix(place))[part < most])
         # If so many segments are empty that only empty ones might agree, those count too.
         for d in np.flatnonzero(take & (many - filled >= many - differ)):
-            empty = np.setdiff1d(np.arange(many[d]), part[doc == d])
+            empty = np.setdiff1d(np.arange(min(many[d], most)), part[doc == d])
             owners.append(np.full(len(empty), d))
             signatures.append(mix(mix(((own[d] + up) << 32 | empty).astype(U64))))
     if not owners:
@@ -156,13 +158,18 @@ def tree_links(sets: list[np.ndarray], known: np.ndarray, percent: int) -> list[
     return found
 
 
-def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
+def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
+                   segments: int = ALL) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id among the
     documents that links lead to, for every document.
 
     Words are compared with A-Z in lower case.  A text that is null or has no word
     has an empty set and links with nothing, not even its like.  Rows without an id
     stay alone.
+
+    With all ``segments`` of a set, which is the default, no link is lost.  A large set has
+    hundreds, and most of the work is to move them.  Each is equal with a chance over 0.4 in
+    two sets just at the threshold, so with the first 48 a link stays unseen once in 10**11.
     """
     spark = docs.sparkSession
 
@@ -172,7 +179,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
             total = np.zeros((2, len(key) + 1), U64)
             np.cumsum(mix(key), out=total[0, 1:])
             np.cumsum(mix(key ^ U64(GRAM_BASE)), out=total[1, 1:])
-            owner, signature = _segments(key, first, percent)
+            owner, signature = _segments(key, first, percent, segments)
             starts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.diff(first)),
@@ -194,7 +201,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
         F.col("rep").alias("a"), F.col("hub").alias("b"))
     groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     members = groups.join(sets.select("doc_id", F.col("n_shingles").alias("n")).dropDuplicates(["doc_id"]), "doc_id")
-    linked = _link_groups(docs, sets, members, size, percent)
+    linked = _link_groups(docs, members, size, percent, segments)
 
     reps = one.select(*copies, "rep").join(
         linked.select(F.col("node").alias("rep"), "component"), "rep", "left").select(
@@ -212,7 +219,7 @@ def _with_group(rows: DataFrame, table: DataFrame) -> DataFrame:
             .join(spread, ["group", "salt"], "left").drop("salt"))
 
 
-def _link_groups(docs: DataFrame, sets: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int, segments: int) -> DataFrame:
     """Components of the real links (``node``, ``component``) inside groups of candidates,
     given as ``doc_id``, ``group`` and the size ``n`` of the document's set."""
     spark = docs.sparkSession
@@ -221,19 +228,26 @@ def _link_groups(docs: DataFrame, sets: DataFrame, members: DataFrame, size: int
         for batch, texts in chunks(batches):
             key, first = shingle_sets(texts, size)
             packed = [key[a:b].tobytes() for a, b in zip(first, first[1:])]
+            owner, signature = _segments(key, first, percent, segments)
+            again = (batch.column("blocks").to_numpy() > 1)[owner]      # only large groups meet by segment again
+            owner, signature = owner[again], signature[again]
+            starts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "group", "n", "blocks", "block")), pa.array(packed, pa.binary())],
-                ["doc_id", "group", "n", "blocks", "block", "tokens"])
+                [*(batch.column(c) for c in ("doc_id", "group", "n", "blocks", "block")), pa.array(packed, pa.binary()),
+                 pa.ListArray.from_arrays(starts, pa.array(signature.view(np.int64)))],
+                ["doc_id", "group", "n", "blocks", "block", "tokens", "segments"])
 
     # Blocks are dealt before the texts come in, so only ids and sizes move for it.
-    large = members.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_TOKENS).cast("int").alias("blocks")).where("blocks > 1")
+    blocks = F.ceil(F.sum("n") / BLOCK_TOKENS).cast("int")
+    large = members.groupBy("group").agg(blocks.alias("blocks")).where("blocks > 1")
     members = _with_group(members, large).withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
         "block", F.pmod(F.xxhash64("doc_id", F.lit(2)), "blocks").cast("int"))
     path = scratch_path(spark, "candidates")
     # The candidates grow with the corpus, so they are never broadcast.
     (docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
      .select("text", "doc_id", "group", "n", "blocks", "block")
-     .mapInArrow(tokens, "doc_id long, group long, n long, blocks int, block int, tokens binary").write.parquet(path))
+     .mapInArrow(tokens, "doc_id long, group long, n long, blocks int, block int, tokens binary, segments array<long>")
+     .write.parquet(path))
     rows = spark.read.parquet(path)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -256,10 +270,8 @@ def _link_groups(docs: DataFrame, sets: DataFrame, members: DataFrame, size: int
     # Then documents of a large group meet again where different components share a
     # segment.  Segments with the same documents count once.
     found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    known = split.select("doc_id", "n").join(found, "doc_id", "left").select(
-        "doc_id", "n", F.coalesce("component", "doc_id").alias("known"))
-    met = known.join(sets.select("doc_id", "segments"), "doc_id").select(
-        "doc_id", "n", "known", F.explode("segments").alias("segment"))
+    met = split.select("doc_id", "n", "segments").join(found, "doc_id", "left").select(
+        "doc_id", "n", F.coalesce("component", "doc_id").alias("known"), F.explode("segments").alias("segment"))
     mixed = (met.groupBy("segment").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.sum("n").alias("n"),
                                         F.count("*").alias("docs"), F.bit_xor(F.xxhash64("doc_id")).alias("which"))
              .where("low < high").groupBy("docs", "n", "which").agg(F.min("segment").alias("segment"))
