@@ -28,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     path = scratch_path(spark, "near-copies")
-    similar_groups(docs).where("doc_id <> component_id").select("doc_id").write.parquet(path)
+    similar_groups(docs, segments=48).where("doc_id <> component_id").select("doc_id").write.parquet(path)
     return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
 
 
