@@ -27,6 +27,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         mark = kept.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         return kept, tuple(mark)
 
+    def pairs(edges: DataFrame, *found: tuple[str, str]) -> DataFrame:
+        """The columns named in ``found`` as rows ``a`` and ``b``, from one pass over ``edges``."""
+        made = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in found])
+        return edges.select(F.inline(made))
+
     def hang(edges: DataFrame) -> DataFrame:
         """Edges (a, b): every b of an a, and a itself, gets the smallest of them."""
         least = edges.groupBy("a").agg(F.min("b").alias("least"))
@@ -34,14 +39,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     edges, mark = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while mark[0]:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = hang(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        larger = hang(pairs(edges, ("a", "b"), ("b", "a"))).where("b > a").select(
+            F.col("b").alias("a"), F.col("least").alias("b"))
         star = hang(larger.where("a > b").distinct())
-        smaller = star.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-            star.select("a", F.col("least").alias("b")))
-        edges, now = stored(smaller)
+        edges, now = stored(pairs(star, ("b", "least"), ("a", "least")))
         if now == mark:
             break
         mark = now
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+    return pairs(edges, ("a", "b"), ("b", "b")).toDF("node", "component").distinct()

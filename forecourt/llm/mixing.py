@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.config import scratch_path
+from forecourt.config import checkpoint_root, scratch_path
 
 # A leaf's order is cut into so many slices, so that the running total of even
 # the largest leaf is taken over slices first and inside one slice afterwards.
@@ -40,6 +40,7 @@ def split_budget(leaves: DataFrame, levels: Sequence[str], supply: str,
     tokens don't count as its parents' supply.  ``total`` is a column that has the same
     value on every row.
     """
+    checkpoint_root(leaves.sparkSession)
     nodes = leaves.withColumn("budget", total.cast("double"))
     for depth in range(1, len(levels) + 1):
         nodes = nodes.where(_weight(F.concat_ws(SEPARATOR, *levels[:depth]), weights) > 0)
@@ -63,7 +64,8 @@ def split_budget(leaves: DataFrame, levels: Sequence[str], supply: str,
                         F.when(F.col("_spent"), 0.0).otherwise(F.col("_weight"))).over(family))
                     .select(*own, F.when(F.col("_spent"), F.col("_has")).otherwise(
                         F.greatest(F.lit(0.0), F.col("_left")) * F.col("_weight") / F.col("_open")).alias("budget")))
-        nodes = nodes.drop("budget").join(children, own)
+        # A node stands on both sides of the join, so without a cut each level doubles the plan.
+        nodes = nodes.drop("budget").join(children, own).checkpoint()
     return nodes
 
 
