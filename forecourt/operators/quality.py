@@ -145,13 +145,12 @@ def _rule_rows(table: str, df: DataFrame, key: str | None, not_null: list[str],
                accepted: dict[str, list[str]]) -> list[DataFrame]:
     """Assertion rows of one table.
 
-    With a ``key``, uniqueness and every NULL count come from one grouping by
-    the key: each group knows its row count and its NULL rows, and the groups
-    are then folded into totals.  Staged sales are already partitioned on
-    ``sale_id`` by their de-duplication, so that grouping adds no shuffle.
+    With a ``key``, all assertions come from one grouping by the key: each group
+    knows its row count, its NULL rows and its values that are not accepted, and
+    the groups are then folded into totals.  Staged sales are already partitioned
+    on ``sale_id`` by their de-duplication, so that grouping adds no shuffle.
     The totals are turned into rows with one ``stack``, so the table is read
-    once for all of them.  Accepted-value checks count distinct offending
-    values in a small grouping of their own.
+    once for all of them.
     """
     def as_rows(totals: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
         args = ", ".join(f"'{col}', '{rule}', CAST(coalesce(`{total}`, 0) AS BIGINT)"
@@ -160,27 +159,29 @@ def _rule_rows(table: str, df: DataFrame, key: str | None, not_null: list[str],
             f"stack({len(checks)}, {args}) AS (column_name, rule, failures)").select(
             F.lit(table).alias("table_name"), "column_name", "rule", "failures")
 
-    out = []
-    if key:
-        others = [c for c in not_null if c != key]
-        groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
-                                     *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}")
-                                       for c in others])
-        totals = groups.agg(
-            F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_dup_keys"),
-            F.sum(F.when(F.col(key).isNull(), F.col("_rows"))).alias(f"_null_{key}"),
-            *[F.sum(f"_null_{c}").alias(f"_null_{c}") for c in others])
-        out.append(as_rows(totals, [(key, "unique", "_dup_keys")]
-                           + [(c, "not_null", f"_null_{c}") for c in not_null]))
-    elif not_null:
-        totals = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null])
-        out.append(as_rows(totals, [(c, "not_null", f"_null_{c}") for c in not_null]))
-    for c, values in accepted.items():
-        totals = (df.where(F.col(c).isNotNull() & ~F.col(c).isin(values))
-                  .groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-                  .agg(F.count(F.lit(1)).alias("_bad_values")))
-        out.append(as_rows(totals, [(c, "accepted_values", "_bad_values")]))
-    return out
+    def refused(c: str) -> Column:
+        return F.when(~F.col(c).isin(accepted[c]), F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
+
+    nulls = [(c, "not_null", f"_null_{c}") for c in not_null]
+    if not key:
+        return [as_rows(df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in not_null]), nulls)]
+    others = [c for c in not_null if c != key]
+    groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
+                                 *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others],
+                                 *[F.collect_set(refused(c)).alias(f"_refused_{c}") for c in accepted])
+    # A group comes once for each value it may not have; its counts are taken from the first row.
+    first = F.lit(True)
+    if accepted:
+        groups = groups.select("*", F.posexplode_outer(F.concat(*[f"_refused_{c}" for c in accepted])).alias("_at", "_value"))
+        first = F.coalesce("_at", F.lit(0)) == 0
+    totals = groups.agg(
+        F.count_if(first & F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_dup_keys"),
+        F.sum(F.when(first & F.col(key).isNull(), F.col("_rows"))).alias(f"_null_{key}"),
+        *[F.sum(F.when(first, F.col(f"_null_{c}"))).alias(f"_null_{c}") for c in others],
+        *[F.count_distinct(F.when(F.col("_value.column") == c, F.col("_value.value"))).alias(f"_refused_{c}")
+          for c in accepted])
+    return [as_rows(totals, [(key, "unique", "_dup_keys"), *nulls,
+                             *[(c, "accepted_values", f"_refused_{c}") for c in accepted]])]
 
 
 def run_test_suite(stations: DataFrame, fuel: DataFrame, store: DataFrame,

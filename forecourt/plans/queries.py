@@ -336,10 +336,13 @@ def check_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_test_suite(spark: SparkSession, root: str) -> DataFrame:
+    # The staged sales serve their own assertions and the mart, so they are written once.
+    unused = ["transaction_date", "payment_method", "created_at"]
+    fuel, store = (jobs.copy_table(spark, staged.drop(*unused), scratch_path(spark, "staged"))
+                   for staged in (stg_fuel_sales(spark, root), stg_store_sales(spark, root)))
     return quality.run_test_suite(
-        _t(spark, root, "stations"), _t(spark, root, "fuel_sales"), _t(spark, root, "store_sales"),
-        stg_fuel_sales(spark, root), stg_store_sales(spark, root),
-        daily_station_performance(spark, root))
+        _t(spark, root, "stations"), _t(spark, root, "fuel_sales"), _t(spark, root, "store_sales"), fuel, store,
+        rollups.daily_station_performance(fuel, store, stg_stations(spark, root)))
 
 
 def check_column_limits(spark: SparkSession, root: str) -> DataFrame:

@@ -205,6 +205,17 @@ COLUMN_LIMITS: list[tuple[str, str, int]] = [
     ("dashboard_metrics", "metric_value", 255),
 ]
 
+PEOPLE_LIMITS: list[tuple[str, str, int]] = [
+    ("employees", "first_name", 50),
+    ("employees", "last_name", 50),
+    ("employees", "position", 50),
+    ("loyalty_customers", "email", 100),
+    ("loyalty_customers", "phone", 20),
+    ("loyalty_customers", "first_name", 50),
+    ("loyalty_customers", "last_name", 50),
+    ("loyalty_customers", "tier", 20),
+]
+
 # Column defaults applied when an insert omits the column.  ``"now"`` means the
 # load time passed in by the caller; every other omitted column is NULL.
 DEFAULTS: dict[str, dict[str, object]] = {
@@ -214,6 +225,9 @@ DEFAULTS: dict[str, dict[str, object]] = {
     "inventory": {"created_at": "now", "updated_at": "now"},
     "fuel_inventory": {"created_at": "now", "updated_at": "now"},
     "dashboard_metrics": {"updated_at": "now"},
+    "employees": {"is_active": True, "created_at": "now", "updated_at": "now"},
+    "employee_shifts": {"created_at": "now"},
+    "loyalty_customers": {"points_balance": 0, "tier": "Bronze", "created_at": "now", "updated_at": "now"},
 }
 
 # Foreign keys to the station dimension: (table, key column, row id column).
