@@ -7,9 +7,10 @@ of every prefix of a text, the last token is the longest vocabulary entry that e
 there and may follow the encoding of what comes before it.
 
 So the merges are compiled into a finite-state machine over bytes.  Its state is the
-longest end of the input that begins some token, which no token is longer than: that
-bounds the lookahead.  Each state lists the tokens that can end there.  States,
-transitions and the permitted neighbours are worked out when a text first needs them.
+longest end of the input that begins some token.  A later token begins within it, which
+bounds the lookahead: tokens before it that all ways to go on share are final, and given
+out.  Each state lists the tokens that can end there.  States, transitions and the permitted
+neighbours are worked out when a text first needs them.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from forecourt.llm.text_arrays import chunks
 # How a text is cut into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Bytes that are read before final tokens are looked for.
+WINDOW = 512
 # Pieces and neighbour pairs remembered by one worker; when full, it starts anew.
 REMEMBERED = 200_000
 
@@ -136,8 +139,12 @@ class Transducer:
                     break
                 same += 1
             del last[same + 1:], states[same + 1:]
-            state = states[-1]
+            state, ids, done = states[-1], [], 0
             for i in range(same, len(text)):
+                if i - done >= WINDOW and i % WINDOW == 0:
+                    final = self._final(last, range(i - len(ends[state][0]), i + 1), done)
+                    ids += self._read_back(last, final, done)
+                    done = final
                 after = moves.get(state << 8 | text[i])
                 state = self._move(state, text[i]) if after is None else after
                 states.append(state)
@@ -150,11 +157,26 @@ class Transducer:
                 else:
                     raise ValueError("the vocabulary is not one that joining in order of rank can make")
             before = text
-            ids, i = [], len(text)
-            while i:
-                ids.append(last[i])
-                i -= len(self.tokens[last[i]])
-            yield ids[::-1]
+            yield ids + self._read_back(last, len(text), done)
+
+    def _read_back(self, last: list[int], end: int, start: int) -> list[int]:
+        """The tokens between two places, from the last token before each place."""
+        ids = []
+        while end > start:
+            ids.append(last[end])
+            end -= len(self.tokens[last[end]])
+        return ids[::-1]
+
+    def _final(self, last: list[int], live: range, done: int) -> int:
+        """The last place where a token ends whichever of the ``live`` places the next begins at."""
+        shared = None
+        for place in live:
+            ends = {place}
+            while place > done:
+                place -= len(self.tokens[last[place]])
+                ends.add(place)
+            shared = ends if shared is None else shared & ends
+        return max(shared)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """The token ids of each text as little-endian unsigned 32-bit integers."""
@@ -184,9 +206,17 @@ def decode_stream(transducer: Transducer, parts: Iterable[bytes]) -> Iterator[st
 _ready: dict[tuple[int, int], Transducer] = {}
 
 
+def _transducer(key: tuple[int, int], lines: bytes) -> Transducer:
+    """Built once in each worker, so that it keeps what it remembers."""
+    if key not in _ready:
+        _ready.clear()
+        _ready[key] = Transducer({base64.b64decode(t): int(r) for t, r in map(bytes.split, lines.split(b"\n"))})
+    return _ready[key]
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], decode: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (binary, little-endian unsigned 32-bit)
-    for every document; with ``decode`` also ``decoded``, the bytes the ids stand
+    for every document; with ``decode`` also ``decoded``, the text that the ids stand
     for.  A null text counts as empty.  Whole texts are encoded, without special tokens.
 
     The vocabulary, whose size does not depend on the input, is sent to each worker.
@@ -194,23 +224,23 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], decode: bool = False)
     lines = b"\n".join(base64.b64encode(t) + b" %d" % r for t, r in ranks.items())
     key = (len(lines), hash(lines))
 
+    def slices(ids: bytes, size: int = 1 << 16) -> Iterator[bytes]:
+        return (ids[i:i + size] for i in range(0, len(ids), size))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _ready:
-            _ready.clear()
-            _ready[key] = Transducer({base64.b64decode(t): int(r) for t, r in map(bytes.split, lines.split(b"\n"))})
-        machine = _ready[key]
+        machine = _transducer(key, lines)
         for batch, _ in chunks(batches):
             ids = machine.encode(text or "" for text in batch.column(1).to_pylist())
             columns = [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
             names = ["doc_id", "n_tokens", "ids"]
             if decode:
-                columns.append(pa.array([machine.decode(x) for x in ids], pa.binary()))
+                columns.append(pa.array(["".join(decode_stream(machine, slices(x))) for x in ids], pa.string()))
                 names.append("decoded")
             yield pa.RecordBatch.from_arrays(columns, names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        encode, f"doc_id {kind}, n_tokens long, ids binary" + (", decoded binary" if decode else ""))
+        encode, f"doc_id {kind}, n_tokens long, ids binary" + (", decoded string" if decode else ""))
 
 
 def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:

@@ -147,11 +147,12 @@ def test_tokens_equal_the_reference_library(docs, texts):
     for r in byte_bpe.encode_texts(docs, ranks, decode=True).collect():
         ids = [int.from_bytes(r.ids[i:i + 4], "little") for i in range(0, len(r.ids), 4)]
         assert ids == known.encode_ordinary(texts[r.doc_id]) and r.n_tokens == len(ids)
-        assert bytes(r.decoded).decode() == texts[r.doc_id]
+        assert r.decoded == texts[r.doc_id]
     machine = byte_bpe.Transducer(ranks)
     rnd = random.Random(2)
     odd = ["".join(rnd.choices("abehinorst' 1é🙂\n", k=rnd.randrange(60))) for _ in range(3000)]
-    odd += ["a" * 3000, "<|endoftext|>", " \n\n x "]
+    odd += ["a" * 3000, "<|endoftext|>", " \n\n x ", " " * 2100 + "x", "é" * 1500, "thequickbrownfox" * 200]
+    odd += ["".join(rnd.choices("etaoinshrdlu", k=2600)) for _ in range(20)]
     coded = machine.encode(odd)
     assert [list(memoryview(c).cast("I")) if c else [] for c in coded] == [known.encode_ordinary(t) for t in odd]
     for ids, text in zip(coded, odd):
