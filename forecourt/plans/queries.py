@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.operators import (analytics, forecast, inventory, purchasing, quality, reports, rollups,
+from forecourt.operators import (analytics, breaks, forecast, inventory, purchasing, quality, reports, rollups,
                                  staging, synth)
 from forecourt.config import scratch_path
 from forecourt.functions.calendar import ntz
@@ -399,6 +399,17 @@ def station_day_outliers(spark: SparkSession, root: str) -> DataFrame:
                                           _t(spark, root, "stations"))
 
 
+def revenue_shifts(spark: SparkSession, root: str) -> DataFrame:
+    fuel, store = (_sold_between(_t(spark, root, name), HISTORY_START, HISTORY_END) for name in ("fuel_sales", "store_sales"))
+    combined = rollups.combine_daily_sales(rollups.daily_fuel(staging.stg_fuel_sales(fuel)),
+                                           rollups.shop_totals(staging.stg_store_sales(store)))
+    return breaks.revenue_shifts(combined, _t(spark, root, "stations"), HISTORY_START, HISTORY_END)
+
+
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    return breaks.feed_outages(_t(spark, root, "fuel_sales"), _t(spark, root, "store_sales"), HISTORY_START, HISTORY_END)
+
+
 def station_last_sale(spark: SparkSession, root: str) -> DataFrame:
     return analytics.station_last_sale(_t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
                                        _t(spark, root, "store_sales"), REPORT_NOW)
