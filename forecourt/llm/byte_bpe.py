@@ -140,22 +140,23 @@ class Transducer:
                 same += 1
             del last[same + 1:], states[same + 1:]
             state, ids, done = states[-1], [], 0
-            for i in range(same, len(text)):
-                if i - done >= WINDOW and i % WINDOW == 0:
-                    final = self._final(last, range(i - len(ends[state][0]), i + 1), done)
+            for begin in range(same, len(text), WINDOW):
+                if begin > same:
+                    final = self._final(last, range(begin - len(ends[state][0]), begin + 1), done)
                     ids += self._read_back(last, final, done)
                     done = final
-                after = moves.get(state << 8 | text[i])
-                state = self._move(state, text[i]) if after is None else after
-                states.append(state)
-                for token, length in ends[state][1]:
-                    left = last[i + 1 - length]
-                    free = allowed.get((left + 1) << 32 | token)
-                    if free or free is None and self._may_follow(left, token):
-                        last.append(token)
-                        break
-                else:
-                    raise ValueError("the vocabulary is not one that joining in order of rank can make")
+                for i in range(begin, min(begin + WINDOW, len(text))):
+                    after = moves.get(state << 8 | text[i])
+                    state = self._move(state, text[i]) if after is None else after
+                    states.append(state)
+                    for token, length in ends[state][1]:
+                        left = last[i + 1 - length]
+                        free = allowed.get((left + 1) << 32 | token)
+                        if free or free is None and self._may_follow(left, token):
+                            last.append(token)
+                            break
+                    else:
+                        raise ValueError("the vocabulary is not one that joining in order of rank can make")
             before = text
             yield ids + self._read_back(last, len(text), done)
 
