@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from forecourt.config import scratch_path
 from forecourt.llm.components import connected_components
 from forecourt.llm.text_arrays import GRAM_BASE, U64, Texts, chunks, grams, mix, spans, words_of
+from forecourt.sources.writes import remove_own_folder
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
@@ -39,7 +40,9 @@ CLASS_RATIO = 1.5
 BLOCK_TOKENS = 400_000
 FANOUT = 16
 SPREAD = 64                 # tasks that share the rows of a large group
-ALL = 1 << 31
+SLICES = 4                  # of all segments, searched one after the other
+
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,9 +64,8 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return key, np.searchsorted(doc, np.arange(len(texts) + 1))
 
 
-def _segments(key: np.ndarray, first: np.ndarray, percent: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Owner and signature of the first ``most`` segments, of which a set shares some with
-    any set it links to."""
+def _segments(key: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Owner and signature of all segments, of which a set shares some with any set it links to."""
     size = np.diff(first)
     owners, signatures = [], []
     own = np.ceil(np.log(np.maximum(size, 1)) / np.log(CLASS_RATIO) - 1e-9).astype(np.int64)
@@ -84,11 +86,11 @@ def _segments(key: np.ndarray, first: np.ndarray, percent: int, most: int) -> tu
         doc, part = doc[start], part[start]
         place = ((own + up)[doc] << 32 | part).astype(U64)
         filled = np.bincount(doc, minlength=len(size))
-        owners.append(doc[part < most])
-        signatures.append(mix(total + mix(place))[part < most])
+        owners.append(doc)
+        signatures.append(mix(total + mix(place)))
         # If so many segments are empty that only empty ones might agree, those count too.
         for d in np.flatnonzero(take & (many - filled >= many - differ)):
-            empty = np.setdiff1d(np.arange(min(many[d], most)), part[doc == d])
+            empty = np.setdiff1d(np.arange(many[d]), part[doc == d])
             owners.append(np.full(len(empty), d))
             signatures.append(mix(mix(((own[d] + up) << 32 | empty).astype(U64))))
     if not owners:
@@ -158,8 +160,18 @@ def tree_links(sets: list[np.ndarray], known: np.ndarray, percent: int) -> list[
     return found
 
 
-def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT,
-                   segments: int = ALL) -> DataFrame:
+def _write(rows: DataFrame, path: str) -> None:
+    """Write a table and remove the shuffle files that it took."""
+    conf = rows.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES)
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(REMOVE_SHUFFLES, before)
+
+
+def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id among the
     documents that links lead to, for every document.
 
@@ -167,9 +179,9 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
     has an empty set and links with nothing, not even its like.  Rows without an id
     stay alone.
 
-    With all ``segments`` of a set, which is the default, no link is lost.  A large set has
-    hundreds, and most of the work is to move them.  Each is equal with a chance over 0.4 in
-    two sets just at the threshold, so with the first 48 a link stays unseen once in 10**11.
+    All segments of a set are compared, so no link is lost.  A large set has hundreds, which
+    together outweigh its text.  They are searched in ``SLICES`` parts, one after the other, and
+    the shuffle files of a part are removed before the next begins.
     """
     spark = docs.sparkSession
 
@@ -179,7 +191,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
             total = np.zeros((2, len(key) + 1), U64)
             np.cumsum(mix(key), out=total[0, 1:])
             np.cumsum(mix(key ^ U64(GRAM_BASE)), out=total[1, 1:])
-            owner, signature = _segments(key, first, percent, segments)
+            owner, signature = _segments(key, first, percent)
             starts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.diff(first)),
@@ -194,14 +206,18 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
     copies = ["n_shingles", "set_a", "set_b"]
 
     filled = sets.where("n_shingles > 0 and doc_id is not null")
-    one = filled.groupBy(*copies).agg(F.min("doc_id").alias("rep"), F.min_by("segments", "doc_id").alias("segments"))
-    parts = one.select("rep", F.explode("segments").alias("segment"))
-    shared = parts.groupBy("segment").agg(F.min("rep").alias("hub"), F.max("rep").alias("other")).where("hub < other")
-    near = parts.join(shared.select("segment", "hub"), "segment").where("rep <> hub").select(
-        F.col("rep").alias("a"), F.col("hub").alias("b"))
-    groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    one = filled.groupBy(*copies).agg(F.min("doc_id").alias("rep"))
+    path = scratch_path(spark, "near")
+    for part in range(SLICES):
+        own = F.filter("segments", lambda s: F.pmod(s, F.lit(SLICES)) == part)
+        parts = filled.groupBy(*copies).agg(F.min("doc_id").alias("rep"), F.min_by(own, "doc_id").alias("own")).select(
+            "rep", F.explode("own").alias("segment"))
+        shared = parts.groupBy("segment").agg(F.min("rep").alias("hub"), F.max("rep").alias("other")).where("hub < other")
+        _write(parts.join(shared.select("segment", "hub"), "segment").where("rep <> hub").select(
+            F.col("rep").alias("a"), F.col("hub").alias("b")).distinct(), f"{path}/part={part}")
+    groups = connected_components(spark.read.parquet(path).select("a", "b")).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     members = groups.join(sets.select("doc_id", F.col("n_shingles").alias("n")).dropDuplicates(["doc_id"]), "doc_id")
-    linked = _link_groups(docs, members, size, percent, segments)
+    linked = _link_groups(docs, members, size, percent)
 
     reps = one.select(*copies, "rep").join(
         linked.select(F.col("node").alias("rep"), "component"), "rep", "left").select(
@@ -219,7 +235,7 @@ def _with_group(rows: DataFrame, table: DataFrame) -> DataFrame:
             .join(spread, ["group", "salt"], "left").drop("salt"))
 
 
-def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int, segments: int) -> DataFrame:
+def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Components of the real links (``node``, ``component``) inside groups of candidates,
     given as ``doc_id``, ``group`` and the size ``n`` of the document's set."""
     spark = docs.sparkSession
@@ -228,7 +244,7 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int, s
         for batch, texts in chunks(batches):
             key, first = shingle_sets(texts, size)
             packed = [key[a:b].tobytes() for a, b in zip(first, first[1:])]
-            owner, signature = _segments(key, first, percent, segments)
+            owner, signature = _segments(key, first, percent)
             again = (batch.column("blocks").to_numpy() > 1)[owner]      # only large groups meet by segment again
             owner, signature = owner[again], signature[again]
             starts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
@@ -244,10 +260,10 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int, s
         "block", F.pmod(F.xxhash64("doc_id", F.lit(2)), "blocks").cast("int"))
     path = scratch_path(spark, "candidates")
     # The candidates grow with the corpus, so they are never broadcast.
-    (docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
-     .select("text", "doc_id", "group", "n", "blocks", "block")
-     .mapInArrow(tokens, "doc_id long, group long, n long, blocks int, block int, tokens binary, segments array<long>")
-     .write.parquet(path))
+    _write(docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+           .select("text", "doc_id", "group", "n", "blocks", "block")
+           .mapInArrow(tokens, "doc_id long, group long, n long, blocks int, block int, tokens binary, segments array<long>"),
+           path)
     rows = spark.read.parquet(path)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -260,11 +276,12 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int, s
     everywhere = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     first = (rows.select("group", F.explode(everywhere).alias("task"), "doc_id", F.col("doc_id").alias("known"), "tokens")
              .groupBy("group", "task").applyInArrow(compare, "a long, b long"))
-    path = scratch_path(spark, "found")
-    first.write.parquet(path)
-    links = spark.read.parquet(path)
+    found_path = scratch_path(spark, "found")
+    _write(first, found_path)
+    links = spark.read.parquet(found_path)
     split = rows.where("blocks > 1")
     if split.isEmpty():
+        remove_own_folder(spark, path)
         return connected_components(links)
 
     # Then documents of a large group meet again where different components share a
@@ -286,4 +303,6 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int, s
                      F.greatest("part", "other").alias("high")).distinct()
              .join(split.select("doc_id", "tokens"), "doc_id"))
     rest = tasks.groupBy("pack", "low", "high").applyInArrow(compare, "a long, b long")
-    return connected_components(links.unionByName(rest))
+    linked = connected_components(links.unionByName(rest))      # stored, so the candidates have served
+    remove_own_folder(spark, path)
+    return linked
