@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from forecourt.config import scratch_path
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def write_lean(rows: DataFrame, path: str) -> None:
+    """Write a table and remove the shuffle files that it took."""
+    conf = rows.sparkSession.conf
+    before = conf.get(REMOVE_SHUFFLES)
+    conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(REMOVE_SHUFFLES, before)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node it is linked to, directly or
@@ -22,7 +35,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def stored(edges: DataFrame) -> tuple[DataFrame, tuple]:
         path = scratch_path(spark, "links")
-        edges.where("a > b").distinct().write.parquet(path)
+        write_lean(edges.where("a > b").distinct(), path)
         kept = spark.read.parquet(path)
         mark = kept.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         return kept, tuple(mark)

@@ -24,11 +24,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forecourt.config import scratch_path
-from forecourt.llm.components import connected_components
+from forecourt.llm.components import connected_components, write_lean
 from forecourt.llm.text_arrays import GRAM_BASE, U64, Texts, chunks, grams, mix, spans, words_of
 from forecourt.sources.writes import remove_own_folder
 
@@ -42,7 +42,6 @@ FANOUT = 16
 SPREAD = 64                 # tasks that share the rows of a large group
 SLICES = 4                  # of all segments, searched one after the other
 
-REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,17 +159,6 @@ def tree_links(sets: list[np.ndarray], known: np.ndarray, percent: int) -> list[
     return found
 
 
-def _write(rows: DataFrame, path: str) -> None:
-    """Write a table and remove the shuffle files that it took."""
-    conf = rows.sparkSession.conf
-    before = conf.get(REMOVE_SHUFFLES)
-    conf.set(REMOVE_SHUFFLES, "true")
-    try:
-        rows.write.parquet(path)
-    finally:
-        conf.set(REMOVE_SHUFFLES, before)
-
-
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id among the
     documents that links lead to, for every document.
@@ -209,13 +197,14 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
     one = filled.groupBy(*copies).agg(F.min("doc_id").alias("rep"))
     path = scratch_path(spark, "near")
     for part in range(SLICES):
-        own = F.filter("segments", lambda s: F.pmod(s, F.lit(SLICES)) == part)
-        parts = filled.groupBy(*copies).agg(F.min("doc_id").alias("rep"), F.min_by(own, "doc_id").alias("own")).select(
-            "rep", F.explode("own").alias("segment"))
+        parts = (filled.groupBy(*copies)
+                 .agg(F.min("doc_id").alias("rep"), F.min_by(_slice("segments", part), "doc_id").alias("own"))
+                 .select("rep", F.explode("own").alias("segment")))
         shared = parts.groupBy("segment").agg(F.min("rep").alias("hub"), F.max("rep").alias("other")).where("hub < other")
-        _write(parts.join(shared.select("segment", "hub"), "segment").where("rep <> hub").select(
+        write_lean(parts.join(shared.select("segment", "hub"), "segment").where("rep <> hub").select(
             F.col("rep").alias("a"), F.col("hub").alias("b")).distinct(), f"{path}/part={part}")
-    groups = connected_components(spark.read.parquet(path).select("a", "b")).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
+    near = spark.read.parquet(path).select("a", "b")
+    groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     members = groups.join(sets.select("doc_id", F.col("n_shingles").alias("n")).dropDuplicates(["doc_id"]), "doc_id")
     linked = _link_groups(docs, members, size, percent)
 
@@ -235,6 +224,28 @@ def _with_group(rows: DataFrame, table: DataFrame) -> DataFrame:
             .join(spread, ["group", "salt"], "left").drop("salt"))
 
 
+def _slice(segments: str, number: int) -> Column:
+    """The segments of an array that belong to one of the ``SLICES`` parts of all."""
+    return F.filter(segments, lambda s: F.pmod(s, F.lit(SLICES)) == number)
+
+
+def _meet_again(met: DataFrame, split: DataFrame, packs: int) -> GroupedData:
+    """Documents of ``split`` with their tokens, grouped into tasks in which all documents
+    meet that share a segment but are not ``known`` to be linked."""
+    mixed = (met.groupBy("segment").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.sum("n").alias("n"),
+                                        F.count("*").alias("docs"), F.bit_xor(F.xxhash64("doc_id")).alias("which"))
+             .where("low < high").groupBy("docs", "n", "which").agg(F.min("segment").alias("segment"))
+             .select("segment", F.ceil(F.col("n") / BLOCK_TOKENS).cast("int").alias("parts")))
+    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int")
+    pack = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("segment"), F.lit(packs))).otherwise(F.col("segment"))
+    tasks = (met.select("doc_id", "known", "segment").join(mixed, "segment").withColumn("part", part)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("doc_id", "known", pack.alias("pack"), F.least("part", "other").alias("low"),
+                     F.greatest("part", "other").alias("high")).distinct()
+             .join(split.select("doc_id", "tokens"), "doc_id"))
+    return tasks.groupBy("pack", "low", "high")
+
+
 def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Components of the real links (``node``, ``component``) inside groups of candidates,
     given as ``doc_id``, ``group`` and the size ``n`` of the document's set."""
@@ -260,10 +271,11 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
         "block", F.pmod(F.xxhash64("doc_id", F.lit(2)), "blocks").cast("int"))
     path = scratch_path(spark, "candidates")
     # The candidates grow with the corpus, so they are never broadcast.
-    _write(docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
-           .select("text", "doc_id", "group", "n", "blocks", "block")
-           .mapInArrow(tokens, "doc_id long, group long, n long, blocks int, block int, tokens binary, segments array<long>"),
-           path)
+    write_lean(
+        docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+        .select("text", "doc_id", "group", "n", "blocks", "block")
+        .mapInArrow(tokens, "doc_id long, group long, n long, blocks int, block int, tokens binary, segments array<long>"),
+        path)
     rows = spark.read.parquet(path)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -277,7 +289,7 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     first = (rows.select("group", F.explode(everywhere).alias("task"), "doc_id", F.col("doc_id").alias("known"), "tokens")
              .groupBy("group", "task").applyInArrow(compare, "a long, b long"))
     found_path = scratch_path(spark, "found")
-    _write(first, found_path)
+    write_lean(first, found_path)
     links = spark.read.parquet(found_path)
     split = rows.where("blocks > 1")
     if split.isEmpty():
@@ -287,22 +299,15 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     # Then documents of a large group meet again where different components share a
     # segment.  Segments with the same documents count once.
     found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    met = split.select("doc_id", "n", "segments").join(found, "doc_id", "left").select(
-        "doc_id", "n", F.coalesce("component", "doc_id").alias("known"), F.explode("segments").alias("segment"))
-    mixed = (met.groupBy("segment").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.sum("n").alias("n"),
-                                        F.count("*").alias("docs"), F.bit_xor(F.xxhash64("doc_id")).alias("which"))
-             .where("low < high").groupBy("docs", "n", "which").agg(F.min("segment").alias("segment"))
-             .select("segment", F.ceil(F.col("n") / BLOCK_TOKENS).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int")
+    every = split.select("doc_id", "n", "segments").join(found, "doc_id", "left").select(
+        "doc_id", "n", F.coalesce("component", "doc_id").alias("known"), "segments")
     # Small segments are compared many at once: a document has several mixed ones.
-    packs = 1 + 16 * split.agg(F.sum("n")).first()[0] // BLOCK_TOKENS
-    pack = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("segment"), F.lit(packs))).otherwise(F.col("segment"))
-    tasks = (met.select("doc_id", "known", "segment").join(mixed, "segment").withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("doc_id", "known", pack.alias("pack"), F.least("part", "other").alias("low"),
-                     F.greatest("part", "other").alias("high")).distinct()
-             .join(split.select("doc_id", "tokens"), "doc_id"))
-    rest = tasks.groupBy("pack", "low", "high").applyInArrow(compare, "a long, b long")
+    packs = 1 + 16 * split.agg(F.sum("n")).first()[0] // BLOCK_TOKENS // SLICES
+    rest_path = scratch_path(spark, "rest")
+    for slice_ in range(SLICES):
+        write_lean(_meet_again(every.select("doc_id", "n", "known", F.explode(_slice("segments", slice_)).alias("segment")),
+                               split, packs).applyInArrow(compare, "a long, b long"), f"{rest_path}/part={slice_}")
+    rest = spark.read.schema("a long, b long").parquet(*[f"{rest_path}/part={n}" for n in range(SLICES)])
     linked = connected_components(links.unionByName(rest))      # stored, so the candidates have served
     remove_own_folder(spark, path)
     return linked
