@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
-from forecourt.operators import (analytics, breaks, forecast, inventory, purchasing, quality, reports, rollups,
+from forecourt.operators import (analytics, breaks, forecast, inventory, purchasing, quality, refunds, reports, rollups,
                                  staging, synth)
 from forecourt.config import scratch_path
 from forecourt.functions.calendar import ntz
@@ -410,6 +410,10 @@ def feed_outages(spark: SparkSession, root: str) -> DataFrame:
     return breaks.feed_outages(_t(spark, root, "fuel_sales"), _t(spark, root, "store_sales"), HISTORY_START, HISTORY_END)
 
 
+def refund_matches(spark: SparkSession, root: str) -> DataFrame:
+    return refunds.refund_matches(_t(spark, root, "fuel_sales"), _t(spark, root, "store_sales"))
+
+
 def station_last_sale(spark: SparkSession, root: str) -> DataFrame:
     return analytics.station_last_sale(_t(spark, root, "stations"), _t(spark, root, "fuel_sales"),
                                        _t(spark, root, "store_sales"), REPORT_NOW)
