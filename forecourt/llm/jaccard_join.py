@@ -5,8 +5,9 @@ Two documents link when the Jaccard likeness of their sets of distinct shingles
 
 1. *Copies.*  Documents with equal sets become one representative.
 2. *Who can meet.*  A set is cut by hash into so many segments that two sets above
-   the threshold must have an equal one.  Only documents with a segment in common
-   are candidates; the groups that they form are handled apart from each other.
+   the threshold must have several equal ones, so the smallest need no comparison.
+   Only documents with a segment in common are candidates; the groups that they form
+   are handled apart from each other.
 3. *Signature trees.*  Inside a group, sets are bitmaps over the tokens that occur
    there at least twice.  A tree joins the bitmaps of documents of similar size by
    OR and keeps their range of sizes.  The tree is traversed against itself, and a
@@ -16,6 +17,7 @@ Two documents link when the Jaccard likeness of their sets of distinct shingles
 A group too large for one task is split into blocks.  Each block is first compared
 with one common block, which links most copies.  Documents that are still apart but
 have a segment in common are then compared segment by segment, so no link is lost.
+Counts of their shingles by hash show beforehand which of them differ too much to link.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import scratch_path
@@ -41,6 +43,7 @@ BLOCK_TOKENS = 400_000
 FANOUT = 16
 SPREAD = 64                 # tasks that share the rows of a large group
 SLICES = 4                  # of all segments, searched one after the other
+BINS = 256                  # counts by which sets are compared before their texts
 
 
 
@@ -74,19 +77,24 @@ def _segments(key: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndar
         smallest = np.floor(CLASS_RATIO ** (own + up - 1) + 1e-6) + 1
         take = (size > 0) & ((up == 0) | (100 * size >= percent * smallest))
         differ = np.floor((100 - percent) * 2 * largest / (100 + percent) + 1e-9).astype(np.int64)
-        many = np.where(differ == 0, 1, differ + 2 + differ // 7)
+        many = np.where(differ == 0, 1, differ + 2 + differ // 3)
         doc = np.repeat(np.arange(len(size)), np.where(take, size, 0))
         mine = key[np.repeat(take, size)]
         if not len(mine):
             continue
         part = ((mine >> U64(32)) * many[doc].astype(U64) >> U64(32)).astype(np.int64)
         start = np.flatnonzero(np.r_[True, (part[1:] != part[:-1]) | (doc[1:] != doc[:-1])])
-        total = np.add.reduceat(mix(mine), start)
+        total, length = np.add.reduceat(mix(mine), start), np.diff(start, append=len(mine))
         doc, part = doc[start], part[start]
         place = ((own + up)[doc] << 32 | part).astype(U64)
         filled = np.bincount(doc, minlength=len(size))
-        owners.append(doc)
-        signatures.append(mix(total + mix(place)))
+        signature = mix(total + mix(place))
+        # Linked sets have ``many - differ`` equal segments or more.  In an order that both share, the first
+        # of these is among the first ``differ + 1`` of each.  Long segments lead: few other sets have them.
+        order = np.lexsort((signature, -length, doc))
+        order = order[np.arange(len(doc)) - (np.cumsum(filled) - filled)[doc] <= differ[doc]]
+        owners.append(doc[order])
+        signatures.append(signature[order])
         # If so many segments are empty that only empty ones might agree, those count too.
         for d in np.flatnonzero(take & (many - filled >= many - differ)):
             empty = np.setdiff1d(np.arange(many[d]), part[doc == d])
@@ -159,6 +167,33 @@ def tree_links(sets: list[np.ndarray], known: np.ndarray, percent: int) -> list[
     return found
 
 
+def bin_counts(key: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many shingles of each set have each remainder modulo ``BINS``, up to 255."""
+    doc = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    counts = np.bincount(doc * BINS + (key % U64(BINS)).astype(np.int64), minlength=(len(first) - 1) * BINS)
+    return np.minimum(counts, 255).astype(np.uint8).reshape(-1, BINS)
+
+
+def may_link(counts: np.ndarray, size: np.ndarray, known: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may link to one with another value of ``known``.  Two sets differ in at
+    least as many shingles as their counts do, so a set that links is never left out."""
+    order = np.argsort(size, kind="stable")
+    counts, size, known = counts[order], size[order], known[order]
+    end = np.searchsorted(percent * size, 100 * size, "right")
+    may = np.zeros(len(size), bool)
+    for i in range(len(size)):
+        others = i + 1 + np.flatnonzero(known[i + 1:end[i]] != known[i])
+        if len(others):
+            there = counts[others]
+            differ = (np.maximum(there, counts[i]) - np.minimum(there, counts[i])).sum(1, dtype=np.int64)
+            near = others[(100 + percent) * differ <= (100 - percent) * (size[i] + size[others])]
+            may[near] = True
+            may[i] |= len(near) > 0
+    found = np.zeros(len(size), bool)
+    found[order] = may
+    return found
+
+
 def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MIN_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id among the
     documents that links lead to, for every document.
@@ -167,9 +202,10 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
     has an empty set and links with nothing, not even its like.  Rows without an id
     stay alone.
 
-    All segments of a set are compared, so no link is lost.  A large set has hundreds, which
-    together outweigh its text.  They are searched in ``SLICES`` parts, one after the other, and
-    the shuffle files of a part are removed before the next begins.
+    All segments that a link may need are compared, so none is lost.  A large set has hundreds,
+    which together weigh as much as its text.  They are searched in ``SLICES`` parts, one after the
+    other, and the shuffle files of a part are removed before the next begins.  The segments
+    themselves are removed after the search.
     """
     spark = docs.sparkSession
 
@@ -187,22 +223,26 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
                  pa.ListArray.from_arrays(starts, pa.array(signature.view(np.int64)))],
                 ["doc_id", "n_shingles", "set_a", "set_b", "segments"])
 
-    path = scratch_path(spark, "sets")
+    signed_path, path = scratch_path(spark, "segments"), scratch_path(spark, "sets")
     docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_a long, set_b long, segments array<long>").write.parquet(path)
+        sign, "doc_id long, n_shingles long, set_a long, set_b long, segments array<long>").write.parquet(signed_path)
+    signed = spark.read.parquet(signed_path)
+    signed.drop("segments").write.parquet(path)
     sets = spark.read.parquet(path)
     copies = ["n_shingles", "set_a", "set_b"]
 
-    filled = sets.where("n_shingles > 0 and doc_id is not null")
+    has_set = "n_shingles > 0 and doc_id is not null"
+    filled = sets.where(has_set)
     one = filled.groupBy(*copies).agg(F.min("doc_id").alias("rep"))
     path = scratch_path(spark, "near")
     for part in range(SLICES):
-        parts = (filled.groupBy(*copies)
+        parts = (signed.where(has_set).groupBy(*copies)
                  .agg(F.min("doc_id").alias("rep"), F.min_by(_slice("segments", part), "doc_id").alias("own"))
                  .select("rep", F.explode("own").alias("segment")))
         shared = parts.groupBy("segment").agg(F.min("rep").alias("hub"), F.max("rep").alias("other")).where("hub < other")
         write_lean(parts.join(shared.select("segment", "hub"), "segment").where("rep <> hub").select(
             F.col("rep").alias("a"), F.col("hub").alias("b")).distinct(), f"{path}/part={part}")
+    remove_own_folder(spark, signed_path)
     near = spark.read.parquet(path).select("a", "b")
     groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
     members = groups.join(sets.select("doc_id", F.col("n_shingles").alias("n")).dropDuplicates(["doc_id"]), "doc_id")
@@ -229,21 +269,19 @@ def _slice(segments: str, number: int) -> Column:
     return F.filter(segments, lambda s: F.pmod(s, F.lit(SLICES)) == number)
 
 
-def _meet_again(met: DataFrame, split: DataFrame, packs: int) -> GroupedData:
-    """Documents of ``split`` with their tokens, grouped into tasks in which all documents
-    meet that share a segment but are not ``known`` to be linked."""
+def _meetings(met: DataFrame, packs: int) -> DataFrame:
+    """Tasks (``pack``, ``low``, ``high``) in which all documents meet that share a segment
+    but are not ``known`` to be linked."""
     mixed = (met.groupBy("segment").agg(F.min("known").alias("low"), F.max("known").alias("high"), F.sum("n").alias("n"),
                                         F.count("*").alias("docs"), F.bit_xor(F.xxhash64("doc_id")).alias("which"))
              .where("low < high").groupBy("docs", "n", "which").agg(F.min("segment").alias("segment"))
              .select("segment", F.ceil(F.col("n") / BLOCK_TOKENS).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts").cast("int")
     pack = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("segment"), F.lit(packs))).otherwise(F.col("segment"))
-    tasks = (met.select("doc_id", "known", "segment").join(mixed, "segment").withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("doc_id", "known", pack.alias("pack"), F.least("part", "other").alias("low"),
-                     F.greatest("part", "other").alias("high")).distinct()
-             .join(split.select("doc_id", "tokens"), "doc_id"))
-    return tasks.groupBy("pack", "low", "high")
+    return (met.select("doc_id", "known", "segment").join(mixed, "segment").withColumn("part", part)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select("doc_id", "known", pack.alias("pack"), F.least("part", "other").alias("low"),
+                    F.greatest("part", "other").alias("high")).distinct())
 
 
 def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
@@ -251,18 +289,18 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     given as ``doc_id``, ``group`` and the size ``n`` of the document's set."""
     spark = docs.sparkSession
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def resign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             key, first = shingle_sets(texts, size)
-            packed = [key[a:b].tobytes() for a, b in zip(first, first[1:])]
             owner, signature = _segments(key, first, percent)
-            again = (batch.column("blocks").to_numpy() > 1)[owner]      # only large groups meet by segment again
-            owner, signature = owner[again], signature[again]
+            large = batch.column("blocks").to_numpy() > 1               # only large groups meet by segment again
+            owner, signature = (a[large[owner]] for a in (owner, signature))
+            counts = [c.tobytes() if again else None for c, again in zip(bin_counts(key, first), large)]
             starts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "group", "n", "blocks", "block")), pa.array(packed, pa.binary()),
-                 pa.ListArray.from_arrays(starts, pa.array(signature.view(np.int64)))],
-                ["doc_id", "group", "n", "blocks", "block", "tokens", "segments"])
+                [*(batch.column(c) for c in ("text", "doc_id", "group", "blocks", "block")), pa.array(np.diff(first)),
+                 pa.array(counts, pa.binary()), pa.ListArray.from_arrays(starts, pa.array(signature.view(np.int64)))],
+                ["text", "doc_id", "group", "blocks", "block", "n", "counts", "segments"])
 
     # Blocks are dealt before the texts come in, so only ids and sizes move for it.
     blocks = F.ceil(F.sum("n") / BLOCK_TOKENS).cast("int")
@@ -270,23 +308,34 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     members = _with_group(members, large).withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
         "block", F.pmod(F.xxhash64("doc_id", F.lit(2)), "blocks").cast("int"))
     path = scratch_path(spark, "candidates")
-    # The candidates grow with the corpus, so they are never broadcast.
+    # The candidates grow with the corpus, so they are never broadcast.  They keep their texts,
+    # which take less room than the hashes of their shingles.
     write_lean(
         docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
-        .select("text", "doc_id", "group", "n", "blocks", "block")
-        .mapInArrow(tokens, "doc_id long, group long, n long, blocks int, block int, tokens binary, segments array<long>"),
+        .select("text", "doc_id", "group", "blocks", "block")
+        .mapInArrow(resign, "text string, doc_id long, group long, blocks int, block int, n long, counts binary, "
+                            "segments array<long>"),
         path)
     rows = spark.read.parquet(path)
 
     def compare(table: pa.Table) -> pa.Table:
         doc, known = (table.column(c).to_numpy() for c in ("doc_id", "known"))
-        pairs = tree_links([np.frombuffer(t, U64) for t in table.column("tokens").to_pylist()], known, percent)
+        sets = []
+        for _, texts in chunks(table.to_batches()):
+            key, first = shingle_sets(texts, size)
+            sets += [key[a:b] for a, b in zip(first, first[1:])]
+        pairs = tree_links(sets, known, percent)
         return pa.table({"a": pa.array([doc[a] for a, _ in pairs], pa.int64()),
                          "b": pa.array([doc[b] for _, b in pairs], pa.int64())})
 
+    def near_enough(table: pa.Table) -> pa.Table:
+        counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.uint8).reshape(-1, BINS)
+        may = may_link(counts, table.column("n").to_numpy(), table.column("known").to_numpy(), percent)
+        return table.drop_columns(["n", "counts"]).filter(pa.array(may))
+
     # First every block by itself and with block 0 of its group.
     everywhere = F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    first = (rows.select("group", F.explode(everywhere).alias("task"), "doc_id", F.col("doc_id").alias("known"), "tokens")
+    first = (rows.select("group", F.explode(everywhere).alias("task"), "doc_id", F.col("doc_id").alias("known"), "text")
              .groupBy("group", "task").applyInArrow(compare, "a long, b long"))
     found_path = scratch_path(spark, "found")
     write_lean(first, found_path)
@@ -297,16 +346,21 @@ def _link_groups(docs: DataFrame, members: DataFrame, size: int, percent: int) -
         return connected_components(links)
 
     # Then documents of a large group meet again where different components share a
-    # segment.  Segments with the same documents count once.
+    # segment.  Segments with the same documents count once.  Who meets is stored before the
+    # texts come in, so the shuffle files of both steps never lie side by side.
     found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    every = split.select("doc_id", "n", "segments").join(found, "doc_id", "left").select(
-        "doc_id", "n", F.coalesce("component", "doc_id").alias("known"), "segments")
     # Small segments are compared many at once: a document has several mixed ones.
     packs = 1 + 16 * split.agg(F.sum("n")).first()[0] // BLOCK_TOKENS // SLICES
     rest_path = scratch_path(spark, "rest")
     for slice_ in range(SLICES):
-        write_lean(_meet_again(every.select("doc_id", "n", "known", F.explode(_slice("segments", slice_)).alias("segment")),
-                               split, packs).applyInArrow(compare, "a long, b long"), f"{rest_path}/part={slice_}")
+        met = (split.select("doc_id", "n", _slice("segments", slice_).alias("segments")).join(found, "doc_id", "left")
+               .select("doc_id", "n", F.coalesce("component", "doc_id").alias("known"), F.explode("segments").alias("segment")))
+        tasks_path = scratch_path(spark, "meetings")
+        write_lean(_meetings(met, packs).join(split.select("doc_id", "n", "counts"), "doc_id").groupBy("pack", "low", "high")
+                   .applyInArrow(near_enough, "doc_id long, known long, pack long, low int, high int"), tasks_path)
+        tasks = spark.read.parquet(tasks_path).join(split.select("doc_id", "text"), "doc_id")
+        write_lean(tasks.groupBy("pack", "low", "high").applyInArrow(compare, "a long, b long"), f"{rest_path}/part={slice_}")
+        remove_own_folder(spark, tasks_path)
     rest = spark.read.schema("a long, b long").parquet(*[f"{rest_path}/part={n}" for n in range(SLICES)])
     linked = connected_components(links.unionByName(rest))      # stored, so the candidates have served
     remove_own_folder(spark, path)

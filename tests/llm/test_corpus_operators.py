@@ -9,12 +9,15 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from forecourt import config
 from forecourt.llm import (byte_bpe, fingerprints, hashed_features, jaccard_join, language, mixing, quality, queries,
                            repeats, revisits, sharding, substring_dedup, suffix_dedup)
+from forecourt.sources.writes import path_exists
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, slot string, _weight int"
@@ -99,6 +102,30 @@ def test_groups_larger_than_a_block_stay_whole(docs, monkeypatch):
     assert sorted(map(tuple, jaccard_join.similar_groups(docs, 3, 90).collect())) == whole
 
 
+def test_segments_and_candidates_leave_the_scratch_folder(spark, docs, monkeypatch):
+    made = []
+    monkeypatch.setattr(jaccard_join, "scratch_path", lambda *a: made.append(config.scratch_path(*a)) or made[-1])
+    jaccard_join.similar_groups(docs, 3, 90).count()
+    left = [spark.read.option("recursiveFileLookup", "true").parquet(p).columns for p in made if path_exists(spark, p)]
+    assert left and not {"segments", "tokens", "text"} & {c for columns in left for c in columns}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_share_a_segment_and_pass_the_counts(percent):
+    rnd = np.random.default_rng(percent)
+    for size in [1, 2, 3, 5, 9, 20, 60, 300, 1500] * 8:
+        one = rnd.integers(0, 1 << 64, size, np.uint64)
+        gone = rnd.integers(0, size * (100 - percent) // 100 + 1)            # the rest is enough for a link
+        more = (100 * (size - gone) - percent * size) // percent
+        two = np.concatenate([one[gone:], rnd.integers(0, 1 << 64, more, np.uint64)])
+        key, first = np.concatenate([np.sort(one), np.sort(two)]), np.array([0, size, size + len(two)])
+        owner, signature = jaccard_join._segments(key, first, percent)
+        assert set(signature[owner == 0]) & set(signature[owner == 1])
+        counts = jaccard_join.bin_counts(key, first)
+        assert jaccard_join.may_link(counts, np.diff(first), np.array([7, 8]), percent).all()
+        assert not jaccard_join.may_link(counts, np.diff(first), np.array([7, 7]), percent).any()
+
+
 @pytest.mark.parametrize("cut,size", [(substring_dedup.remove_substrings, 13), (suffix_dedup.remove_passages, 50),
                                       (suffix_dedup.remove_passages, 13)])
 def test_repeated_windows_are_cut(docs, texts, empty, cut, size):
