@@ -1,14 +1,19 @@
 """Link documents that share most of their word n-grams, and group what is linked.
 
 Two documents link when the Jaccard likeness of their sets of distinct shingles
-(n consecutive words) reaches a threshold.  The work has three steps.
+(n consecutive words) reaches a threshold.  The work has four steps.
 
 1. *Copies.*  Documents with equal sets become one representative.
-2. *Who can meet.*  A set is cut by hash into so many segments that two sets above
+2. *Who can link.*  A set has most of its shingles in common with any set it links to.
+   So a set with too many shingles that no other set has links with nothing.  A part of
+   all shingles, chosen by hash, shows this for most sets, and all shingles for the rest.
+   What remains are near copies and little else, so passages that many documents share
+   do not chain the corpus together in the next step.
+3. *Who can meet.*  A set is cut by hash into so many segments that two sets above
    the threshold must have several equal ones, so the smallest need no comparison.
    Only documents with a segment in common are candidates; the groups that they form
    are handled apart from each other.
-3. *Signature trees.*  Inside a group, sets are bitmaps over the tokens that occur
+4. *Signature trees.*  Inside a group, sets are bitmaps over the tokens that occur
    there at least twice.  A tree joins the bitmaps of documents of similar size by
    OR and keeps their range of sizes.  The tree is traversed against itself, and a
    pair of nodes is dropped when the overlap its bitmaps allow is too small for its
@@ -46,7 +51,6 @@ SLICES = 4                  # of all segments, searched one after the other
 BINS = 256                  # counts by which sets are compared before their texts
 
 
-
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles (hashes, sorted) of each text, and where each text's begin.
     A text with fewer than ``size`` words has one shingle, all its words."""
@@ -202,51 +206,67 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
     has an empty set and links with nothing, not even its like.  Rows without an id
     stay alone.
 
-    All segments that a link may need are compared, so none is lost.  A large set has hundreds,
-    which together weigh as much as its text.  They are searched in ``SLICES`` parts, one after the
-    other, and the shuffle files of a part are removed before the next begins.  The segments
-    themselves are removed after the search.
+    Every shingle and segment that a link may need is compared, so no link is lost.  Segments
+    are searched in ``SLICES`` parts, one after the other.  The shuffle files of each step and the
+    tables of shingles, segments and texts are removed as soon as they have served.
     """
     spark = docs.sparkSession
+    # Of a set without partners, half as many shingles again as may differ are enough to show it.
+    reach = U64(min((1 << 64) - 1, (1 << 64) * 3 * (100 - percent) // 200))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             key, first = shingle_sets(texts, size)
-            total = np.zeros((2, len(key) + 1), U64)
-            np.cumsum(mix(key), out=total[0, 1:])
-            np.cumsum(mix(key ^ U64(GRAM_BASE)), out=total[1, 1:])
+            some = np.concatenate([[0], np.cumsum(key <= reach)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.diff(first)), _sums(key, first), _sums(key ^ U64(GRAM_BASE), first),
+                 _lists(key[key <= reach], some[first])],
+                ["doc_id", "n_shingles", "set_a", "set_b", "shingles"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in chunks(batches):
+            key, first = shingle_sets(texts, size)
             owner, signature = _segments(key, first, percent)
-            starts = np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(first)),
-                 *[pa.array((t[first[1:]] - t[first[:-1]]).view(np.int64)) for t in total],
-                 pa.ListArray.from_arrays(starts, pa.array(signature.view(np.int64)))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "segments"])
+                [*batch.columns, pa.array(np.diff(first)), _sums(key, first), _lists(key, first),
+                 _lists(signature, np.searchsorted(owner, np.arange(len(texts) + 1)))],
+                ["doc_id", "text", "n_shingles", "set_a", "shingles", "segments"])
 
-    signed_path, path = scratch_path(spark, "segments"), scratch_path(spark, "sets")
+    signed_path, path = scratch_path(spark, "shingles"), scratch_path(spark, "sets")
     docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_a long, set_b long, segments array<long>").write.parquet(signed_path)
+        sign, "doc_id long, n_shingles long, set_a long, set_b long, shingles array<long>").write.parquet(signed_path)
     signed = spark.read.parquet(signed_path)
-    signed.drop("segments").write.parquet(path)
+    signed.drop("shingles").write.parquet(path)
     sets = spark.read.parquet(path)
     copies = ["n_shingles", "set_a", "set_b"]
 
     has_set = "n_shingles > 0 and doc_id is not null"
     filled = sets.where(has_set)
     one = filled.groupBy(*copies).agg(F.min("doc_id").alias("rep"))
+    path = scratch_path(spark, "perhaps")
+    write_lean(_with_partners(one, signed.where(has_set), percent).select(F.col("rep").alias("doc_id")).distinct(), path)
+    remove_own_folder(spark, signed_path)
+    # These grow with the corpus, so they are never broadcast.
+    cut_path, close_path = scratch_path(spark, "segments"), scratch_path(spark, "close")
+    write_lean(docs.select("doc_id", "text").join(spark.read.parquet(path).hint("merge"), "doc_id", "left_semi").mapInArrow(
+        cut, "doc_id long, text string, n_shingles long, set_a long, shingles array<long>, segments array<long>"), cut_path)
+    rows = spark.read.parquet(cut_path)
+    write_lean(_with_partners(rows.drop("shingles"), rows, percent).select("doc_id", "text", "n_shingles", "segments"),
+               close_path)
+    remove_own_folder(spark, cut_path)
+    close = spark.read.parquet(close_path)
+
     path = scratch_path(spark, "near")
     for part in range(SLICES):
-        parts = (signed.where(has_set).groupBy(*copies)
-                 .agg(F.min("doc_id").alias("rep"), F.min_by(_slice("segments", part), "doc_id").alias("own"))
-                 .select("rep", F.explode("own").alias("segment")))
+        parts = close.select(F.col("doc_id").alias("rep"), F.explode(_slice("segments", part)).alias("segment"))
         shared = parts.groupBy("segment").agg(F.min("rep").alias("hub"), F.max("rep").alias("other")).where("hub < other")
         write_lean(parts.join(shared.select("segment", "hub"), "segment").where("rep <> hub").select(
             F.col("rep").alias("a"), F.col("hub").alias("b")).distinct(), f"{path}/part={part}")
-    remove_own_folder(spark, signed_path)
     near = spark.read.parquet(path).select("a", "b")
     groups = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
-    members = groups.join(sets.select("doc_id", F.col("n_shingles").alias("n")).dropDuplicates(["doc_id"]), "doc_id")
-    linked = _link_groups(docs, members, size, percent)
+    members = groups.join(close.select("doc_id", F.col("n_shingles").alias("n")).dropDuplicates(["doc_id"]), "doc_id")
+    linked = _link_groups(close, members, size, percent)
+    remove_own_folder(spark, close_path)
 
     reps = one.select(*copies, "rep").join(
         linked.select(F.col("node").alias("rep"), "component"), "rep", "left").select(
@@ -256,6 +276,30 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = MI
                 "doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
 
 
+def _sums(key: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A hash of each set, whatever the order of its shingles."""
+    total = np.concatenate([np.zeros(1, U64), np.cumsum(mix(key), dtype=U64)])
+    return pa.array((total[first[1:]] - total[first[:-1]]).view(np.int64))
+
+
+def _lists(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(first.astype(np.int32), pa.array(values.view(np.int64)))
+
+
+def _with_partners(sets: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The ``sets`` that may link to another one.  ``rows`` have the ``shingles`` of all sets,
+    or those in a range of hashes.
+
+    Two linked sets share at least ``percent`` of each, so a set may have no more than the
+    rest of its shingles for itself.
+    """
+    alone = (rows.select("set_a", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.min("set_a").alias("set_a"), F.max("set_a").alias("other")).where("set_a = other")
+             .groupBy("set_a").agg(F.count("*").alias("alone")))
+    return sets.join(alone, "set_a", "left").where(
+        100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n_shingles")).drop("alone")
+
+
 def _with_group(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Put the columns of ``table``, a row for each large group, beside the rows of
     that group.  The rows of one group are spread over ``SPREAD`` tasks."""

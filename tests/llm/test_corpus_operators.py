@@ -102,6 +102,19 @@ def test_groups_larger_than_a_block_stay_whole(docs, monkeypatch):
     assert sorted(map(tuple, jaccard_join.similar_groups(docs, 3, 90).collect())) == whole
 
 
+def test_documents_with_a_common_passage_are_no_candidates(spark, monkeypatch):
+    """Half of each made-up text is common to all, too little for a link; only 0 and 1 are near copies."""
+    own = lambda i: " ".join(f"{i}.{k}" for k in range(80))
+    passage = own("all")
+    rows = [(i, f"{own(i)} {passage}") for i in range(1, 40)] + [(0, f"{own(1)} {passage} end")]
+    compared, link = [], jaccard_join._link_groups
+    monkeypatch.setattr(jaccard_join, "_link_groups", lambda docs, members, *rest: compared.extend(
+        r.doc_id for r in members.collect()) or link(docs, members, *rest))
+    got = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80).collect()
+    assert sorted(compared) == [0, 1]
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 if i == 1 else i for i in range(40)}
+
+
 def test_segments_and_candidates_leave_the_scratch_folder(spark, docs, monkeypatch):
     made = []
     monkeypatch.setattr(jaccard_join, "scratch_path", lambda *a: made.append(config.scratch_path(*a)) or made[-1])
